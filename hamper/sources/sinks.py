@@ -102,3 +102,44 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     """Replace only the partitions present in `df` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+class UpsertLog:
+    """A keyed table maintained by upserts, stored as one folder of rows per write.
+
+    ``write(df, version)`` overwrites the folder of that version, so repeating
+    a write (a streaming micro-batch run again after a failure) is harmless.
+    ``read()`` keeps, per key, the row of the highest version: an aggregation
+    with map-side partial aggregation, so a hot key costs nothing special.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/version={int(version)}")
+
+    def read(self) -> DataFrame:
+        log = self.spark.read.option("basePath", self.root).parquet(self.root)
+        values = [c for c in log.columns if c not in self.keys and c != "version"]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_row"))
+        return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
+
+
+class BatchLanding:
+    """Append-only landing folder for stream micro-batches, one idempotent folder per batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
+
+    def read(self, upto_batch: int | None = None) -> DataFrame:
+        df = self.spark.read.option("basePath", self.root).parquet(self.root)
+        if upto_batch is not None:
+            df = df.where(F.col("batch") <= upto_batch)
+        return df.drop("batch")
