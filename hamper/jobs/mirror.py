@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,26 @@ MIRROR_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
 
 
 def schema_mirror(spark: SparkSession, source_schema: str, target_schema: str,
-                  target_location: str | None = None) -> DataFrame:
+                  target_location: str | None = None, parallel: int = 4) -> DataFrame:
     """Copy every base table of `source_schema` unchanged into `target_schema` (created if absent).
 
     Each copy replaces the earlier one of the same name; target tables whose
     source disappeared are left alone. Each table is one scan-and-write job
-    with no shuffle. Returns the row count of each new copy.
+    with no shuffle; up to `parallel` tables are copied at once, so small tables
+    do not leave the cluster idle while a large one is copied. Returns the row
+    count of each new copy, read back from it.
     """
     create_schema(spark, target_schema, target_location)
-    report = []
-    for name in discover_tables(spark, source_schema):
+
+    def copy(name: str) -> tuple[str, int]:
         target = f"{target_schema}.{name}"
         counted_write(spark.table(f"{source_schema}.{name}"), name,
-                      lambda d, t=target: d.write.mode("overwrite").format("parquet").saveAsTable(t))
-        report.append((name, spark.table(target).count()))
+                      lambda d: d.write.mode("overwrite").format("parquet").saveAsTable(target))
+        return name, spark.table(target).count()
+
+    names = discover_tables(spark, source_schema)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(copy, names))
     return spark.createDataFrame(report, MIRROR_SCHEMA)
 
 

@@ -46,13 +46,18 @@ def check_summary(summary: DataFrame) -> None:
 
 
 def refresh_summary(spark: SparkSession, orders: DataFrame, items: DataFrame, products: DataFrame,
-                    table: VersionedTable, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Build, stage, check and publish the summary; returns what readers now see."""
+                    table: VersionedTable, loaded_at: dt.datetime | None = None,
+                    view: str | None = None) -> DataFrame:
+    """Build, stage, check and publish the summary; returns what readers now see.
+
+    With `view` (e.g. 'analytics.monthly_sales_summary'), that catalog view is
+    repointed at the new version once it passes the checks.
+    """
     stamp = loaded_at or dt.datetime.now().replace(microsecond=0)
     summary = with_loaded_at(monthly_sales_summary(orders, items, products), stamp).select(*SUMMARY_COLUMNS)
     path = table.stage(summary)
     check_summary(spark.read.parquet(path))
-    table.publish(path)
+    table.publish(path, view)
     return table.read()
 
 

@@ -11,7 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hamper.jobs.incremental import read_summary_by_month  # noqa: F401  (re-exported for callers)
 from hamper.jobs.ingest import conformed_ingest
 from hamper.jobs.mirror import row_count_reconciliation, schema_mirror, truncate_tables
 from hamper.jobs.refresh import full_elt_run, refresh_summary

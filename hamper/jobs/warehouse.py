@@ -35,12 +35,18 @@ def _target(target_root: str, name: str) -> str:
 
 
 def copy_table(spark: SparkSession, source: DataFrame, name: str, target_root: str,
-               fmt: str = "parquet", options: dict | None = None) -> tuple[int, int]:
-    """Upper-case, overwrite, count what was sent and what landed; raise on a mismatch."""
+               fmt: str = "parquet", options: dict | None = None, write=None) -> tuple[int, int]:
+    """Upper-case, overwrite, count what was sent and what landed; raise on a mismatch.
+
+    `write(df, path)` replaces the default overwrite in `fmt` for sinks that need
+    their own writer; the landed rows are always read back from `path` in `fmt`.
+    """
     upper = uppercase_columns(source, name)
     path = _target(target_root, name)
-    sent = counted_write(upper, ascii_upper(name),
-                         lambda d: d.write.format(fmt).options(**(options or {})).mode("overwrite").save(path))
+    if write is None:
+        def write(d, p):
+            d.write.format(fmt).options(**(options or {})).mode("overwrite").save(p)
+    sent = counted_write(upper, ascii_upper(name), lambda d: write(d, path))
     landed = spark.read.format(fmt).options(**(options or {})).load(path).count()
     if sent != landed:
         raise CopyMismatchError(ascii_upper(name), sent, landed)
@@ -49,11 +55,13 @@ def copy_table(spark: SparkSession, source: DataFrame, name: str, target_root: s
 
 def verified_warehouse_copy(spark: SparkSession, source_schema: str, target_root: str,
                             fmt: str = "parquet", options: dict | None = None,
-                            tables: list[str] | None = None) -> DataFrame:
+                            tables: list[str] | None = None, write=None) -> DataFrame:
+    """Copy the tables one after another; the first failure raises and stops the run."""
     names = tables if tables is not None else discover_tables(spark, source_schema)
     report = []
     for name in names:
-        sent, landed = copy_table(spark, spark.table(f"{source_schema}.{name}"), name, target_root, fmt, options)
+        sent, landed = copy_table(spark, spark.table(f"{source_schema}.{name}"), name, target_root, fmt, options,
+                                  write)
         report.append((ascii_upper(name), sent, landed))
     return spark.createDataFrame(report, COPY_SCHEMA)
 

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hamper.functions.text import norm_key
 from hamper.operators.conform import (CONTRACT_SOURCES, INGEST_CONTRACTS, ORDER_ITEMS_CONTRACT,

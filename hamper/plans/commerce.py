@@ -187,6 +187,35 @@ def customer_rfm_scores(orders: DataFrame, as_of: dt.datetime = RFM_AS_OF) -> Da
         *[ntile_by_rank(F.col(f"_{s}_rank"), F.col("_n"), 5).alias(s) for s in ("r_score", "f_score", "m_score")])
 
 
+LAUNCH_WINDOWS_DAYS = (30, 90)
+
+
+def product_launch_performance(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per product: days from launch to first sale and sales in the first 30 and 90 days after launch.
+
+    Sales are distinct order lines (by order_item_id) of orders that exist, timed
+    by the order's created_at; products without sales keep a row with zeros.
+    """
+    lines = (items.select("order_item_id", "order_id", "product_id", "price_usd").dropDuplicates(["order_item_id"])
+             .join(orders.select("order_id", F.col("created_at").alias("sold_at")), "order_id"))
+    p = products.select("product_id", "product_name", F.col("created_at").alias("launched_at"))
+    joined = p.join(lines, "product_id", "left")
+    since = seconds_between("sold_at", "launched_at")
+    window_aggs = []
+    for days in LAUNCH_WINDOWS_DAYS:
+        inside = (since >= 0) & (since < days * 86400)
+        window_aggs += [F.count_if(inside).alias(f"lines_{days}d"),
+                        money_sum_or_zero(F.when(inside, F.col("price_usd"))).alias(f"revenue_{days}d")]
+    agg = joined.groupBy("product_id", "product_name", "launched_at").agg(
+        F.min("sold_at").alias("first_sale_at"), *window_aggs,
+        F.count("order_item_id").alias("lines_total"), money_sum_or_zero("price_usd").alias("revenue_total"))
+    return agg.select(
+        "product_id", "product_name", as_date("launched_at").alias("launch_date"), "first_sale_at",
+        F.floor(seconds_between("first_sale_at", "launched_at") / 86400.0).cast("int").alias("days_to_first_sale"),
+        *[c for d in LAUNCH_WINDOWS_DAYS for c in (f"lines_{d}d", f"revenue_{d}d")],
+        "lines_total", "revenue_total")
+
+
 # -- runners over a folder of raw tables ------------------------------------
 
 def _t(spark, d, name):
@@ -242,6 +271,11 @@ def run_customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_rfm_scores(_t(spark, source_dir, "shop_orders"))
 
 
+def run_product_launch_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_launch_performance(_t(spark, source_dir, "products"), _t(spark, source_dir, "shop_orders"),
+                                      _t(spark, source_dir, "order_items"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, for tests.
 ORDER_HEADER_LINE_RECONCILIATION_SQL = """
 WITH l AS (SELECT DISTINCT order_id, order_item_id, price_usd FROM order_items),
@@ -364,3 +398,18 @@ SELECT user_id, recency_days, frequency, monetary_usd,
        CAST(floor(5 * (mr - 1) / n) + 1 AS INTEGER) AS m_score
 FROM r
 """
+PRODUCT_LAUNCH_PERFORMANCE_SQL = """
+WITH l AS (SELECT DISTINCT order_item_id, order_id, product_id, price_usd FROM order_items),
+s AS (SELECT l.*, o.created_at AS sold_at FROM l JOIN shop_orders o ON l.order_id = o.order_id),
+j AS (SELECT p.product_id, p.product_name, p.created_at AS launched_at, s.order_item_id, s.price_usd, s.sold_at,
+             (epoch_us(s.sold_at) - epoch_us(p.created_at)) / 1000000.0 AS since
+      FROM products p LEFT JOIN s ON p.product_id = s.product_id)
+SELECT product_id, product_name, CAST(launched_at AS DATE) AS launch_date, MIN(sold_at) AS first_sale_at,
+       CAST(floor((epoch_us(MIN(sold_at)) - epoch_us(launched_at)) / 86400000000.0) AS INTEGER) AS days_to_first_sale,
+       COUNT(*) FILTER (WHERE since >= 0 AND since < 30 * 86400) AS lines_30d,
+       CAST(COALESCE(SUM(price_usd) FILTER (WHERE since >= 0 AND since < 30 * 86400), 0) AS DECIMAL(38,2)) AS revenue_30d,
+       COUNT(*) FILTER (WHERE since >= 0 AND since < 90 * 86400) AS lines_90d,
+       CAST(COALESCE(SUM(price_usd) FILTER (WHERE since >= 0 AND since < 90 * 86400), 0) AS DECIMAL(38,2)) AS revenue_90d,
+       COUNT(order_item_id) AS lines_total, CAST(COALESCE(SUM(price_usd), 0) AS DECIMAL(38,2)) AS revenue_total
+FROM j GROUP BY product_id, product_name, launched_at
+"""

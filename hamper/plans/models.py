@@ -17,7 +17,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.functions.calendar import day_of_week_sun0, month_start
+from hamper.functions.calendar import day_of_week_sun0
 from hamper.functions.money import MONEY_SUM
 from hamper.functions.text import norm_tag
 from hamper.plans.commerce import RFM_AS_OF
@@ -170,9 +170,9 @@ def monthly_revenue_forecast(summary: DataFrame, horizon: int = 6) -> DataFrame:
     The fit is closed-form from per-name sums (n, sum x, sum y, sum xy, sum x^2),
     so it is one aggregation however long the history. Forecasts are floored at 0.
     """
-    base_month = summary.agg(F.min("month").alias("m0"), F.max("month").alias("m1"))
-    hist = summary.where(F.col("total_revenue").isNotNull()).join(
-        F.broadcast(base_month.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one"))
+    first_month, last_month = summary.agg(F.min("month"), F.max("month")).first()
+    hist = summary.where(F.col("total_revenue").isNotNull()).select(
+        "*", F.lit(first_month).alias("m0"), F.lit(last_month).alias("m1"))
     x = F.months_between("month", "m0").cast("double")
     y = F.col("total_revenue").cast("double")
     fit = hist.groupBy("product_name", "m0", "m1").agg(

@@ -32,10 +32,9 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> D
 
 def approx_top_pages(pageviews: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """URLs holding at least `min_share` of all views (between the 0.5% floor and 1% guarantee)."""
+    total = pageviews.count()
     counts = pageviews.groupBy("pageview_url").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    return (counts.join(F.broadcast(total.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one"))
-            .where(F.col("_n") >= F.col("_total") * F.lit(min_share))
+    return (counts.where(F.col("_n") >= F.lit(total * min_share))
             .select("pageview_url", F.col("_n").cast("double").alias("approx_pageviews")))
 
 
@@ -49,3 +48,10 @@ def run_approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> Da
 
 def run_approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_top_pages(read_table(spark, source_dir, "website_pageviews"))
+
+
+# Reference SQL (DuckDB dialect): the exact form of the top-pages report, for tests.
+APPROX_TOP_PAGES_SQL = """
+SELECT pageview_url, CAST(COUNT(*) AS DOUBLE) AS approx_pageviews FROM website_pageviews GROUP BY 1
+HAVING COUNT(*) >= 0.0075 * (SELECT COUNT(*) FROM website_pageviews)
+"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hamper.sources.tables import RAW_TABLES, table_path
@@ -46,3 +45,10 @@ def table_listing(spark: SparkSession, schema: str) -> DataFrame:
     """One row per base table with its column count (from the catalog, no scan)."""
     rows = [(name, len(spark.table(f"{schema}.{name}").columns)) for name in discover_tables(spark, schema)]
     return spark.createDataFrame(rows, DISCOVERY_SCHEMA)
+
+
+def create_table_if_absent(spark: SparkSession, name: str, columns_ddl: str, location: str | None = None,
+                           using: str = "parquet") -> None:
+    """Create `name` with the given columns only when it does not exist; an existing table is untouched."""
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns_ddl}) USING {using}{loc}")

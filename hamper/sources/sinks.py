@@ -78,13 +78,19 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish(self, path: str) -> None:
-        """Make a staged version the one readers see (one small append to the log)."""
+    def publish(self, path: str, view: str | None = None) -> None:
+        """Make a staged version the one readers see (one small append to the log).
+
+        With `view`, also point that catalog view at the new version, so SQL
+        readers see the switch in one statement.
+        """
         version = path.rsplit("/", 1)[-1]
         entry = self.spark.createDataFrame(
             [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             "version string, path string, published_at timestamp_ntz")
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        if view:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
 
 def merge_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -105,12 +111,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 class UpsertLog:
-    """A keyed table maintained by upserts, stored as one folder of rows per write.
-
-    ``write(df, version)`` overwrites the folder of that version, so repeating
-    a write (a streaming micro-batch run again after a failure) is harmless.
-    ``read()`` keeps, per key, the row of the highest version: an aggregation
-    with map-side partial aggregation, so a hot key costs nothing special.
+    """A keyed table maintained by upserts: one folder of changed rows per write, plus snapshots.
+
+    ``write(df, version)`` overwrites ``updates/version=<v>``, so repeating a
+    write (a streaming micro-batch run again after a failure) is harmless.
+    ``read()`` keeps, per key, the row of the highest version, an aggregation
+    that combines map-side, so a hot key costs nothing special. ``compact(v)``
+    stores the table as of version v under ``bases/version=<v>``; later reads
+    start from the newest snapshot and skip older update folders by partition
+    pruning, so reads do not slow down as writes accumulate.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
@@ -119,14 +128,38 @@ class UpsertLog:
         self.keys = keys
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/version={int(version)}")
+        df.write.mode("overwrite").parquet(f"{self.root}/updates/version={int(version)}")
 
-    def read(self) -> DataFrame:
-        log = self.spark.read.option("basePath", self.root).parquet(self.root)
+    def _latest_base(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(f"{self.root}/base_log").agg(F.max("version")).first()
+        except Exception:
+            return None
+        return row[0]
+
+    def _rows(self, upto: int | None = None) -> DataFrame:
+        updates = self.spark.read.option("basePath", f"{self.root}/updates").parquet(f"{self.root}/updates")
+        base = self._latest_base()
+        if upto is not None:
+            updates = updates.where(F.col("version") <= upto)
+        if base is None:
+            return updates
+        snapshot = self.spark.read.parquet(f"{self.root}/bases/version={base}").withColumn(
+            "version", F.lit(base).cast(updates.schema["version"].dataType))
+        return snapshot.unionByName(updates.where(F.col("version") > base))
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        log = self._rows(upto)
         values = [c for c in log.columns if c not in self.keys and c != "version"]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_row"))
         return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
 
+    def compact(self, version: int) -> None:
+        """Snapshot the table as of `version`; reads then start from it."""
+        self.read(upto=version).write.mode("overwrite").parquet(f"{self.root}/bases/version={int(version)}")
+        self.spark.createDataFrame([(int(version),)], "version bigint").write.mode("append") \
+            .parquet(f"{self.root}/base_log")
+
 
 class BatchLanding:
     """Append-only landing folder for stream micro-batches, one idempotent folder per batch."""

@@ -23,7 +23,7 @@ from hamper.operators.conform import ORDER_ITEMS_CONTRACT, ORDERS_CONTRACT, conf
 from hamper.plans.summary import (SUMMARY_DATA_COLUMNS, SUMMARY_KEY, aggregate_summary,
                                   monthly_sales_summary, net_revenue, refunds_by_group, summary_lines)
 from hamper.sources.sinks import BatchLanding, UpsertLog
-from hamper.streaming.feeds import run_to_end
+from hamper.streaming.feeds import run_to_end, upsert_batch
 
 
 def tagged_union(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -68,7 +68,7 @@ def run_order_summary(orders_stream: DataFrame, items_stream: DataFrame, product
                        .select("_m"))
                    .distinct())
         scoped = orders.join(touched, month_start("order_date") == F.col("_m"), "left_semi")
-        result.write(monthly_sales_summary(scoped, items, products), batch_id)
+        upsert_batch(result, monthly_sales_summary(scoped, items, products), batch_id)
         batch.unpersist()
 
     stream = tagged_union({"orders": orders_stream, "order_items": items_stream})
@@ -105,7 +105,7 @@ def run_refund_net_revenue(refunds_stream: DataFrame, orders: DataFrame, items:
         groups = batch.select("order_item_id").distinct().join(line_groups, "order_item_id") \
             .select("month", "product_name").distinct()
         refunded = refunds_by_group(lines, landed.read(batch_id)).join(groups, SUMMARY_KEY, "left_semi")
-        result.write(net_revenue(gross.join(groups, SUMMARY_KEY, "left_semi"), refunded), batch_id)
+        upsert_batch(result, net_revenue(gross.join(groups, SUMMARY_KEY, "left_semi"), refunded), batch_id)
 
     run_to_end(refunds_stream.writeStream.foreachBatch(on_batch), checkpoint)
 
@@ -154,7 +154,7 @@ def run_order_attribution(sessions_stream: DataFrame, orders_stream: DataFrame,
                                              "left_semi").select("order_id"))
                     .distinct())
         scoped = orders.join(affected, "order_id", "left_semi")
-        result.write(attribute(scoped, landed_sessions.read(batch_id)), batch_id)
+        upsert_batch(result, attribute(scoped, landed_sessions.read(batch_id)), batch_id)
         batch.unpersist()
 
     stream = tagged_union({"sessions": sessions_stream, "orders": orders_stream})

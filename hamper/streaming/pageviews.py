@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hamper.functions.calendar import seconds_between
 from hamper.sources.sinks import UpsertLog
-from hamper.streaming.feeds import run_to_end
+from hamper.streaming.feeds import run_to_end, upsert_batch
 
 HOURLY_KEYS = ["window_start", "pageview_url"]
 SESSION_KEYS = ["website_session_id"]
@@ -31,7 +31,7 @@ def run_hourly_counts(stream: DataFrame, sink_root: str, checkpoint: str) -> Non
     """Count page views per (hour, URL), upserting changed counts into the sink each micro-batch."""
     sink = UpsertLog(stream.sparkSession, sink_root, HOURLY_KEYS)
     writer = hourly_counts(stream).writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: sink.write(df, batch_id))
+        lambda df, batch_id: upsert_batch(sink, df, batch_id))
     run_to_end(writer, checkpoint)
 
 
@@ -56,7 +56,7 @@ def session_activity(stream: DataFrame) -> DataFrame:
 def run_session_activity(stream: DataFrame, sink_root: str, checkpoint: str) -> None:
     sink = UpsertLog(stream.sparkSession, sink_root, SESSION_KEYS)
     writer = session_activity(stream).writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: sink.write(df, batch_id))
+        lambda df, batch_id: upsert_batch(sink, df, batch_id))
     run_to_end(writer, checkpoint)
 
 

@@ -7,8 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from hamper.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -22,6 +20,8 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch):
+    from hamper.session import build_session
+
     conf = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g", "spark.sql.warehouse.dir": f"{scratch}/warehouse"}
     session = build_session("local[4]", app_name="hamper-tests", extra_conf=conf)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frames import diff_rows, duckdb_rows, spark_rows
+from frames import duckdb_rows, spark_rows
 from hamper.operators.ranking import exact_quantiles, global_row_number
 from hamper.plans.graphs import customer_identity_resolution, employee_reporting_chain, site_page_rank
 from hamper.plans.models import monthly_revenue_forecast

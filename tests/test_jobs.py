@@ -6,7 +6,6 @@ import uuid
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from frames import diff_rows, spark_rows
 from hamper.jobs.incremental import (load_order_lines, read_order_lines, read_summary_by_month,
@@ -157,3 +156,49 @@ def test_month_scoped_refresh_leaves_other_months(spark, scratch):
     assert diff_rows(spark_rows(out), spark_rows(monthly_sales_summary(all_orders, all_items, products))) is None
     assert sorted(os.listdir(f"{path}/month=2024-01-01")) == jan_files
     assert diff_rows(spark_rows(read_summary_by_month(spark, path)), spark_rows(out)) is None
+
+
+def test_copy_raises_on_lossy_sink_and_failed_write(spark, scratch, source_schema):
+    from hamper.jobs.warehouse import CopyMismatchError
+    from hamper.sources.sinks import WriteFailedError
+
+    def lossy(df, path):
+        df.where("ID = 1").write.mode("overwrite").parquet(path)
+
+    def broken(df, path):
+        raise OSError("sink unavailable")
+
+    with pytest.raises(CopyMismatchError) as err:
+        verified_warehouse_copy(spark, source_schema, _fresh(scratch, "wh"), tables=["people"], write=lossy)
+    assert (err.value.table, err.value.sent, err.value.landed) == ("PEOPLE", 3, 2)
+    assert "PEOPLE" in str(err.value)
+    with pytest.raises(WriteFailedError) as err:
+        verified_warehouse_copy(spark, source_schema, _fresh(scratch, "wh"), tables=["people"], write=broken)
+    assert "PEOPLE" in str(err.value) and "sink unavailable" in str(err.value)
+
+
+def test_refresh_repoints_a_catalog_view(spark, scratch):
+    schema = f"analytics_{uuid.uuid4().hex[:8]}"
+    create_schema(spark, schema, _fresh(scratch, "analytics"))
+    table = VersionedTable(spark, _fresh(scratch, "summary"))
+    view = f"{schema}.monthly_sales_summary"
+    refresh_summary(spark, *_tables(spark), table, dt.datetime(2024, 3, 1), view=view)
+    assert spark.table(view).count() == 2
+    with pytest.raises(RefreshCheckError):
+        refresh_summary(spark, *_tables(spark, name_of_1=None), table, view=view)
+    assert {r["loaded_at"] for r in spark.table(view).collect()} == {dt.datetime(2024, 3, 1)}
+
+
+def test_upsert_log_latest_row_per_key_across_snapshots(spark, scratch):
+    from hamper.sources.sinks import UpsertLog
+    log = UpsertLog(spark, _fresh(scratch, "log"), ["k"])
+    schema = "k string, v bigint"
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)        # a replayed write
+    log.compact(1)
+    log.write(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
+    assert sorted(spark_rows(log.read())) == [("a", 2), ("b", 3), ("c", 3)]
+    log.compact(2)
+    log.write(spark.createDataFrame([("c", 4)], schema), 3)
+    assert sorted(spark_rows(log.read())) == [("a", 2), ("b", 3), ("c", 4)]
