@@ -19,8 +19,12 @@ from hamper.sources.tables import read_table
 
 
 def unique_pageviews(pageviews: DataFrame) -> DataFrame:
-    """One row per page view id (rows sharing an id are copies)."""
-    return pageviews.dropDuplicates(["website_pageview_id"])
+    """One row per page view id.
+
+    Rows sharing an id are exact copies, so a distinct over the whole row is the
+    same as keeping one row per id, and it aggregates by hashing.
+    """
+    return pageviews.distinct()
 
 
 def orders_per_session(orders: DataFrame) -> DataFrame:
@@ -118,27 +122,33 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
 
     Views are ordered by (created_at, website_pageview_id) inside a session. To
     keep a huge session from landing in one task, the ordering window runs per
-    (session, hour of view); the pair that crosses from one occupied hour to the
-    next is then formed from each hour's first and last view, a table with one
-    row per occupied (session, hour).
+    (session, hour of view): one shuffle of the page views, in which repeated
+    copies of a view (adjacent in that order) are dropped and consecutive pairs
+    formed. The pair that crosses from one occupied hour to the next is formed
+    from each hour's first and last view, a table of two rows per occupied
+    (session, hour).
     """
-    pv = unique_pageviews(pageviews).select(
-        "website_session_id", "created_at", "website_pageview_id", "pageview_url",
-        F.date_trunc("hour", "created_at").alias("_hour"))
-    order = ["created_at", "website_pageview_id"]
-    w = Window.partitionBy("website_session_id", "_hour").orderBy(*order)
-    inner = (pv.select("website_session_id", F.lag("pageview_url").over(w).alias("from_url"),
-                       F.col("pageview_url").alias("to_url"))
-             .where(F.col("from_url").isNotNull()))
-    ends = pv.groupBy("website_session_id", "_hour").agg(
-        F.min(F.struct(*order, "pageview_url"))["pageview_url"].alias("_first_url"),
-        F.max(F.struct(*order, "pageview_url"))["pageview_url"].alias("_last_url"))
-    wh = Window.partitionBy("website_session_id").orderBy("_hour")
-    across = (ends.select(F.lag("_last_url").over(wh).alias("from_url"), F.col("_first_url").alias("to_url"),
-                          F.lag("_hour").over(wh).alias("_prev"))
-              .where(F.col("_prev").isNotNull())
+    pv = pageviews.select("website_session_id", "created_at", "website_pageview_id", "pageview_url",
+                          F.date_trunc("hour", "created_at").alias("_hour"))
+    w = Window.partitionBy("website_session_id", "_hour").orderBy("created_at", "website_pageview_id")
+    once = (pv.withColumn("_prev_id", F.lag("website_pageview_id").over(w))
+            .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("website_pageview_id"))))
+    ordered = once.select("website_session_id", "_hour", "pageview_url",
+                          F.lag("pageview_url").over(w).alias("_from"),
+                          F.lead("pageview_url").over(w).alias("_to"))
+    inner = ordered.where(F.col("_from").isNotNull()).select(F.col("_from").alias("from_url"),
+                                                             F.col("pageview_url").alias("to_url"))
+    firsts = ordered.where(F.col("_from").isNull()).select("website_session_id", "_hour", "pageview_url",
+                                                           F.lit(0).alias("_kind"))
+    lasts = ordered.where(F.col("_to").isNull()).select("website_session_id", "_hour", "pageview_url",
+                                                        F.lit(1).alias("_kind"))
+    wb = Window.partitionBy("website_session_id").orderBy("_hour", "_kind")
+    across = (firsts.unionByName(lasts)
+              .select("_kind", F.col("pageview_url").alias("to_url"),
+                      F.lag("pageview_url").over(wb).alias("from_url"))
+              .where((F.col("_kind") == 0) & F.col("from_url").isNotNull())
               .select("from_url", "to_url"))
-    return inner.select("from_url", "to_url").unionByName(across)
+    return inner.unionByName(across)
 
 
 def page_transition_counts(pageviews: DataFrame) -> DataFrame:
