@@ -77,3 +77,35 @@ def run_customer_identity_resolution(spark: SparkSession, source_dir: str) -> Da
 
 def run_employee_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     return employee_reporting_chain(read_table(spark, source_dir, "employees"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests. The identity query links
+# every pair of accounts sharing a key and takes the transitive closure, which is fine
+# for test-sized tables.
+_NORM = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+CUSTOMER_IDENTITY_RESOLUTION_SQL = f"""
+WITH RECURSIVE u AS (
+  SELECT user_id, {_NORM.format(c='email')} AS e, {_NORM.format(c='billing_street_address')} AS s,
+         {_NORM.format(c='billing_postal_code')} AS p FROM shop_users),
+edges AS (SELECT a.user_id AS x, b.user_id AS y FROM u a JOIN u b ON a.e = b.e
+          UNION SELECT a.user_id, b.user_id FROM u a JOIN u b ON a.s = b.s AND a.p = b.p),
+reach(x, y) AS (SELECT user_id, user_id FROM u UNION SELECT r.x, e.y FROM reach r JOIN edges e ON r.y = e.x),
+person AS (SELECT x AS user_id, MIN(y) AS person_id FROM reach GROUP BY 1)
+SELECT user_id, person_id, COUNT(*) OVER (PARTITION BY person_id) AS group_size FROM person
+"""
+EMPLOYEE_REPORTING_CHAIN_SQL = """
+WITH RECURSIVE walk(employee_id, nxt, chain, status) AS (
+  SELECT employee_id, manager_id, CAST([] AS BIGINT[]),
+         CASE WHEN manager_id IS NULL THEN 'ok' ELSE 'walk' END FROM employees
+  UNION ALL
+  SELECT w.employee_id, e.manager_id, list_append(w.chain, w.nxt),
+         CASE WHEN list_contains(w.chain, w.nxt) OR w.nxt = w.employee_id THEN 'bad'
+              WHEN e.employee_id IS NULL THEN 'bad'
+              WHEN e.manager_id IS NULL THEN 'ok' ELSE 'walk' END
+  FROM walk w LEFT JOIN employees e ON e.employee_id = w.nxt WHERE w.status = 'walk')
+SELECT employee_id,
+       CASE WHEN status = 'ok' THEN CAST(len(chain) AS INTEGER) END AS depth,
+       CASE WHEN status = 'ok' THEN COALESCE(chain[-1], employee_id) END AS top_manager_id,
+       CASE WHEN status = 'ok' THEN chain END AS chain
+FROM walk WHERE status <> 'walk'
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from frames import diff_rows, duckdb_rows, spark_rows
 from hamper.jobs import runs
-from hamper.plans import checks, commerce, marts, sketches, staging, summary, web
+from hamper.plans import checks, commerce, graphs, marts, sketches, staging, summary, web
 from hamper.streaming import runs as streams
 
 CASES = [
@@ -48,6 +48,8 @@ CASES = [
     (commerce.run_customer_rfm_scores, commerce.CUSTOMER_RFM_SCORES_SQL),
     (commerce.run_product_launch_performance, commerce.PRODUCT_LAUNCH_PERFORMANCE_SQL),
     (sketches.run_approx_top_pages, sketches.APPROX_TOP_PAGES_SQL),
+    (graphs.run_customer_identity_resolution, graphs.CUSTOMER_IDENTITY_RESOLUTION_SQL),
+    (graphs.run_employee_reporting_chain, graphs.EMPLOYEE_REPORTING_CHAIN_SQL),
     (web.run_traffic_source_conversion, web.TRAFFIC_SOURCE_CONVERSION_SQL),
     (web.run_device_conversion_monthly, web.DEVICE_CONVERSION_MONTHLY_SQL),
     (web.run_hourly_traffic_profile, web.HOURLY_TRAFFIC_PROFILE_SQL),
