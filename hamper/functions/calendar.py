@@ -3,10 +3,17 @@
 Spark's own conventions differ from the shop's reports in small ways: the
 reports number weekdays from Sunday = 0 (Spark's ``dayofweek`` starts at
 Sunday = 1), and month/weekday names are three-letter English abbreviations.
+
+The tables hold zone-less timestamps (wall-clock times). Every expression here
+works on the wall clock directly, so results do not depend on the session time
+zone: no conversion through zoned timestamps, which would shift times that fall
+in a daylight-saving gap.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,12 +57,25 @@ def as_ntz(c: Column | str) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal holding exactly `value`'s wall-clock time."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(c: Column | str) -> Column:
+    """The wall-clock time truncated to the hour, zone-less."""
+    ts = as_ntz(c)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """(later - earlier) in hours, exact to the microsecond, as double."""
     return seconds_between(later, earlier) / F.lit(3600.0)
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """(later - earlier) in seconds, exact to the microsecond, as double."""
-    micros = F.unix_micros(as_ntz(later).cast("timestamp")) - F.unix_micros(as_ntz(earlier).cast("timestamp"))
-    return micros.cast("double") / F.lit(1_000_000.0)
+    """(later - earlier) in seconds, exact to the microsecond, as double (wall-clock difference)."""
+    gap = as_ntz(later) - as_ntz(earlier)
+    secs = (F.extract(F.lit("DAY"), gap) * 86400 + F.extract(F.lit("HOUR"), gap) * 3600
+            + F.extract(F.lit("MINUTE"), gap) * 60 + F.extract(F.lit("SECOND"), gap))
+    return secs.cast("double")

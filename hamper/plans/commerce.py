@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.functions.calendar import as_date, month_start, seconds_between
+from hamper.functions.calendar import as_date, month_start, ntz_literal, seconds_between
 from hamper.functions.money import MONEY_SUM, money_sum, money_sum_or_zero, ratio
 from hamper.operators.ranking import exact_quantiles, global_row_number, ntile_by_rank
 from hamper.plans.marts import dim_date, fact_from_raw
@@ -176,7 +176,7 @@ def customer_rfm_scores(orders: DataFrame, as_of: dt.datetime = RFM_AS_OF) -> Da
     base = orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.max("created_at").alias("_last"), F.count_distinct("order_id").alias("frequency"),
         money_sum_or_zero("price_usd").alias("monetary_usd"))
-    recency = F.floor(seconds_between(F.lit(as_of), "_last") / 86400.0).cast("int")
+    recency = F.floor(seconds_between(ntz_literal(as_of), "_last") / 86400.0).cast("int")
     base = base.select("user_id", recency.alias("recency_days"), "frequency", "monetary_usd")
     scored = global_row_number(base, [F.col("recency_days").desc(), F.col("user_id").asc()],
                                "_r_score_rank", total_name="_n")

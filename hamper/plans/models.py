@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -17,17 +17,30 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.functions.calendar import day_of_week_sun0
+from hamper.functions.calendar import day_of_week_sun0, ntz_literal, seconds_between
 from hamper.functions.money import MONEY_SUM
 from hamper.functions.text import norm_tag
 from hamper.plans.commerce import RFM_AS_OF
 from hamper.plans.summary import conformed_inputs, monthly_sales_summary
 from hamper.plans.web import session_pageview_stats
 from hamper.sources.tables import read_table
+from hamper.sources.workspace import new_run_dir
 
 TRAIN_CUTOFF = dt.datetime(2024, 7, 1)
 
 
+def stored(model: PipelineModel, spark: SparkSession, label: str) -> PipelineModel:
+    """Save a fitted model under a fresh run folder and load it back.
+
+    The stored model is what a scheduled scoring job would load; it also drops
+    the in-memory training summary, which holds a session reference that
+    cannot be shipped to executors once the session has used observed metrics.
+    """
+    path = f"{new_run_dir(spark, label)}/model"
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
     ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
@@ -71,17 +84,17 @@ def session_conversion_model(sessions: DataFrame, pageviews: DataFrame, orders:
                              cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
     """Train on sessions before `cutoff`, return (website_session_id, conversion_probability) after it."""
     feats = session_features(sessions, pageviews, orders)
-    train = feats.where(F.col("created_at") < F.lit(cutoff))
-    score = feats.where(F.col("created_at") >= F.lit(cutoff))
-    model = _classifier(["source", "campaign", "content", "device", "landing", "hour", "weekday"],
-                        ["repeat", "known_user"], "label").fit(train)
+    train = feats.where(F.col("created_at") < ntz_literal(cutoff))
+    score = feats.where(F.col("created_at") >= ntz_literal(cutoff))
+    model = stored(_classifier(["source", "campaign", "content", "device", "landing", "hour", "weekday"],
+                               ["repeat", "known_user"], "label").fit(train), sessions.sparkSession, "conversion_model")
     return model.transform(score).select("website_session_id",
                                          vector_to_array("probability")[1].alias("conversion_probability"))
 
 
 def session_conversion_labels(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
                               cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
-    return session_features(sessions, pageviews, orders).where(F.col("created_at") >= F.lit(cutoff)) \
+    return session_features(sessions, pageviews, orders).where(F.col("created_at") >= ntz_literal(cutoff)) \
         .select("website_session_id", "label")
 
 
@@ -89,8 +102,7 @@ def customer_behaviour(orders: DataFrame, as_of: dt.datetime = RFM_AS_OF) -> Dat
     base = orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.max("created_at").alias("_last"), F.count_distinct("order_id").alias("frequency"),
         F.coalesce(F.sum("price_usd"), F.lit(0)).cast(MONEY_SUM).alias("monetary_usd"))
-    recency = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp"))
-                       - F.unix_micros(F.col("_last").cast("timestamp"))) / 86_400_000_000).cast("int")
+    recency = F.floor(seconds_between(ntz_literal(as_of), "_last") / 86400.0).cast("int")
     return base.select("user_id", recency.alias("recency_days"), "frequency", "monetary_usd")
 
 
@@ -103,7 +115,7 @@ def customer_segments(orders: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)])
-    model = pipe.fit(feats)
+    model = stored(pipe.fit(feats), orders.sparkSession, "segment_model")
     return model.transform(feats).select("user_id", F.col("segment").cast("int").alias("segment"),
                                          "recency_days", "frequency", "monetary_usd")
 
@@ -157,9 +169,9 @@ def refund_risk_scores(items: DataFrame, refunds: DataFrame, orders: DataFrame,
                        cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
     """Train on lines of orders placed before `cutoff`; score every distinct line."""
     feats = refund_features(items, refunds, orders, sessions)
-    train = feats.where(F.col("order_at") < F.lit(cutoff))
-    model = _classifier(["product", "source", "device", "primary"], ["price", "price_ratio", "basket", "repeat"],
-                        "label").fit(train)
+    train = feats.where(F.col("order_at") < ntz_literal(cutoff))
+    model = stored(_classifier(["product", "source", "device", "primary"], ["price", "price_ratio", "basket", "repeat"],
+                               "label").fit(train), items.sparkSession, "refund_risk_model")
     return model.transform(feats).select("order_item_id",
                                          vector_to_array("probability")[1].alias("refund_risk"))
 

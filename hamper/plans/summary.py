@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.functions.calendar import month_start
+from hamper.functions.calendar import month_start, ntz_literal
 from hamper.functions.money import MONEY_SUM
 from hamper.operators.conform import (ORDER_ITEMS_CONTRACT, ORDERS_CONTRACT, PRODUCTS_CONTRACT,
                                       conform)
@@ -62,7 +62,7 @@ def monthly_sales_summary(orders: DataFrame, items: DataFrame, products: DataFra
 
 def with_loaded_at(summary: DataFrame, loaded_at) -> DataFrame:
     """Stamp every row with one refresh time (a Python datetime, no zone)."""
-    return summary.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    return summary.withColumn("loaded_at", ntz_literal(loaded_at))
 
 
 def summary_lookup(summary: DataFrame, product_name: str, month_text: str) -> DataFrame:

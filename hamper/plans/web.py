@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.functions.calendar import day_of_week_sun0, month_start, seconds_between
+from hamper.functions.calendar import day_of_week_sun0, hour_start, month_start, seconds_between
 from hamper.functions.money import MONEY_SUM, ratio
 from hamper.functions.text import norm_tag
 from hamper.sources.tables import read_table
@@ -129,7 +129,7 @@ def page_transitions(pageviews: DataFrame) -> DataFrame:
     (session, hour).
     """
     pv = pageviews.select("website_session_id", "created_at", "website_pageview_id", "pageview_url",
-                          F.date_trunc("hour", "created_at").alias("_hour"))
+                          hour_start("created_at").alias("_hour"))
     w = Window.partitionBy("website_session_id", "_hour").orderBy("created_at", "website_pageview_id")
     once = (pv.withColumn("_prev_id", F.lag("website_pageview_id").over(w))
             .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("website_pageview_id"))))

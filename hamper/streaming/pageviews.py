@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.functions.calendar import seconds_between
+from hamper.functions.calendar import hour_start, seconds_between
 from hamper.sources.sinks import UpsertLog
 from hamper.streaming.feeds import run_to_end, upsert_batch
 
@@ -22,8 +22,7 @@ SESSION_KEYS = ["website_session_id"]
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", "created_at").cast("timestamp_ntz")
-    return stream.groupBy(hour.alias("window_start"), "pageview_url").agg(
+    return stream.groupBy(hour_start("created_at").alias("window_start"), "pageview_url").agg(
         F.count(F.lit(1)).alias("pageviews"))
 
 
@@ -83,7 +82,6 @@ def late_rows(pageviews: DataFrame, lateness: str = "1 hour") -> DataFrame:
     seen = rows.join(F.broadcast(before), "_pid").withColumn(
         "_seen", F.greatest(F.max("created_at").over(within), F.col("_prev_parts")))
     dropped = seen.where(F.col("created_at") < F.col("_seen") - F.expr(f"INTERVAL {lateness}"))
-    hour = F.date_trunc("hour", "created_at").cast("timestamp_ntz")
-    return dropped.groupBy(hour.alias("window_start"), "pageview_url").agg(
+    return dropped.groupBy(hour_start("created_at").alias("window_start"), "pageview_url").agg(
         F.count(F.lit(1)).alias("late_pageviews"),
         F.max(seconds_between("_seen", "created_at")).alias("max_delay_seconds"))
