@@ -62,13 +62,14 @@ def refresh_summary(spark: SparkSession, orders: DataFrame, items: DataFrame, pr
 
 
 def full_elt_run(spark: SparkSession, raw: dict[str, DataFrame], conformed_root: str,
-                 table: VersionedTable, loaded_at: dt.datetime | None = None) -> DataFrame:
+                 table: VersionedTable, loaded_at: dt.datetime | None = None,
+                 view: str | None = None) -> DataFrame:
     """Conformed ingest, then the summary refresh; a failed ingest skips the refresh."""
     try:
         conformed_ingest(spark, raw, conformed_root)
     except Exception as exc:
         raise EltRunError("conformed_ingest", exc) from exc
     try:
-        return refresh_summary(spark, *read_conformed(spark, conformed_root), table, loaded_at)
+        return refresh_summary(spark, *read_conformed(spark, conformed_root), table, loaded_at, view)
     except Exception as exc:
         raise EltRunError("summary_refresh", exc) from exc

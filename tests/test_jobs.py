@@ -202,3 +202,11 @@ def test_upsert_log_latest_row_per_key_across_snapshots(spark, scratch):
     log.compact(2)
     log.write(spark.createDataFrame([("c", 4)], schema), 3)
     assert sorted(spark_rows(log.read())) == [("a", 2), ("b", 3), ("c", 4)]
+
+
+def test_command_line_exit_codes(spark, data_dir, scratch, capsys):
+    from hamper.jobs.cli import run
+    # sf0.001 has a summary group whose lines all lack a price: the run must fail.
+    assert run(["elt", "--source-dir", f"{data_dir}/sf0.001", "--work-dir", _fresh(scratch, "cli")]) == 1
+    assert "summary_refresh" in capsys.readouterr().err
+    assert run(["mirror", "--source-dir", f"{data_dir}/sf0.001", "--work-dir", _fresh(scratch, "cli")]) == 0
