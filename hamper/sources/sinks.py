@@ -129,13 +129,11 @@ class UpsertLog:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/updates/version={int(version)}")
+        # Appending no rows creates the snapshot log on first use and leaves an existing one as it is.
+        self.spark.createDataFrame([], "version bigint").write.mode("append").parquet(f"{self.root}/base_log")
 
     def _latest_base(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(f"{self.root}/base_log").agg(F.max("version")).first()
-        except Exception:
-            return None
-        return row[0]
+        return self.spark.read.parquet(f"{self.root}/base_log").agg(F.max("version")).first()[0]
 
     def _rows(self, upto: int | None = None) -> DataFrame:
         updates = self.spark.read.option("basePath", f"{self.root}/updates").parquet(f"{self.root}/updates")
