@@ -166,8 +166,12 @@ class BatchLanding:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id)}")
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
+        """Land one micro-batch; `partition_by` columns become folders readers can prune on."""
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/batch={int(batch_id)}")
 
     def read(self, upto_batch: int | None = None) -> DataFrame:
         df = self.spark.read.option("basePath", self.root).parquet(self.root)

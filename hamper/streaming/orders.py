@@ -40,6 +40,14 @@ def untag(batch: DataFrame, tag: str, columns: list[str]) -> DataFrame:
 
 # -- monthly summary over streamed orders and lines --------------------------
 
+# Width of the order-id ranges landed order lines are grouped by.
+ORDER_BUCKET_WIDTH = 10_000
+
+
+def order_bucket(order_id) -> F.Column:
+    return F.floor(F.col(order_id) / F.lit(ORDER_BUCKET_WIDTH)).cast("bigint")
+
+
 def run_order_summary(orders_stream: DataFrame, items_stream: DataFrame, products: DataFrame,
                       root: str, checkpoint: str) -> None:
     """Keep the monthly summary current as order headers and lines stream in.
@@ -56,19 +64,23 @@ def run_order_summary(orders_stream: DataFrame, items_stream: DataFrame, product
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        new_orders = untag(batch, "orders", order_cols)
-        new_items = untag(batch, "order_items", item_cols)
-        landed_orders.write(new_orders, batch_id)
-        landed_items.write(new_items, batch_id)
-        orders = conform(landed_orders.read(batch_id), ORDERS_CONTRACT)
-        items = conform(landed_items.read(batch_id), ORDER_ITEMS_CONTRACT)
-        touched = (conform(new_orders, ORDERS_CONTRACT).select(month_start("order_date").alias("_m"))
-                   .unionByName(new_items.select("order_id").join(
-                       orders.select("order_id", month_start("order_date").alias("_m")), "order_id")
-                       .select("_m"))
+        new_orders = untag(batch, "orders", order_cols).withColumn("order_month", month_start("created_at"))
+        new_items = untag(batch, "order_items", item_cols).withColumn("order_bucket", order_bucket("order_id"))
+        # Orders land in month folders and lines in order-id buckets, so recomputing a
+        # month reads only that month's orders and the buckets of their ids.
+        landed_orders.write(new_orders, batch_id, ["order_month"])
+        landed_items.write(new_items, batch_id, ["order_bucket"])
+        orders = landed_orders.read(batch_id)
+        touched = (new_orders.select("order_month")
+                   .unionByName(new_items.select("order_id").distinct()
+                                .join(orders.select("order_id", "order_month"), "order_id").select("order_month"))
                    .distinct())
-        scoped = orders.join(touched, month_start("order_date") == F.col("_m"), "left_semi")
-        upsert_batch(result, monthly_sales_summary(scoped, items, products), batch_id)
+        scoped_orders = orders.join(touched, "order_month", "left_semi")
+        buckets = scoped_orders.select(order_bucket("order_id").alias("order_bucket")).distinct()
+        scoped_items = landed_items.read(batch_id).join(buckets, "order_bucket", "left_semi")
+        summary = monthly_sales_summary(conform(scoped_orders, ORDERS_CONTRACT),
+                                        conform(scoped_items, ORDER_ITEMS_CONTRACT), products)
+        upsert_batch(result, summary, batch_id)
         batch.unpersist()
 
     stream = tagged_union({"orders": orders_stream, "order_items": items_stream})
