@@ -2,7 +2,7 @@
 
     python -m hamper.jobs.cli elt --source-dir DIR --work-dir DIR [--view analytics.monthly_sales_summary]
     python -m hamper.jobs.cli mirror --source-dir DIR --work-dir DIR
-    python -m hamper.jobs.cli warehouse-copy --source-dir DIR --work-dir DIR [--resume]
+    python -m hamper.jobs.cli warehouse-copy --source-dir DIR --work-dir DIR [--resume] [--jdbc-url URL --jdbc-driver CLASS]
     python -m hamper.jobs.cli star --source-dir DIR --work-dir DIR
 
 Each command prints its report and exits 0 on success, 1 on failure, so any
@@ -17,7 +17,7 @@ import sys
 from hamper.jobs.mirror import schema_mirror
 from hamper.jobs.refresh import full_elt_run
 from hamper.jobs.star import build_star_schema
-from hamper.jobs.warehouse import resume_warehouse_copy, verified_warehouse_copy
+from hamper.jobs.warehouse import JdbcWarehouse, resume_warehouse_copy, verified_warehouse_copy
 from hamper.session import build_session
 from hamper.sources.catalog import create_schema, register_raw_tables
 from hamper.sources.sinks import VersionedTable
@@ -31,6 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--work-dir", required=True, help="shared folder the job writes under")
     p.add_argument("--view", default=None, help="catalog view to repoint at a newly published summary")
     p.add_argument("--resume", action="store_true", help="warehouse-copy: copy only tables not yet verified")
+    p.add_argument("--jdbc-url", default=None, help="warehouse-copy: copy into this database instead of files")
+    p.add_argument("--jdbc-driver", default=None, help="warehouse-copy: JDBC driver class for --jdbc-url")
     p.add_argument("--master", default=None)
     return p
 
@@ -54,7 +56,9 @@ def run(argv: list[str]) -> int:
                 report = schema_mirror(spark, "shop_source", "raw", f"{work}/raw")
             elif args.command == "warehouse-copy":
                 copy = resume_warehouse_copy if args.resume else verified_warehouse_copy
-                report = copy(spark, "shop_source", f"{work}/warehouse")
+                target = (JdbcWarehouse(spark, args.jdbc_url, {"driver": args.jdbc_driver} if args.jdbc_driver else {})
+                          if args.jdbc_url else f"{work}/warehouse")
+                report = copy(spark, "shop_source", target)
             else:
                 raw = {"orders": read_table(spark, args.source_dir, "shop_orders"),
                        "order_items": read_table(spark, args.source_dir, "order_items"),

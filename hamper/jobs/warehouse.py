@@ -1,9 +1,10 @@
 """Verified warehouse copy: every raw table under upper-cased names, with landed counts checked.
 
-The warehouse is addressed by path (``<target_root>/<TABLE>``) in any format
-Spark can write, so the upper-cased table name survives (Spark's session
-catalog would lower-case it). Tables are copied one after another; the first
-failure stops the run and earlier tables stay copied.
+The warehouse is a folder of tables (``<root>/<TABLE>`` in any format Spark
+writes) or a relational database reached through JDBC; either way the
+upper-cased table name survives (Spark's session catalog would lower-case it).
+Tables are copied one after another; the first failure stops the run and
+earlier tables stay copied.
 """
 
 from __future__ import annotations
@@ -30,47 +31,85 @@ RESUME_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("rows_landed", T.LongType())])
 
 
-def _target(target_root: str, name: str) -> str:
-    return f"{target_root.rstrip('/')}/{ascii_upper(name)}"
+class PathWarehouse:
+    """Tables as folders ``<root>/<TABLE>`` in any file format Spark writes."""
 
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None):
+        self.spark, self.root, self.fmt, self.options = spark, root.rstrip("/"), fmt, options or {}
 
-def copy_table(spark: SparkSession, source: DataFrame, name: str, target_root: str,
-               fmt: str = "parquet", options: dict | None = None, write=None) -> tuple[int, int]:
+    def location(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def write(self, df: DataFrame, table: str) -> None:
+        df.write.format(self.fmt).options(**self.options).mode("overwrite").save(self.location(table))
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.format(self.fmt).options(**self.options).load(self.location(table))
+
+
+class JdbcWarehouse:
+    """Tables of a relational warehouse reached through Spark's JDBC source.
+
+    Each task inserts its rows in batches of `batch_size`; the table is
+    replaced (dropped and recreated from the DataFrame's schema) on each copy.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict | None = None, batch_size: int = 10_000):
+        self.spark, self.url = spark, url
+        self.properties = {"batchsize": str(batch_size), **(properties or {})}
+
+    def location(self, table: str) -> str:
+        return table
+
+    def write(self, df: DataFrame, table: str) -> None:
+        df.write.jdbc(self.url, table, mode="overwrite", properties=self.properties)
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, table, properties={**self.properties, "preferTimestampNTZ": "true"})
+
+
+def _warehouse(spark: SparkSession, target, fmt: str, options: dict | None):
+    return PathWarehouse(spark, target, fmt, options) if isinstance(target, str) else target
+
+
+def copy_table(spark: SparkSession, source: DataFrame, name: str, target, fmt: str = "parquet",
+               options: dict | None = None, write=None) -> tuple[int, int]:
     """Upper-case, overwrite, count what was sent and what landed; raise on a mismatch.
 
-    `write(df, path)` replaces the default overwrite in `fmt` for sinks that need
-    their own writer; the landed rows are always read back from `path` in `fmt`.
+    `target` is a folder (a PathWarehouse in `fmt`) or a warehouse object.
+    `write(df, location)` replaces the warehouse's own writer for sinks that need
+    their own; the landed rows are always read back through the warehouse.
     """
+    wh = _warehouse(spark, target, fmt, options)
     upper = uppercase_columns(source, name)
-    path = _target(target_root, name)
+    table = ascii_upper(name)
     if write is None:
-        def write(d, p):
-            d.write.format(fmt).options(**(options or {})).mode("overwrite").save(p)
-    sent = counted_write(upper, ascii_upper(name), lambda d: write(d, path))
-    landed = spark.read.format(fmt).options(**(options or {})).load(path).count()
+        sent = counted_write(upper, table, lambda d: wh.write(d, table))
+    else:
+        sent = counted_write(upper, table, lambda d: write(d, wh.location(table)))
+    landed = wh.read(table).count()
     if sent != landed:
-        raise CopyMismatchError(ascii_upper(name), sent, landed)
+        raise CopyMismatchError(table, sent, landed)
     return sent, landed
 
 
-def verified_warehouse_copy(spark: SparkSession, source_schema: str, target_root: str,
-                            fmt: str = "parquet", options: dict | None = None,
-                            tables: list[str] | None = None, write=None) -> DataFrame:
+def verified_warehouse_copy(spark: SparkSession, source_schema: str, target, fmt: str = "parquet",
+                            options: dict | None = None, tables: list[str] | None = None,
+                            write=None) -> DataFrame:
     """Copy the tables one after another; the first failure raises and stops the run."""
     names = tables if tables is not None else discover_tables(spark, source_schema)
+    wh = _warehouse(spark, target, fmt, options)
     report = []
     for name in names:
-        sent, landed = copy_table(spark, spark.table(f"{source_schema}.{name}"), name, target_root, fmt, options,
-                                  write)
+        sent, landed = copy_table(spark, spark.table(f"{source_schema}.{name}"), name, wh, write=write)
         report.append((ascii_upper(name), sent, landed))
     return spark.createDataFrame(report, COPY_SCHEMA)
 
 
-def _already_copied(spark: SparkSession, source: DataFrame, name: str, target_root: str,
-                    fmt: str, options: dict | None) -> int | None:
+def _already_copied(source: DataFrame, name: str, wh) -> int | None:
     """Landed row count when the target is complete (upper-cased columns, same row count), else None."""
     try:
-        target = spark.read.format(fmt).options(**(options or {})).load(_target(target_root, name))
+        target = wh.read(ascii_upper(name))
         if target.columns != [ascii_upper(c) for c in source.columns]:
             return None
         landed = target.count()
@@ -79,16 +118,17 @@ def _already_copied(spark: SparkSession, source: DataFrame, name: str, target_ro
     return landed if landed == source.count() else None
 
 
-def resume_warehouse_copy(spark: SparkSession, source_schema: str, target_root: str,
-                          fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+def resume_warehouse_copy(spark: SparkSession, source_schema: str, target, fmt: str = "parquet",
+                          options: dict | None = None) -> DataFrame:
     """Copy only the tables not yet verified, so the end state equals one uninterrupted run."""
+    wh = _warehouse(spark, target, fmt, options)
     report = []
     for name in discover_tables(spark, source_schema):
         source = spark.table(f"{source_schema}.{name}")
-        landed = _already_copied(spark, source, name, target_root, fmt, options)
+        landed = _already_copied(source, name, wh)
         if landed is not None:
             report.append((ascii_upper(name), "skipped", landed))
             continue
-        _, landed = copy_table(spark, source, name, target_root, fmt, options)
+        _, landed = copy_table(spark, source, name, wh)
         report.append((ascii_upper(name), "copied", landed))
     return spark.createDataFrame(report, RESUME_SCHEMA)

@@ -210,3 +210,15 @@ def test_command_line_exit_codes(spark, data_dir, scratch, capsys):
     assert run(["elt", "--source-dir", f"{data_dir}/sf0.001", "--work-dir", _fresh(scratch, "cli")]) == 1
     assert "summary_refresh" in capsys.readouterr().err
     assert run(["mirror", "--source-dir", f"{data_dir}/sf0.001", "--work-dir", _fresh(scratch, "cli")]) == 0
+
+
+def test_warehouse_copy_into_a_relational_database(spark, source_schema):
+    from hamper.jobs.warehouse import JdbcWarehouse
+    # An embedded in-memory Derby database stands in for the warehouse (no server involved).
+    wh = JdbcWarehouse(spark, f"jdbc:derby:memory:wh_{uuid.uuid4().hex[:8]};create=true",
+                       {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    report = sorted(spark_rows(verified_warehouse_copy(spark, source_schema, wh)))
+    assert report == [("EMPTY_ONE", 0, 0), ("PEOPLE", 3, 3)]
+    assert wh.read("PEOPLE").columns == ["ID", "NAME"]
+    again = sorted(spark_rows(resume_warehouse_copy(spark, source_schema, wh)))
+    assert again == [("EMPTY_ONE", "skipped", 0), ("PEOPLE", "skipped", 3)]
