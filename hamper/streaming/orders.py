@@ -71,16 +71,24 @@ def run_order_summary(orders_stream: DataFrame, items_stream: DataFrame, product
         landed_orders.write(new_orders, batch_id, ["order_month"])
         landed_items.write(new_items, batch_id, ["order_bucket"])
         orders = landed_orders.read(batch_id)
-        touched = (new_orders.select("order_month")
-                   .unionByName(new_items.select("order_id").distinct()
-                                .join(orders.select("order_id", "order_month"), "order_id").select("order_month"))
-                   .distinct())
-        scoped_orders = orders.join(touched, "order_month", "left_semi")
+        items = landed_items.read(batch_id)
+        names = products.select("product_id", "product_name")
+        # Groups the batch changes: its lines' groups, and the groups of lines whose order just arrived.
+        new_buckets = new_orders.select(order_bucket("order_id").alias("order_bucket")).distinct()
+        lines_of_new_orders = (items.join(new_buckets, "order_bucket", "left_semi")
+                               .join(new_orders.select("order_id", F.col("order_month").alias("month")), "order_id")
+                               .select("order_id", "product_id", "month"))
+        changed = (new_items.select("order_id", "product_id")
+                   .join(orders.select("order_id", F.col("order_month").alias("month")), "order_id")
+                   .unionByName(lines_of_new_orders)
+                   .join(names, "product_id").select("month", "product_name").distinct())
+        scoped_orders = orders.join(changed.select(F.col("month").alias("order_month")).distinct(),
+                                    "order_month", "left_semi")
         buckets = scoped_orders.select(order_bucket("order_id").alias("order_bucket")).distinct()
-        scoped_items = landed_items.read(batch_id).join(buckets, "order_bucket", "left_semi")
+        scoped_items = items.join(buckets, "order_bucket", "left_semi")
         summary = monthly_sales_summary(conform(scoped_orders, ORDERS_CONTRACT),
                                         conform(scoped_items, ORDER_ITEMS_CONTRACT), products)
-        upsert_batch(result, summary, batch_id)
+        upsert_batch(result, summary.join(changed, SUMMARY_KEY, "left_semi"), batch_id)
         batch.unpersist()
 
     stream = tagged_union({"orders": orders_stream, "order_items": items_stream})
