@@ -52,9 +52,10 @@ def run_order_summary(orders_stream: DataFrame, items_stream: DataFrame, product
                       root: str, checkpoint: str) -> None:
     """Keep the monthly summary current as order headers and lines stream in.
 
-    Per micro-batch: land the batch, find the months it touches (its orders'
-    months, and the months of already landed orders its lines belong to),
-    recompute those months from everything landed, upsert their rows.
+    Per micro-batch: land the batch, find the (month, product_name) groups it
+    changes (the groups of its lines whose order is known, and of landed lines
+    whose order just arrived), recompute those months from everything landed,
+    and upsert only the changed groups.
     """
     spark = orders_stream.sparkSession
     order_cols, item_cols = orders_stream.columns, items_stream.columns
