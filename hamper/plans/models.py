@@ -51,10 +51,6 @@ def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipel
     return Pipeline(stages=[*idx, ohe, assembler, lr])
 
 
-def _probability(scored: DataFrame) -> F.Column:
-    return vector_to_array("probability")[1]
-
-
 def landing_page_key(url: F.Column) -> F.Column:
     """Landing URL without query string or trailing slash, lower-cased (spelling variants merge)."""
     path = F.regexp_replace(F.lower(F.split(url, r"\?").getItem(0)), "/+$", "")
