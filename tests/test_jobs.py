@@ -222,3 +222,31 @@ def test_warehouse_copy_into_a_relational_database(spark, source_schema):
     assert wh.read("PEOPLE").columns == ["ID", "NAME"]
     again = sorted(spark_rows(resume_warehouse_copy(spark, source_schema, wh)))
     assert again == [("EMPTY_ONE", "skipped", 0), ("PEOPLE", "skipped", 3)]
+
+
+@pytest.mark.parametrize("slices,inside", [(1, True), (3, True), (7, False)])
+def test_partitioned_relational_scan_reads_every_row_once(spark, slices, inside):
+    from hamper.sources.relational import key_bounds, partitioned_scan, write_table
+    # An embedded in-memory Derby database stands in for the relational source (no server involved).
+    url = f"jdbc:derby:memory:src_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(i, f"p{i % 5}") for i in range(1, 200)] + [(7, "p2"), (None, "no key")]
+    df = spark.createDataFrame(rows, "id bigint, url string")
+    write_table(df, url, "views", props)
+    lo, hi = key_bounds(spark, url, "views", "id", props)
+    assert (lo, hi) == (1, 199)
+    if inside:
+        lo, hi = 50, 120     # bounds inside the key range: outside keys still belong to the edge slices
+    got = partitioned_scan(spark, url, "views", "id", lo, hi, slices, props)
+    assert got.rdd.getNumPartitions() == slices
+    assert diff_rows(spark_rows(got), rows) is None
+
+
+def test_create_table_if_absent_keeps_existing_rows(spark, scratch):
+    from hamper.sources.catalog import create_table_if_absent
+    schema = f"ddl_{uuid.uuid4().hex[:8]}"
+    create_schema(spark, schema, _fresh(scratch, "ddl"))
+    create_table_if_absent(spark, f"{schema}.t", "a BIGINT, b STRING")
+    spark.createDataFrame([(1, "x")], "a bigint, b string").write.insertInto(f"{schema}.t")
+    create_table_if_absent(spark, f"{schema}.t", "a BIGINT, b STRING")
+    assert spark.table(f"{schema}.t").count() == 1
