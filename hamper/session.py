@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session time (the tables carry zone-less
-# timestamps), ANSI arithmetic, adaptive execution with skew-join splitting and
-# partition coalescing, Arrow for the few pandas hand-offs.
+# Settings every job relies on: UTC session time, ANSI arithmetic, adaptive
+# execution with skew-join splitting and partition coalescing, Arrow for the few
+# pandas hand-offs, and streaming state kept in RocksDB (on local disk, not the
+# JVM heap), since de-duplication and per-session state grow with the data.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -16,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
