@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hamper.functions.calendar import month_start
 from hamper.operators.conform import ORDER_ITEMS_CONTRACT, conform
 from hamper.plans.summary import SUMMARY_DATA_COLUMNS, monthly_sales_summary
-from hamper.sources.sinks import merge_by_key, overwrite_partitions
+from hamper.sources.sinks import PartitionVersions, merge_by_key, overwrite_partitions
 
 # Order lines are stored in buckets of consecutive ids, so a key always lives in
 # one bucket and a merge rewrites only the buckets its batch touches.
@@ -47,13 +47,13 @@ def read_order_lines(spark: SparkSession, target_path: str) -> DataFrame:
     return spark.read.parquet(target_path).select(*cols)
 
 
-def write_summary_by_month(summary: DataFrame, path: str) -> None:
-    overwrite_partitions(summary.select(*SUMMARY_DATA_COLUMNS), path, ["month"])
+def write_summary_by_month(spark: SparkSession, summary: DataFrame, root: str) -> None:
+    """Publish summary rows month by month; the months present replace their earlier rows in one step."""
+    PartitionVersions(spark, root, "month").publish(summary.select(*SUMMARY_DATA_COLUMNS))
 
 
-def read_summary_by_month(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.withColumn("month", F.col("month").cast("date")).select(*SUMMARY_DATA_COLUMNS)
+def read_summary_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return PartitionVersions(spark, root, "month").read().select(*SUMMARY_DATA_COLUMNS)
 
 
 def touched_months(orders: DataFrame, batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame:
@@ -67,13 +67,14 @@ def touched_months(orders: DataFrame, batch_orders: DataFrame, batch_items: Data
 
 def refresh_summary_months(spark: SparkSession, summary_path: str, orders: DataFrame, items: DataFrame,
                            products: DataFrame, batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame:
-    """Recompute only the months the batch touches and replace those month partitions.
+    """Recompute only the months the batch touches and replace those months in one publish.
 
     `orders`, `items` and `products` are the full conformed tables (batch
-    included); other months' files are not rewritten.
+    included); other months' files are not rewritten, and readers see either
+    all of the recomputed months or none of them.
     """
     months = touched_months(orders, batch_orders, batch_items)
     scoped_orders = orders.withColumn("_m", month_start("order_date")) \
         .join(months.withColumnRenamed("month", "_m"), "_m", "left_semi").drop("_m")
-    write_summary_by_month(monthly_sales_summary(scoped_orders, items, products), summary_path)
+    write_summary_by_month(spark, monthly_sales_summary(scoped_orders, items, products), summary_path)
     return read_summary_by_month(spark, summary_path)

@@ -178,3 +178,42 @@ class BatchLanding:
         if upto_batch is not None:
             df = df.where(F.col("batch") <= upto_batch)
         return df.drop("batch")
+
+
+class PartitionVersions:
+    """A table of partitions (months, say) where one publish replaces some of them atomically.
+
+    Layout under `root`: ``data/<version>/_part=<value>/`` (the files keep the
+    partition column) and ``log/`` (version, part, path, published_at). A publish
+    writes the new partitions' files, then appends all of their log rows in one
+    file, so readers see every partition of a publish or none of them. Partitions
+    a publish does not contain keep their files; nothing is rewritten for them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.part_col = part_col
+
+    def publish(self, df: DataFrame) -> None:
+        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        path = f"{self.root}/data/{version}"
+        df.withColumn("_part", F.col(self.part_col).cast("string")).write.mode("errorifexists") \
+            .partitionBy("_part").parquet(path)
+        written = self.spark.read.parquet(path).select(
+            F.col("_part").cast("string").alias("part"),
+            F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("path"))
+        entries = written.distinct().select(
+            F.lit(version).alias("version"), "part", "path",
+            F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("published_at"))
+        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
+    def current(self) -> DataFrame:
+        """(part, path) of the newest published files of every partition."""
+        log = self.spark.read.parquet(f"{self.root}/log")
+        return log.groupBy("part").agg(F.max_by("path", F.struct("published_at", "version")).alias("path"))
+
+    def read(self) -> DataFrame:
+        # One path per partition: a bounded list (months), read together.
+        paths = [r["path"] for r in self.current().collect()]
+        return self.spark.read.parquet(*paths)

@@ -145,8 +145,12 @@ def test_upsert_inserts_replaces_and_is_idempotent(spark, scratch):
 def test_month_scoped_refresh_leaves_other_months(spark, scratch):
     orders, items, products = _tables(spark)
     path = f"{_fresh(scratch, 'bymonth')}/summary"
-    write_summary_by_month(monthly_sales_summary(orders.where("order_id = 1"), items.where("order_id = 1"), products), path)
-    jan_files = sorted(os.listdir(f"{path}/month=2024-01-01"))
+    write_summary_by_month(spark, monthly_sales_summary(orders.where("order_id = 1"), items.where("order_id = 1"),
+                                                        products), path)
+    from hamper.sources.sinks import PartitionVersions
+    versions = PartitionVersions(spark, path, "month")
+    jan_path = dict(spark_rows(versions.current()))["2024-01-01"]
+    jan_files = sorted(os.listdir(jan_path.removeprefix("file:")))
     new_orders = spark.createDataFrame([(3, 103, "2024-02-21", "c")], ORDERS)
     new_items = spark.createDataFrame([(3, 3, 2, 1, Decimal("10.00"))], ITEMS)
     all_orders, all_items = orders.unionByName(new_orders), items.unionByName(new_items)
@@ -154,7 +158,8 @@ def test_month_scoped_refresh_leaves_other_months(spark, scratch):
                                  orders.where("order_id = 2").unionByName(new_orders),
                                  items.where("order_id = 2").unionByName(new_items))
     assert diff_rows(spark_rows(out), spark_rows(monthly_sales_summary(all_orders, all_items, products))) is None
-    assert sorted(os.listdir(f"{path}/month=2024-01-01")) == jan_files
+    assert dict(spark_rows(versions.current()))["2024-01-01"] == jan_path
+    assert sorted(os.listdir(jan_path.removeprefix("file:"))) == jan_files
     assert diff_rows(spark_rows(read_summary_by_month(spark, path)), spark_rows(out)) is None
 
 
