@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hamper.functions.calendar import month_start
 from hamper.operators.conform import ORDER_ITEMS_CONTRACT, conform
 from hamper.plans.summary import SUMMARY_DATA_COLUMNS, monthly_sales_summary
-from hamper.sources.sinks import PartitionVersions, merge_by_key, overwrite_partitions
+from hamper.sources.sinks import PartitionVersions, merge_by_key
 
 # Order lines are stored in buckets of consecutive ids, so a key always lives in
 # one bucket and a merge rewrites only the buckets its batch touches.
@@ -19,32 +19,36 @@ def _with_bucket(df: DataFrame, key: str, width: int) -> DataFrame:
     return df.withColumn("key_bucket", F.floor(F.col(key) / F.lit(width)).cast("bigint"))
 
 
-def load_order_lines(df: DataFrame, target_path: str, width: int = LINE_BUCKET_WIDTH) -> None:
+LINE_COLUMNS = ["order_item_id", "created_at", "order_id", "product_id", "is_primary_item", "price_usd",
+                "cogs_usd", "quantity"]
+
+
+def load_order_lines(spark: SparkSession, df: DataFrame, target_root: str, width: int = LINE_BUCKET_WIDTH) -> None:
     """Initial load of conformed order lines (one row per id) into the bucketed target."""
-    lines = conform(df, ORDER_ITEMS_CONTRACT).dropDuplicates(["order_item_id"])
-    overwrite_partitions(_with_bucket(lines, "order_item_id", width), target_path, ["key_bucket"])
+    lines = conform(df, ORDER_ITEMS_CONTRACT).dropDuplicates(["order_item_id"]).select(*LINE_COLUMNS)
+    PartitionVersions(spark, target_root, "key_bucket").publish(_with_bucket(lines, "order_item_id", width))
 
 
-def upsert_order_lines(spark: SparkSession, batch: DataFrame, target_path: str, staging_path: str,
+def upsert_order_lines(spark: SparkSession, batch: DataFrame, target_root: str,
                        width: int = LINE_BUCKET_WIDTH) -> None:
     """Merge a batch of raw lines by order_item_id: insert new ids, replace changed rows.
 
-    Only the buckets the batch touches are read and rewritten. The merged
-    buckets are first written to `staging_path` (a fresh folder), because a
-    job cannot overwrite files it is still reading.
+    Only the buckets the batch touches are read and rewritten, into new files;
+    one log append then switches readers to all of them at once, so a failed
+    merge leaves the target as it was and a repeated batch changes nothing.
     """
-    lines = _with_bucket(conform(batch, ORDER_ITEMS_CONTRACT), "order_item_id", width)
-    touched = lines.select("key_bucket").distinct()
-    current = spark.read.parquet(target_path).join(touched, "key_bucket", "left_semi")
-    merged = merge_by_key(current, lines.select(*current.columns), "order_item_id")
-    merged.write.mode("errorifexists").parquet(staging_path)
-    overwrite_partitions(spark.read.parquet(staging_path), target_path, ["key_bucket"])
-
-
-def read_order_lines(spark: SparkSession, target_path: str) -> DataFrame:
-    cols = ["order_item_id", "created_at", "order_id", "product_id", "is_primary_item", "price_usd",
-            "cogs_usd", "quantity"]
-    return spark.read.parquet(target_path).select(*cols)
+    table = PartitionVersions(spark, target_root, "key_bucket")
+    lines = _with_bucket(conform(batch, ORDER_ITEMS_CONTRACT).select(*LINE_COLUMNS), "order_item_id", width)
+    # The batch's bucket numbers: one per id range it touches, a short list.
+    touched = [str(r[0]) for r in lines.select("key_bucket").distinct().collect()]
+    current = table.read(touched)
+    merged = (lines.dropDuplicates(["order_item_id"]) if current is None
+              else merge_by_key(current.select(*LINE_COLUMNS, "key_bucket"), lines, "order_item_id"))
+    table.publish(merged)
+
+
+def read_order_lines(spark: SparkSession, target_root: str) -> DataFrame:
+    return PartitionVersions(spark, target_root, "key_bucket").read().select(*LINE_COLUMNS)
 
 
 def write_summary_by_month(spark: SparkSession, summary: DataFrame, root: str) -> None:

@@ -104,12 +104,6 @@ def merge_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(once)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in `df` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 class UpsertLog:
     """A keyed table maintained by upserts: one folder of changed rows per write, plus snapshots.
 
@@ -213,7 +207,13 @@ class PartitionVersions:
         log = self.spark.read.parquet(f"{self.root}/log")
         return log.groupBy("part").agg(F.max_by("path", F.struct("published_at", "version")).alias("path"))
 
-    def read(self) -> DataFrame:
-        # One path per partition: a bounded list (months), read together.
-        paths = [r["path"] for r in self.current().collect()]
-        return self.spark.read.parquet(*paths)
+    def read(self, parts: list[str] | None = None) -> DataFrame | None:
+        """The current rows (of `parts` only, when given); None when nothing matches.
+
+        The manifest holds one path per partition, a bounded list read together.
+        """
+        current = self.current()
+        if parts is not None:
+            current = current.where(F.col("part").isin(parts))
+        paths = [r["path"] for r in current.collect()]
+        return self.spark.read.parquet(*paths) if paths else None

@@ -134,9 +134,9 @@ def test_upsert_inserts_replaces_and_is_idempotent(spark, scratch):
     batch = spark.createDataFrame([(2, t, 1, 2, 0, Decimal("2.50"), None), (2, t, 1, 2, 0, Decimal("2.50"), None),
                                    (300001, t, 9, 3, 1, Decimal("3.00"), None)], schema)
     root = _fresh(scratch, "lines")
-    load_order_lines(first, f"{root}/target")
-    upsert_order_lines(spark, batch, f"{root}/target", f"{root}/s1")
-    upsert_order_lines(spark, batch, f"{root}/target", f"{root}/s2")
+    load_order_lines(spark, first, f"{root}/target")
+    upsert_order_lines(spark, batch, f"{root}/target")
+    upsert_order_lines(spark, batch, f"{root}/target")
     got = sorted((r["order_item_id"], float(r["price_usd"]), r["quantity"])
                  for r in read_order_lines(spark, f"{root}/target").collect())
     assert got == [(1, 1.0, 1), (2, 2.5, 1), (300001, 3.0, 1)]
