@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -194,14 +195,22 @@ class PartitionVersions:
         path = f"{self.root}/data/{version}"
         df.withColumn("_part", F.col(self.part_col).cast("string")).write.mode("errorifexists") \
             .partitionBy("_part").parquet(path)
-        written = self.spark.read.parquet(path).select(
-            F.col("_part").cast("string").alias("part"),
-            F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("path"))
-        entries = written.distinct().select(
-            F.lit(version).alias("version"), "part", "path",
-            F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("published_at"))
+        # The written partition folders, from the file listing (no data is read).
+        folders = sorted({f.rsplit("/", 1)[0] for f in self.spark.read.parquet(path).inputFiles()}) \
+            if self._has_files(path) else []
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(version, unquote(d.rsplit("/_part=", 1)[1]), d, now) for d in folders]
+        entries = self.spark.createDataFrame(rows, "version string, part string, path string, "
+                                                   "published_at timestamp_ntz")
         entries.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
+    def _has_files(self, path: str) -> bool:
+        try:
+            self.spark.read.parquet(path)
+        except Exception:
+            return False
+        return True
+
     def current(self) -> DataFrame:
         """(part, path) of the newest published files of every partition."""
         log = self.spark.read.parquet(f"{self.root}/log")
