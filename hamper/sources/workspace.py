@@ -30,7 +30,11 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_hamper"
-    spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        # Sessions without a SparkContext handle (Spark Connect) take the setting as configuration.
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
