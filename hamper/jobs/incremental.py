@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamper.functions.calendar import month_start
+from hamper.functions.keys import order_bucket
 from hamper.operators.conform import ORDER_ITEMS_CONTRACT, conform
 from hamper.plans.summary import SUMMARY_DATA_COLUMNS, monthly_sales_summary
 from hamper.sources.sinks import PartitionVersions, merge_by_key
@@ -60,11 +61,16 @@ def read_summary_by_month(spark: SparkSession, root: str) -> DataFrame:
     return PartitionVersions(spark, root, "month").read().select(*SUMMARY_DATA_COLUMNS)
 
 
+def _order_month(orders: DataFrame):
+    """The order's month: the stored partition column when the table is laid out by month."""
+    return F.col("order_month") if "order_month" in orders.columns else month_start("order_date")
+
+
 def touched_months(orders: DataFrame, batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame:
     """Months of the batch's orders and of the orders its lines belong to."""
     direct = batch_orders.select(month_start("order_date").alias("month"))
     via_lines = (batch_items.select("order_id").distinct()
-                 .join(orders.select("order_id", month_start("order_date").alias("month")), "order_id")
+                 .join(orders.select("order_id", _order_month(orders).alias("month")), "order_id")
                  .select("month"))
     return direct.unionByName(via_lines).distinct()
 
@@ -78,7 +84,11 @@ def refresh_summary_months(spark: SparkSession, summary_path: str, orders: DataF
     all of the recomputed months or none of them.
     """
     months = touched_months(orders, batch_orders, batch_items)
-    scoped_orders = orders.withColumn("_m", month_start("order_date")) \
+    scoped_orders = orders.withColumn("_m", _order_month(orders)) \
         .join(months.withColumnRenamed("month", "_m"), "_m", "left_semi").drop("_m")
+    if "order_bucket" in items.columns:
+        # Tables laid out by month and order-id range: these semi-joins prune whole folders.
+        ranges = scoped_orders.select(order_bucket("order_id").alias("order_bucket")).distinct()
+        items = items.join(ranges, "order_bucket", "left_semi")
     write_summary_by_month(spark, monthly_sales_summary(scoped_orders, items, products), summary_path)
     return read_summary_by_month(spark, summary_path)

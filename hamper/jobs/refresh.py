@@ -64,9 +64,13 @@ def refresh_summary(spark: SparkSession, orders: DataFrame, items: DataFrame, pr
 def full_elt_run(spark: SparkSession, raw: dict[str, DataFrame], conformed_root: str,
                  table: VersionedTable, loaded_at: dt.datetime | None = None,
                  view: str | None = None) -> DataFrame:
-    """Conformed ingest, then the summary refresh; a failed ingest skips the refresh."""
+    """Conformed ingest, then the summary refresh; a failed ingest skips the refresh.
+
+    The conformed tables are laid out by order month and order-id range, so
+    later month-scoped refreshes over them read only what they recompute.
+    """
     try:
-        conformed_ingest(spark, raw, conformed_root)
+        conformed_ingest(spark, raw, conformed_root, partitioned=True)
     except Exception as exc:
         raise EltRunError("conformed_ingest", exc) from exc
     try:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hamper.functions.calendar import month_start
+from hamper.functions.keys import order_bucket
 from hamper.functions.money import MONEY_SUM
 from hamper.functions.text import norm_tag
 from hamper.operators.conform import ORDER_ITEMS_CONTRACT, ORDERS_CONTRACT, conform
@@ -40,14 +41,6 @@ def untag(batch: DataFrame, tag: str, columns: list[str]) -> DataFrame:
 
 # -- monthly summary over streamed orders and lines --------------------------
 
-# Width of the order-id ranges landed order lines are grouped by.
-ORDER_BUCKET_WIDTH = 10_000
-
-
-def order_bucket(order_id) -> F.Column:
-    return F.floor(F.col(order_id) / F.lit(ORDER_BUCKET_WIDTH)).cast("bigint")
-
-
 def run_order_summary(orders_stream: DataFrame, items_stream: DataFrame, products: DataFrame,
                       root: str, checkpoint: str) -> None:
     """Keep the monthly summary current as order headers and lines stream in.

@@ -6,6 +6,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import diff_rows, spark_rows
 from hamper.jobs.incremental import (load_order_lines, read_order_lines, read_summary_by_month,
@@ -255,3 +256,33 @@ def test_create_table_if_absent_keeps_existing_rows(spark, scratch):
     spark.createDataFrame([(1, "x")], "a bigint, b string").write.insertInto(f"{schema}.t")
     create_table_if_absent(spark, f"{schema}.t", "a BIGINT, b STRING")
     assert spark.table(f"{schema}.t").count() == 1
+
+
+def test_partitioned_ingest_append_and_month_refresh(spark, data_dir, scratch):
+    from hamper.jobs.ingest import append_conformed, conformed_ingest, read_conformed
+    from hamper.operators.conform import ORDER_ITEMS_CONTRACT, ORDERS_CONTRACT, conform
+    from hamper.plans.summary import SUMMARY_DATA_COLUMNS
+    from hamper.sources.tables import read_table
+
+    source = f"{data_dir}/sf0.001"
+    raw = {"orders": read_table(spark, source, "shop_orders"), "order_items": read_table(spark, source, "order_items"),
+           "products": read_table(spark, source, "products")}
+    cut = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
+    early = {"orders": raw["orders"].where(F.col("created_at") < cut),
+             "order_items": raw["order_items"].where(F.col("created_at") < cut), "products": raw["products"]}
+    late = {"orders": raw["orders"].where(F.col("created_at") >= cut),
+            "order_items": raw["order_items"].where(F.col("created_at") >= cut)}
+    root = _fresh(scratch, "conformed")
+    conformed_ingest(spark, early, root, partitioned=True)
+    summary_root = _fresh(scratch, "summary")
+    write_summary_by_month(spark, monthly_sales_summary(*read_conformed(spark, root)), summary_root)
+    appended = dict(spark_rows(append_conformed(spark, late, root)))
+    assert appended == {"orders": late["orders"].count(), "order_items": late["order_items"].count()}
+    orders, items, products = read_conformed(spark, root)
+    assert "order_month" in orders.columns and "order_bucket" in items.columns
+    out = refresh_summary_months(spark, summary_root, orders, items, products,
+                                 conform(late["orders"], ORDERS_CONTRACT), conform(late["order_items"], ORDER_ITEMS_CONTRACT))
+    full = monthly_sales_summary(*(conform(raw[t], c) for t, c in
+                                   (("orders", ORDERS_CONTRACT), ("order_items", ORDER_ITEMS_CONTRACT))),
+                                 raw["products"])
+    assert diff_rows(spark_rows(out.select(*SUMMARY_DATA_COLUMNS)), spark_rows(full)) is None
