@@ -187,6 +187,28 @@ def customer_rfm_scores(orders: DataFrame, as_of: dt.datetime = RFM_AS_OF) -> Da
         *[ntile_by_rank(F.col(f"_{s}_rank"), F.col("_n"), 5).alias(s) for s in ("r_score", "f_score", "m_score")])
 
 
+def customer_net_value(orders: DataFrame, items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per buying customer: orders, gross order value, refunds and net value.
+
+    Each refund id counts once and is credited through its line to the line's
+    order and that order's buyer; refunds of unknown lines or of orders without
+    a buyer are ignored.
+    """
+    buyers = orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id", "price_usd")
+    gross = buyers.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders"),
+                                          money_sum_or_zero("price_usd").alias("gross_usd"))
+    line_orders = items.select("order_item_id", "order_id").distinct()
+    refunded = (refunds.select("order_item_refund_id", "order_item_id", "refund_amount_usd")
+                .dropDuplicates(["order_item_refund_id"])
+                .join(line_orders, "order_item_id")
+                .join(buyers.select("order_id", "user_id"), "order_id")
+                .groupBy("user_id").agg(F.sum("refund_amount_usd").alias("_refunded")))
+    refunded_usd = F.coalesce("_refunded", F.lit(0)).cast(MONEY_SUM)
+    return gross.join(refunded, "user_id", "left").select(
+        "user_id", "orders", "gross_usd", refunded_usd.alias("refunded_usd"),
+        (F.col("gross_usd") - refunded_usd).cast(MONEY_SUM).alias("net_usd"))
+
+
 LAUNCH_WINDOWS_DAYS = (30, 90)
 
 
@@ -271,6 +293,11 @@ def run_customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_rfm_scores(_t(spark, source_dir, "shop_orders"))
 
 
+def run_customer_net_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customer_net_value(_t(spark, source_dir, "shop_orders"), _t(spark, source_dir, "order_items"),
+                              _t(spark, source_dir, "order_item_refunds"))
+
+
 def run_product_launch_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_launch_performance(_t(spark, source_dir, "products"), _t(spark, source_dir, "shop_orders"),
                                       _t(spark, source_dir, "order_items"))
@@ -413,3 +440,15 @@ SELECT product_id, product_name, CAST(launched_at AS DATE) AS launch_date, MIN(s
        COUNT(order_item_id) AS lines_total, CAST(COALESCE(SUM(price_usd), 0) AS DECIMAL(38,2)) AS revenue_total
 FROM j GROUP BY product_id, product_name, launched_at
 """
+CUSTOMER_NET_VALUE_SQL = """
+WITH b AS (SELECT order_id, user_id, price_usd FROM shop_orders WHERE user_id IS NOT NULL),
+g AS (SELECT user_id, COUNT(DISTINCT order_id) AS orders, CAST(COALESCE(SUM(price_usd), 0) AS DECIMAL(38,2)) AS gross_usd
+      FROM b GROUP BY 1),
+r AS (SELECT DISTINCT order_item_refund_id, order_item_id, refund_amount_usd FROM order_item_refunds),
+l AS (SELECT DISTINCT order_item_id, order_id FROM order_items),
+ru AS (SELECT b.user_id, SUM(r.refund_amount_usd) AS refunded
+       FROM r JOIN l ON r.order_item_id = l.order_item_id JOIN b ON l.order_id = b.order_id GROUP BY 1)
+SELECT g.user_id, g.orders, g.gross_usd, CAST(COALESCE(ru.refunded, 0) AS DECIMAL(38,2)) AS refunded_usd,
+       CAST(g.gross_usd - COALESCE(ru.refunded, 0) AS DECIMAL(38,2)) AS net_usd
+FROM g LEFT JOIN ru ON g.user_id = ru.user_id
+"""

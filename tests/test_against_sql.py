@@ -47,6 +47,7 @@ CASES = [
     (commerce.run_new_vs_repeat_customers_monthly, commerce.NEW_VS_REPEAT_CUSTOMERS_MONTHLY_SQL),
     (commerce.run_customer_rfm_scores, commerce.CUSTOMER_RFM_SCORES_SQL),
     (commerce.run_product_launch_performance, commerce.PRODUCT_LAUNCH_PERFORMANCE_SQL),
+    (commerce.run_customer_net_value, commerce.CUSTOMER_NET_VALUE_SQL),
     (sketches.run_approx_top_pages, sketches.APPROX_TOP_PAGES_SQL),
     (graphs.run_customer_identity_resolution, graphs.CUSTOMER_IDENTITY_RESOLUTION_SQL),
     (graphs.run_employee_reporting_chain, graphs.EMPLOYEE_REPORTING_CHAIN_SQL),
