@@ -50,7 +50,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iterations: int = 1000,
-              checkpoint_every: int = 10) -> DataFrame:
+              checkpoint_every: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph; edges (src, dst, weight). Returns (node, rank).
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w / outweight(u) + D/N), with D the
