@@ -7,7 +7,9 @@ lost executor recomputes at most one step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -59,10 +61,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_it
     (observed metrics), and every `checkpoint_every` steps the ranks are
     checkpointed so lineage stays short. Stops when the change is below `tol`.
     """
-    import uuid
-
-    from pyspark.sql import Observation
-
     e = edges.select("src", "dst", F.col("weight").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
