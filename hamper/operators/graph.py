@@ -25,30 +25,34 @@ def star_edges(members: DataFrame, id_col: str, key_cols: list[str]) -> DataFram
     return keyed.join(mins, key_cols).select("src", "dst").where(F.col("src") != F.col("dst"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component = smallest id reachable through undirected `edges` (src, dst).
 
-    Min-label propagation with pointer jumping: each round every vertex takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Stops when no label changes.
+    Repeated contraction: every node merges into the neighbour that comes first in an order
+    drawn anew each round, then the edges are renamed to the merged nodes. The number of nodes
+    falls by a constant factor a round, whatever the shape of the graph, until no edge is left.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        neighbour = (both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst")
-                     .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl")))
-        step = (labels.join(neighbour, "id", "left")
-                .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-                  .select(F.col("a.id").alias("id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+    links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    labels = links.select(F.col("src").alias("id"), F.col("src").alias("label")).distinct()
+    turn = 0
+    while not links.isEmpty():
+        turn += 1
+        first = links.groupBy("src").agg(F.min(F.struct(F.xxhash64("dst", F.lit(turn)), "dst")).alias("near"))
+        own = F.struct(F.xxhash64("src", F.lit(turn)), F.col("src").alias("dst"))
+        into = first.select(F.col("src").alias("node"), F.least("near", own)["dst"].alias("into")).checkpoint()
+        further = into.select(F.col("node").alias("into"), F.col("into").alias("next"))
+        merged = into.join(further, "into").select("node", F.col("next").alias("into")).checkpoint()
+        labels = (labels.join(merged, F.col("label") == F.col("node"), "left")
+                  .select("id", F.coalesce("into", "label").alias("label")).checkpoint())
+        links = (links.join(merged.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+                 .join(merged.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
+                 .where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+                 .distinct().checkpoint())
+    smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
+    found = labels.join(smallest, "label").select("id", "component")
+    return (vertices.select("id").distinct().join(found, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iterations: int = 1000,
