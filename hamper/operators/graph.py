@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hamper.sources.workspace import stored
+
 
 def star_edges(members: DataFrame, id_col: str, key_cols: list[str]) -> DataFrame:
     """Link every member of a key group to the group's smallest id (no pairs within a group).
@@ -33,22 +35,22 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     falls by a constant factor a round, whatever the shape of the graph, until no edge is left.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    links = stored(both.where(F.col("src") != F.col("dst")).distinct())
     labels = links.select(F.col("src").alias("id"), F.col("src").alias("label")).distinct()
     turn = 0
     while not links.isEmpty():
         turn += 1
         first = links.groupBy("src").agg(F.min(F.struct(F.xxhash64("dst", F.lit(turn)), "dst")).alias("near"))
         own = F.struct(F.xxhash64("src", F.lit(turn)), F.col("src").alias("dst"))
-        into = first.select(F.col("src").alias("node"), F.least("near", own)["dst"].alias("into")).checkpoint()
+        into = stored(first.select(F.col("src").alias("node"), F.least("near", own)["dst"].alias("into")))
         further = into.select(F.col("node").alias("into"), F.col("into").alias("next"))
-        merged = into.join(further, "into").select("node", F.col("next").alias("into")).checkpoint()
-        labels = (labels.join(merged, F.col("label") == F.col("node"), "left")
-                  .select("id", F.coalesce("into", "label").alias("label")).checkpoint())
-        links = (links.join(merged.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+        merged = stored(into.join(further, "into").select("node", F.col("next").alias("into")))
+        labels = stored(labels.join(merged, F.col("label") == F.col("node"), "left")
+                        .select("id", F.coalesce("into", "label").alias("label")))
+        links = stored(links.join(merged.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
                  .join(merged.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
                  .where(F.col("a") != F.col("b")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-                 .distinct().checkpoint())
+                 .distinct())
     smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
     found = labels.join(smallest, "label").select("id", "component")
     return (vertices.select("id").distinct().join(found, "id", "left")
