@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20  # text per block of documents
 
 
-def in_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
-    """(rows of id, text and block, number of blocks); a null text is empty."""
+def in_blocks(docs: DataFrame, id_col: str, text_col: str, *extra: Column) -> tuple[DataFrame, int]:
+    """(rows of id, text, block and `extra` columns, number of blocks); a null text is empty."""
     text = F.coalesce(text_col, F.lit(""))
     size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     spread = F.pmod(F.xxhash64(id_col, F.octet_length(text)), F.lit(blocks)).cast("int")
-    return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), spread.alias("block")), blocks
+    return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), spread.alias("block"),
+                       *extra), blocks
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
