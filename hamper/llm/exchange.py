@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20  # text per block of documents
+ASK_SCHEMA = "bucket int, block int, once binary, more binary, asked binary, place binary"
+ANSWER_SCHEMA = "block int, kind int, place binary"
 
 
 def in_blocks(docs: DataFrame, id_col: str, text_col: str, *extra: Column) -> tuple[DataFrame, int]:
@@ -56,3 +58,32 @@ def by_bucket(hashes: np.ndarray, buckets: int, *payloads: np.ndarray) -> tuple[
     order = np.argsort(bucket, kind="stable")
     bounds = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
     return bounds, [x[order] for x in (hashes, *payloads)]
+
+
+def ask_repeats(block: int, buckets: int, hashes: np.ndarray, asked: np.ndarray, place: np.ndarray,
+         dtype: type) -> pa.Table:
+    """One row per bucket: the distinct hashes, apart by whether they repeat here, and those to answer."""
+    distinct, counts = np.unique(hashes, return_counts=True)
+    columns, rows = {}, np.arange(buckets)
+    for name, values in (("once", distinct[counts == 1]), ("more", distinct[counts > 1])):
+        bounds, (sent,) = by_bucket(values, buckets)
+        columns[name] = (sent.astype(dtype), bounds)
+    bounds, (sent, places) = by_bucket(asked, buckets, place.astype(np.uint32))
+    columns |= {"asked": (sent.astype(dtype), bounds), "place": (places, bounds)}
+    table = pa.table({"bucket": rows.astype(np.int32), "block": np.full(buckets, block, np.int32),
+                      **{k: pack(*v) for k, v in columns.items()}})
+    return table.filter(np.diff(columns["once"][1]) + np.diff(columns["more"][1]) > 0)
+
+
+def answer_repeats(asks: pa.Table, kind: int, dtype: type) -> pa.Table:
+    """For each block, the places whose hash occurs at least twice in all blocks together."""
+    once, more = unpack(asks.column("once"), dtype)[0], unpack(asks.column("more"), dtype)[0]
+    distinct, counts = np.unique(np.concatenate([once, more]), return_counts=True)
+    repeated = np.union1d(distinct[counts > 1], more)
+    asked, bounds = unpack(asks.column("asked"), dtype)
+    hit = np.isin(asked, repeated)
+    sums = np.concatenate([[0], np.cumsum(hit)])[bounds]
+    place = unpack(asks.column("place"), np.uint32)[0][hit]
+    table = pa.table({"block": asks.column("block").combine_chunks(),
+                      "kind": np.full(len(asks), kind, np.int32), "place": pack(place, sums)})
+    return table.filter(np.diff(sums) > 0)

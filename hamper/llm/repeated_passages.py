@@ -13,13 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamper.llm.exchange import by_bucket, in_blocks, pack, unpack
+from hamper.llm.exchange import ANSWER_SCHEMA, ASK_SCHEMA, answer_repeats, ask_repeats, in_blocks, unpack
 from hamper.llm.words import Words, find_words, rolling
 from hamper.sources.tables import read_table
 
 ANCHOR, WINDOW = 0, 1
-_ASK = "bucket int, block int, once binary, more binary, asked binary, place binary"
-_ANSWER = "block int, kind int, place binary"
 
 
 def _runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -29,35 +27,6 @@ def _runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.arange(len(hashes)) + width <= last
 
 
-def _ask(block: int, buckets: int, hashes: np.ndarray, asked: np.ndarray, place: np.ndarray,
-         dtype: type) -> pa.Table:
-    """One row per bucket: the distinct hashes, apart by whether they repeat here, and those to answer."""
-    distinct, counts = np.unique(hashes, return_counts=True)
-    columns, rows = {}, np.arange(buckets)
-    for name, values in (("once", distinct[counts == 1]), ("more", distinct[counts > 1])):
-        bounds, (sent,) = by_bucket(values, buckets)
-        columns[name] = (sent.astype(dtype), bounds)
-    bounds, (sent, places) = by_bucket(asked, buckets, place.astype(np.uint32))
-    columns |= {"asked": (sent.astype(dtype), bounds), "place": (places, bounds)}
-    table = pa.table({"bucket": rows.astype(np.int32), "block": np.full(buckets, block, np.int32),
-                      **{k: pack(*v) for k, v in columns.items()}})
-    return table.filter(np.diff(columns["once"][1]) + np.diff(columns["more"][1]) > 0)
-
-
-def _answer(asks: pa.Table, kind: int, dtype: type) -> pa.Table:
-    """For each block, the places whose hash occurs at least twice in all blocks together."""
-    once, more = unpack(asks.column("once"), dtype)[0], unpack(asks.column("more"), dtype)[0]
-    distinct, counts = np.unique(np.concatenate([once, more]), return_counts=True)
-    repeated = np.union1d(distinct[counts > 1], more)
-    asked, bounds = unpack(asks.column("asked"), dtype)
-    hit = np.isin(asked, repeated)
-    sums = np.concatenate([[0], np.cumsum(hit)])[bounds]
-    place = unpack(asks.column("place"), np.uint32)[0][hit]
-    table = pa.table({"block": asks.column("block").combine_chunks(),
-                      "kind": np.full(len(asks), kind, np.int32), "place": pack(place, sums)})
-    return table.filter(np.diff(sums) > 0)
-
-
 def _candidates(words: Words, anchors: np.ndarray, anchor_width: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(starts, hashes) of the windows that hold an anchor that was hit."""
     hashes, inside = _runs(words, width)
@@ -110,22 +79,22 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
         hashes, inside = _runs(words, anchor)
         begin = np.repeat(words.first[:-1], np.diff(words.first))[: len(hashes)]
         fixed = np.flatnonzero(inside & ((np.arange(len(hashes)) - begin) % anchor == 0))
-        return _ask(group.column("block")[0].as_py(), blocks, hashes[inside], hashes[fixed], fixed, np.uint32)
+        return ask_repeats(group.column("block")[0].as_py(), blocks, hashes[inside], hashes[fixed], fixed, np.uint32)
 
     def answer_anchors(asks: pa.Table) -> pa.Table:
-        return _answer(asks, ANCHOR, np.uint32)
+        return answer_repeats(asks, ANCHOR, np.uint32)
 
     def ask_windows(group: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(group) or not len(answers):
-            return _ask(0, blocks, *[np.zeros(0, np.uint64)] * 3, np.uint64)
+            return ask_repeats(0, blocks, *[np.zeros(0, np.uint64)] * 3, np.uint64)
         words = find_words(group.column("text").combine_chunks(), lower=False)
         starts, hashes = _candidates(words, _places(answers, ANCHOR), anchor, width)
         distinct, back, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         single = counts[back] == 1
-        return _ask(group.column("block")[0].as_py(), blocks, hashes, hashes[single], starts[single], np.uint64)
+        return ask_repeats(group.column("block")[0].as_py(), blocks, hashes, hashes[single], starts[single], np.uint64)
 
     def answer_windows(asks: pa.Table) -> pa.Table:
-        return _answer(asks, WINDOW, np.uint64)
+        return answer_repeats(asks, WINDOW, np.uint64)
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
         words = find_words(group.column("text").combine_chunks(), lower=False) if len(group) else find_words(
@@ -141,10 +110,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
         return pa.table({"id": group.column("id"), "n_words": np.diff(words.first), "n_removed": np.diff(gone),
                          "kept_text": _kept_text(words, removed, len(group))})
 
-    anchors = blocked.groupBy("block").applyInArrow(ask_anchors, _ASK).groupBy("bucket").applyInArrow(
-        answer_anchors, _ANSWER)
-    windows = (blocked.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(ask_windows, _ASK)
-               .groupBy("bucket").applyInArrow(answer_windows, _ANSWER))
+    anchors = blocked.groupBy("block").applyInArrow(ask_anchors, ASK_SCHEMA).groupBy("bucket").applyInArrow(
+        answer_anchors, ANSWER_SCHEMA)
+    windows = (blocked.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(ask_windows, ASK_SCHEMA)
+               .groupBy("bucket").applyInArrow(answer_windows, ANSWER_SCHEMA))
     return (blocked.groupBy("block").cogroup(anchors.unionByName(windows).groupBy("block"))
             .applyInArrow(cut, "id long, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_col))
