@@ -17,11 +17,12 @@ ASK_SCHEMA = "bucket int, block int, once binary, more binary, asked binary, pla
 ANSWER_SCHEMA = "block int, kind int, place binary"
 
 
-def in_blocks(docs: DataFrame, id_col: str, text_col: str, *extra: Column) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, id_col: str, text_col: str, *extra: Column,
+              block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """(rows of id, text, block and `extra` columns, number of blocks); a null text is empty."""
     text = F.coalesce(text_col, F.lit(""))
     size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    blocks = size // block_bytes + 1
     spread = F.pmod(F.xxhash64(id_col, F.octet_length(text)), F.lit(blocks)).cast("int")
     return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), spread.alias("block"),
                        *extra), blocks

@@ -22,6 +22,7 @@ from hamper.sources.tables import read_table
 _STEP = 0x9E3779B97F4A7C15
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 GRAM, WINDOW = 0, 1
+BLOCK_BYTES = 3 << 20  # a hash per byte takes several times the memory of a hash per word
 
 
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -123,7 +124,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
     judged on the input. n_spans counts the runs removed and kept has the other bytes. A null text is
     empty; rows with a null id come last, and rows that share an id are ordered by their text.
     """
-    blocked, blocks = in_blocks(docs, id_col, text_col)
+    blocked, blocks = in_blocks(docs, id_col, text_col, block_bytes=BLOCK_BYTES)
     ask_schema = "bucket int, block int, bytes binary, sizes binary, id binary, offset binary, place binary"
 
     def segments_of(group: pa.Table) -> Segments:
