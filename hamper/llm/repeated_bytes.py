@@ -22,7 +22,7 @@ from hamper.sources.tables import read_table
 _STEP = 0x9E3779B97F4A7C15
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 GRAM, WINDOW = 0, 1
-BLOCK_BYTES = 3 << 20  # a hash per byte takes several times the memory of a hash per word
+BLOCK_BYTES = 2 << 20  # a hash per byte takes several times the memory of a hash per word
 
 
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -102,16 +102,16 @@ def _later_windows(data: np.ndarray, bounds: np.ndarray, order: np.ndarray, leng
     """(segment, first window, number) of each run of windows that an earlier one in `order` equals."""
     hashes = gram_hashes(data, length)
     counts = np.diff(bounds)[order] - length + 1
-    segment = np.repeat(order, counts)
-    offset = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
+    segment = np.repeat(order.astype(np.int32), counts)
+    offset = (np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
     _, first = np.unique(hashes[bounds[segment] + offset], return_index=True)
     later = np.ones(len(segment) + 1, bool)
     later[first] = later[-1] = False
     later = later[:-1]
     begin = later.copy()
     begin[1:] &= ~later[:-1] | (offset[1:] == 0)
+    run = np.cumsum(begin, dtype=np.int32) - 1
     begin = np.flatnonzero(begin)
-    run = np.cumsum(np.isin(np.arange(len(segment)), begin)) - 1
     return segment[begin], offset[begin], np.bincount(run[later], minlength=len(begin))
 
 
@@ -148,7 +148,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
         bounds, (_, near, ids, offset) = by_bucket(found.gram[near], blocks, near, ids, found.start[near] - found.offsets[text])
         sizes = found.stop[near] - found.start[near] + length
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        data = found.data[np.repeat(found.start[near] - ends[:-1], sizes) + np.arange(ends[-1])]
+        parts = [found.data[a : a + n] for a, n in zip(found.start[near], sizes)]
+        data = np.concatenate(parts) if parts else found.data[:0]
         block = group.column("block")[0].as_py() if len(group) else 0
         table = pa.table({"bucket": np.arange(blocks, dtype=np.int32), "block": np.full(blocks, block, np.int32),
                           "bytes": pack(data, ends[bounds]), "sizes": pack(sizes.astype(np.uint32), bounds),
