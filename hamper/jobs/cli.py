@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--source-dir", required=True, help="folder holding <table>.parquet raw tables")
     p.add_argument("--work-dir", required=True, help="shared folder the job writes under")
     p.add_argument("--view", default=None, help="catalog view to repoint at a newly published summary")
+    p.add_argument("--sql", default=None, help="elt: file whose SELECT defines the summary")
     p.add_argument("--resume", action="store_true", help="warehouse-copy: copy only tables not yet verified")
     p.add_argument("--jdbc-url", default=None, help="warehouse-copy: copy into this database instead of files")
     p.add_argument("--jdbc-driver", default=None, help="warehouse-copy: JDBC driver class for --jdbc-url")
@@ -49,7 +50,7 @@ def run(argv: list[str]) -> int:
             table = VersionedTable(spark, f"{work}/analytics/monthly_sales_summary")
             if args.view and "." in args.view:
                 create_schema(spark, args.view.rsplit(".", 1)[0])
-            report = full_elt_run(spark, raw, f"{work}/conformed", table, view=args.view)
+            report = full_elt_run(spark, raw, f"{work}/conformed", table, view=args.view, sql_path=args.sql)
         else:
             register_raw_tables(spark, args.source_dir, "shop_source", location=f"{work}/shop_source")
             if args.command == "mirror":

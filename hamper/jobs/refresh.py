@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hamper.jobs.ingest import conformed_ingest, read_conformed
+from hamper.jobs.sql_transform import select_from_file
 from hamper.plans.summary import SUMMARY_COLUMNS, monthly_sales_summary, summary_audit, with_loaded_at
 from hamper.sources.sinks import VersionedTable
 
@@ -47,14 +48,18 @@ def check_summary(summary: DataFrame) -> None:
 
 def refresh_summary(spark: SparkSession, orders: DataFrame, items: DataFrame, products: DataFrame,
                     table: VersionedTable, loaded_at: dt.datetime | None = None,
-                    view: str | None = None) -> DataFrame:
+                    view: str | None = None, sql_path: str | None = None) -> DataFrame:
     """Build, stage, check and publish the summary; returns what readers now see.
 
+    With `sql_path`, that file's SELECT over orders, order_items and products defines the summary.
+
     With `view` (e.g. 'analytics.monthly_sales_summary'), that catalog view is
     repointed at the new version once it passes the checks.
     """
     stamp = loaded_at or dt.datetime.now().replace(microsecond=0)
-    summary = with_loaded_at(monthly_sales_summary(orders, items, products), stamp).select(*SUMMARY_COLUMNS)
+    summary = monthly_sales_summary(orders, items, products) if sql_path is None else select_from_file(
+        spark, sql_path, {"orders": orders, "order_items": items, "products": products})
+    summary = with_loaded_at(summary, stamp).select(*SUMMARY_COLUMNS)
     path = table.stage(summary)
     check_summary(spark.read.parquet(path))
     table.publish(path, view)
@@ -63,7 +68,7 @@ def refresh_summary(spark: SparkSession, orders: DataFrame, items: DataFrame, pr
 
 def full_elt_run(spark: SparkSession, raw: dict[str, DataFrame], conformed_root: str,
                  table: VersionedTable, loaded_at: dt.datetime | None = None,
-                 view: str | None = None) -> DataFrame:
+                 view: str | None = None, sql_path: str | None = None) -> DataFrame:
     """Conformed ingest, then the summary refresh; a failed ingest skips the refresh.
 
     The conformed tables are laid out by order month and order-id range, so
@@ -74,6 +79,6 @@ def full_elt_run(spark: SparkSession, raw: dict[str, DataFrame], conformed_root:
     except Exception as exc:
         raise EltRunError("conformed_ingest", exc) from exc
     try:
-        return refresh_summary(spark, *read_conformed(spark, conformed_root), table, loaded_at, view)
+        return refresh_summary(spark, *read_conformed(spark, conformed_root), table, loaded_at, view, sql_path)
     except Exception as exc:
         raise EltRunError("summary_refresh", exc) from exc

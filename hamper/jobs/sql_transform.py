@@ -19,14 +19,22 @@ def read_statement(spark: SparkSession, sql_path: str) -> str:
     return spark.read.text(sql_path, wholetext=True).first()[0]
 
 
-def sql_file_transform(spark: SparkSession, sql_path: str, tables: dict[str, DataFrame],
-                       output: VersionedTable) -> DataFrame:
-    """Register `tables` as views, run the file's SELECT, publish its rows if there are any."""
+def select_from_file(spark: SparkSession, sql_path: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """The file's SELECT over `tables`, which it finds under their names; the names stay free afterwards."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     try:
-        result = spark.sql(read_statement(spark, sql_path))
-        path = output.stage(result)
+        return spark.sql(read_statement(spark, sql_path))
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+
+
+def sql_file_transform(spark: SparkSession, sql_path: str, tables: dict[str, DataFrame],
+                       output: VersionedTable) -> DataFrame:
+    """Run the file's SELECT over `tables` and publish its rows if there are any."""
+    try:
+        path = output.stage(select_from_file(spark, sql_path, tables))
         if spark.read.parquet(path).isEmpty():
             raise SqlTransformError(f"statement in {sql_path} returned no rows")
     except SqlTransformError:

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hamper.sources.workspace import stored
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       partitions: int | None = None, total_name: str | None = None) -> DataFrame:
@@ -25,9 +27,10 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+    # Stored, since a second evaluation would sample the order again and cut it elsewhere.
+    ordered = stored(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                     .withColumn("_pid", F.spark_partition_id())
+                     .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition, so these unpartitioned windows stay small.
     offsets = counts.select(

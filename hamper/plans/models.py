@@ -175,6 +175,7 @@ def refund_risk_scores(items: DataFrame, refunds: DataFrame, orders: DataFrame,
 def monthly_revenue_forecast(summary: DataFrame, horizon: int = 6) -> DataFrame:
     """Per product name, a least-squares trend over its monthly revenue, projected `horizon` months on.
 
+    Months without sales after a name's first one count as zero revenue.
     The fit is closed-form from per-name sums (n, sum x, sum y, sum xy, sum x^2),
     so it is one aggregation however long the history. Forecasts are floored at 0.
     """
@@ -183,9 +184,12 @@ def monthly_revenue_forecast(summary: DataFrame, horizon: int = 6) -> DataFrame:
         "*", F.lit(first_month).alias("m0"), F.lit(last_month).alias("m1"))
     x = F.months_between("month", "m0").cast("double")
     y = F.col("total_revenue").cast("double")
-    fit = hist.groupBy("product_name", "m0", "m1").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"), F.sum(x * x).alias("sxx"))
+    last = F.months_between("m1", "m0").cast("double")
+    squares = lambda k: k * (k + 1) * (2 * k + 1) / 6  # 1 + 4 + ... + k squared
+    fit = (hist.groupBy("product_name", "m0", "m1").agg(F.min(x).alias("x0"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
+           .withColumn("n", last - F.col("x0") + 1)
+           .withColumn("sx", (F.col("x0") + last) * F.col("n") / 2)
+           .withColumn("sxx", squares(last) - squares(F.col("x0") - 1)))
     den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
     fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))

@@ -14,8 +14,10 @@ import datetime as dt
 import uuid
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 class WriteFailedError(RuntimeError):
@@ -39,6 +41,16 @@ def counted_write(df: DataFrame, table: str, write) -> int:
     return int(obs.get["rows"])
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None when there is no such folder or no file in it; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class VersionedTable:
     """A table published as immutable versions plus a publish log.
 
@@ -51,10 +63,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/log")
-        except Exception:
-            return None
+        return read_if_written(self.spark, f"{self.root}/log")
 
     def current_path(self) -> str | None:
         log = self._log()
@@ -160,16 +169,22 @@ class BatchLanding:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schema: StructType | None = None
 
     def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Land one micro-batch; `partition_by` columns become folders readers can prune on."""
+        self._schema = df.schema
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/batch={int(batch_id)}")
 
     def read(self, upto_batch: int | None = None) -> DataFrame:
-        df = self.spark.read.option("basePath", self.root).parquet(self.root)
+        """All landed rows; batches without rows leave no file, so the schema is that of the last write."""
+        reader = self.spark.read.option("basePath", self.root)
+        if self._schema is not None:
+            reader = reader.schema(StructType([*self._schema.fields, StructField("batch", IntegerType())]))
+        df = reader.parquet(self.root)
         if upto_batch is not None:
             df = df.where(F.col("batch") <= upto_batch)
         return df.drop("batch")
@@ -195,22 +210,15 @@ class PartitionVersions:
         path = f"{self.root}/data/{version}"
         df.withColumn("_part", F.col(self.part_col).cast("string")).write.mode("errorifexists") \
             .partitionBy("_part").parquet(path)
-        # The written partition folders, from the file listing (no data is read).
-        folders = sorted({f.rsplit("/", 1)[0] for f in self.spark.read.parquet(path).inputFiles()}) \
-            if self._has_files(path) else []
+        # The written partition folders, from the file listing (no data is read); it gives encoded URIs.
+        written = read_if_written(self.spark, path)
+        folders = {unquote(f).rsplit("/", 2)[1] for f in written.inputFiles()} if written is not None else set()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(version, unquote(d.rsplit("/_part=", 1)[1]), d, now) for d in folders]
+        rows = [(version, unquote(f.removeprefix("_part=")), f"{path}/{f}", now) for f in sorted(folders)]
         entries = self.spark.createDataFrame(rows, "version string, part string, path string, "
                                                    "published_at timestamp_ntz")
         entries.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
-    def _has_files(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path)
-        except Exception:
-            return False
-        return True
-
     def current(self) -> DataFrame:
         """(part, path) of the newest published files of every partition."""
         log = self.spark.read.parquet(f"{self.root}/log")

@@ -64,23 +64,23 @@ def read_session_activity(spark: SparkSession, sink_root: str) -> DataFrame:
         "website_session_id", "pageviews", "first_view_at", "last_view_at")
 
 
-def late_rows(pageviews: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def late_rows(pageviews: DataFrame, lateness: str = "1 hour", chunk_rows: int = 1_000_000) -> DataFrame:
     """Page views a watermarked stream would drop, per hour and URL.
 
     A row is dropped when its created_at is older than the latest created_at of
-    the rows that arrived before it (file order) minus `lateness`. The running
-    maximum over arrival order is computed per input partition (bounded by the
-    file split size) plus a small table of partition maxima, never in one task.
+    the rows that arrived before it minus `lateness`. Rows arrive in the order of
+    their files (by time, then name) and of their place in the file. The running
+    maximum is taken within chunks of a file and over a table of one row per chunk.
     """
-    rows = pageviews.select("created_at", "pageview_url",
-                            F.spark_partition_id().alias("_pid"),
-                            F.monotonically_increasing_id().alias("_idx"))
-    per_part = rows.groupBy("_pid").agg(F.max("created_at").alias("_pmax"))
-    before = per_part.select("_pid", F.max("_pmax").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_parts"))
-    within = Window.partitionBy("_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.join(F.broadcast(before), "_pid").withColumn(
-        "_seen", F.greatest(F.max("created_at").over(within), F.col("_prev_parts")))
+    rows = pageviews.select("created_at", "pageview_url", F.col("_metadata.file_modification_time").alias("_time"),
+                            F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    chunk = ["_time", "_file", "_chunk"]
+    rows = rows.withColumn("_chunk", F.floor(F.col("_row") / chunk_rows))
+    before = rows.groupBy(*chunk).agg(F.max("created_at").alias("_latest")).select(*chunk, F.max("_latest").over(
+        Window.orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    within = Window.partitionBy(*chunk).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.join(before, chunk).withColumn(
+        "_seen", F.greatest(F.max("created_at").over(within), F.col("_before")))
     dropped = seen.where(F.col("created_at") < F.col("_seen") - F.expr(f"INTERVAL {lateness}"))
     return dropped.groupBy(hour_start("created_at").alias("window_start"), "pageview_url").agg(
         F.count(F.lit(1)).alias("late_pageviews"),

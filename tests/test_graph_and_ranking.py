@@ -1,13 +1,16 @@
 """Graph operators, ranking and order statistics against brute-force computations."""
 
+import datetime as dt
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frames import duckdb_rows, spark_rows
+from frames import diff_rows, duckdb_rows, spark_rows
+from hamper.operators.graph import connected_components
 from hamper.operators.ranking import exact_quantiles, global_row_number
+from hamper.plans.commerce import CUSTOMER_RFM_SCORES_SQL, run_customer_rfm_scores
 from hamper.plans.graphs import customer_identity_resolution, employee_reporting_chain, site_page_rank
 from hamper.plans.models import monthly_revenue_forecast
 from hamper.plans.web import PAGE_TRANSITION_COUNTS_SQL
@@ -69,6 +72,26 @@ def test_global_row_number_is_a_total_order(spark):
     assert all(r["rn"] == expected[r["id"]] and r["n"] == 2000 for r in rows)
 
 
+def test_global_row_number_counts_each_number_once_on_sampled_partitions(spark):
+    df = spark.range(400_000).select("id", (F.col("id") * 7919 % 1000).alias("v"), F.repeat(F.lit("x"), 40).alias("more"))
+    got = global_row_number(df, [F.col("v").asc(), F.col("id").asc()], "rn", partitions=8)
+    lowest, highest, distinct = got.agg(F.min("rn"), F.max("rn"), F.count_distinct("rn")).first()
+    assert (lowest, highest, distinct) == (1, 400_000, 400_000)
+
+
+def test_rfm_scores_equal_a_plain_window_ranking_on_many_customers(spark, data_dir):
+    source = f"{data_dir}/sf0.1"
+    got = spark_rows(run_customer_rfm_scores(spark, source))
+    assert diff_rows(got, duckdb_rows(CUSTOMER_RFM_SCORES_SQL, source)) is None
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = [0, *range(2, 1000), 1]  # low ids at both ends
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), (5000, 5000)], "src bigint, dst bigint")
+    got = {r["id"]: r["component"] for r in connected_components(spark.range(1001), edges).collect()}
+    assert got == {**dict.fromkeys(range(1000), 0), 1000: 1000}
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 5000])
 def test_exact_quantiles_nearest_rank(spark, n):
     random.seed(n)
@@ -89,3 +112,11 @@ def test_forecast_extends_a_linear_trend(spark):
         .withColumn("total_revenue", F.col("total_revenue").cast("decimal(38,2)"))
     got = sorted((r["month"], float(r["forecast_revenue"])) for r in monthly_revenue_forecast(df, 2).collect())
     assert got == [(dt.date(2024, 7, 1), 70.0), (dt.date(2024, 8, 1), 80.0)]
+
+
+def test_forecast_of_a_name_long_unsold_is_near_zero(spark):
+    rows = [("once", dt.date(2022, 1, 1), 1000.0)] + [
+        ("steady", dt.date(2022 + i // 12, i % 12 + 1, 1), 50.0) for i in range(36)]
+    df = spark.createDataFrame(rows, "product_name string, month date, total_revenue double")
+    got = {r["product_name"]: float(r["forecast_revenue"]) for r in monthly_revenue_forecast(df, 1).collect()}
+    assert got["once"] < 1 and got["steady"] == 50

@@ -12,12 +12,14 @@ from frames import diff_rows, spark_rows
 from hamper.jobs.incremental import (load_order_lines, read_order_lines, read_summary_by_month,
                                      refresh_summary_months, upsert_order_lines, write_summary_by_month)
 from hamper.jobs.mirror import row_count_reconciliation, schema_mirror, truncate_tables, TruncateError
-from hamper.jobs.refresh import RefreshCheckError, refresh_summary
+from hamper.jobs import sql_transform
+from hamper.jobs.refresh import EltRunError, RefreshCheckError, full_elt_run, refresh_summary
 from hamper.jobs.sql_transform import SqlTransformError, sql_file_transform
 from hamper.jobs.warehouse import resume_warehouse_copy, verified_warehouse_copy
 from hamper.plans.summary import monthly_sales_summary
 from hamper.sources.catalog import NoTablesError, create_schema, discover_tables
-from hamper.sources.sinks import VersionedTable
+from hamper.sources.sinks import PartitionVersions, VersionedTable, read_if_written
+from hamper.sources.tables import read_table
 
 ORDERS = "order_id bigint, customer_id bigint, order_date string, status string"
 ITEMS = "order_item_id bigint, order_id bigint, product_id bigint, quantity int, price_usd decimal(18,2)"
@@ -286,3 +288,43 @@ def test_partitioned_ingest_append_and_month_refresh(spark, data_dir, scratch):
                                    (("orders", ORDERS_CONTRACT), ("order_items", ORDER_ITEMS_CONTRACT))),
                                  raw["products"])
     assert diff_rows(spark_rows(out.select(*SUMMARY_DATA_COLUMNS)), spark_rows(full)) is None
+
+
+def test_partition_versions_in_a_folder_with_odd_characters(spark, scratch):
+    table = PartitionVersions(spark, f"{scratch}/a b%20é", "part")
+    table.publish(spark.createDataFrame([(1, "x y"), (2, "z")], "id int, part string"))
+    table.publish(spark.createDataFrame([(3, "x y")], "id int, part string"))
+    assert sorted(r["id"] for r in table.read().collect()) == [2, 3]
+    assert [r["id"] for r in table.read(["x y"]).collect()] == [3]
+
+
+def test_only_missing_tables_count_as_unwritten(spark, scratch):
+    assert read_if_written(spark, f"{scratch}/nowhere") is None
+    os.makedirs(f"{scratch}/damaged")
+    with open(f"{scratch}/damaged/part-0.parquet", "wb") as file:
+        file.write(b"deliberately not a Parquet file, made up for this test")
+    with pytest.raises(Exception):
+        read_if_written(spark, f"{scratch}/damaged")
+
+
+def test_monthly_run_with_an_edited_statement(spark, data_dir, scratch, tmp_path):
+    source, table = f"{data_dir}/sf0.001", VersionedTable(spark, f"{scratch}/edited-summary")
+    raw = {"orders": read_table(spark, source, "shop_orders"), "order_items": read_table(spark, source, "order_items"),
+           "products": read_table(spark, source, "products")}
+    statement = tmp_path / "summary.sql"
+    with open(os.path.join(os.path.dirname(sql_transform.__file__), "../sql/monthly_sales_summary.sql")) as file:
+        text = file.read().replace("JOIN products USING (product_id)",
+                                   "JOIN products USING (product_id) WHERE order_items.price_usd IS NOT NULL")
+    statement.write_text(text)
+    run = lambda i: full_elt_run(spark, raw, f"{scratch}/edited-{i}", table, sql_path=str(statement))
+    first, again = run(1), run(2)
+    data = [c for c in first.columns if c != "loaded_at"]
+    assert first.count() > 0 and diff_rows(spark_rows(first.select(data)), spark_rows(again.select(data))) is None
+    statement.write_text(text + "WHERE no_such_column = 1")
+    with pytest.raises(EltRunError):
+        run(3)
+    with pytest.raises(EltRunError) as failed:
+        full_elt_run(spark, {**raw, "orders": raw["orders"].limit(0)}, f"{scratch}/edited-4", table)
+    assert failed.value.step == "conformed_ingest"
+    assert diff_rows(spark_rows(table.read()), spark_rows(again)) is None
+    assert not spark.catalog.tableExists("order_items")

@@ -130,3 +130,28 @@ def test_late_rows_match_arrival_order_rule(spark, data_dir):
     want = late.groupby([late["created_at"].dt.floor("h"), "pageview_url"]).size()
     want = [(k[0].to_pydatetime(), k[1], int(v)) for k, v in want.items()]
     assert diff_rows(got, want) is None
+
+
+def test_late_rows_do_not_depend_on_files_or_chunks(spark, data_dir, scratch):
+    source = table_path(f"{data_dir}/sf0.001", "website_pageviews")
+    rows, folder = pq.read_table(source), f"{scratch}/views-in-files"
+    os.makedirs(folder)
+    for i, (begin, end) in enumerate([(0, 100), (100, 3000), (3000, 3001), (3001, len(rows))]):
+        pq.write_table(rows.slice(begin, end - begin), f"{folder}/part-{i}.parquet")
+        os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i,) * 2)
+    whole = spark_rows(pv.late_rows(spark.read.parquet(source)))
+    assert whole and diff_rows(spark_rows(pv.late_rows(spark.read.parquet(folder), chunk_rows=500)), whole) is None
+
+
+def test_order_summary_when_lines_arrive_before_any_order(spark, data_dir, scratch):
+    source, root = f"{data_dir}/sf0.001", f"{scratch}/lines-first"
+    orders, items = read_table(spark, source, "shop_orders"), read_table(spark, source, "order_items")
+    os.makedirs(f"{root}/orders")
+    stream = lambda name, schema: spark.readStream.schema(schema).parquet(f"{root}/{name}")
+    items.write.parquet(f"{root}/items")
+    for _ in range(2):
+        order_streams.run_order_summary(stream("orders", orders.schema), stream("items", items.schema),
+                                        read_table(spark, source, "products"), root, f"{root}/checkpoint")
+        orders.coalesce(1).write.mode("append").parquet(f"{root}/orders")
+    got = spark_rows(order_streams.read_order_summary(spark, root))
+    assert diff_rows(got, duckdb_rows(MONTHLY_SALES_SUMMARY_SQL, source)) is None
