@@ -82,7 +82,8 @@ def find_segments(column: pa.Array, length: int) -> Segments:
     start, stop = windows[begin], windows[last]
     whole = gram_hashes(data, length)
     content = mix(whole[start] * np.uint64(_STEP) + whole[stop] + (stop - start).astype(np.uint64))
-    return Segments(data, offsets, grams[at[begin]], start, stop, content)
+    # Chosen grams have small hashes; mixed again, they spread over all buckets.
+    return Segments(data, offsets, mix(grams[at[begin]]), start, stop, content)
 
 
 def _ordered(group: pa.Table) -> pa.Table:
