@@ -30,7 +30,7 @@ def customer_identity_resolution(users: DataFrame) -> DataFrame:
         F.col("id").alias("user_id"), F.col("component").alias("person_id"), "group_size")
 
 
-def employee_reporting_chain(employees: DataFrame, max_depth: int | None = None) -> DataFrame:
+def employee_reporting_chain(employees: DataFrame) -> DataFrame:
     """Managers of each employee, nearest first, up to the head; null when broken or circular.
 
     Walks one management level per iteration with a join on manager id; a walk
@@ -38,10 +38,9 @@ def employee_reporting_chain(employees: DataFrame, max_depth: int | None = None)
     already on the chain.
     """
     people = employees.select("employee_id", "manager_id").checkpoint()
-    limit = max_depth or people.count() + 1
     state = people.select("employee_id", F.col("manager_id").alias("_next"),
                           F.array().cast("array<bigint>").alias("chain"), F.lit("walk").alias("_status"))
-    for _ in range(limit + 1):
+    while True:
         done = state.where(F.col("_status") != "walk")
         walking = state.where(F.col("_status") == "walk")
         at_head = walking.where(F.col("_next").isNull()).withColumn("_status", F.lit("ok"))
