@@ -59,43 +59,6 @@ def _boundaries(text: str, begin: int, end: int) -> list[int]:
     return [at for m in _WORDS.finditer(text) if begin <= (at := m.end()) <= end and not text[at - 1].isspace()]
 
 
-def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORDS.findall(text)))
-
-
-def _ranks(vocabulary: bytes) -> dict[bytes, int]:
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-
-
-@lru_cache(1)
-def _encoder(vocabulary: bytes) -> _Encoder:
-    return _Encoder(_ranks(vocabulary))
-
-
-def _lists(values: list[bytes]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(v) // 4 for v in values])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(values), np.int32)))
-
-
-def _boundaries(text: str, begin: int, end: int) -> list[int]:
-    """Word boundaries between two positions that follow a character other than white space."""
-    return [at for m in _WORDS.finditer(text) if begin <= (at := m.end()) <= end and not text[at - 1].isspace()]
-
-
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the boundaries in a chunk's first and last overlap_chars, as positions in the text."""
-    for batch in batches:
-        head, tail = [], []
-        for text, part in zip(batch.column("text").to_pylist(), batch.column("part").to_pylist()):
-            start = part * chunk_chars
-            found = _boundaries(text, 1, len(text) - _UNSURE)
-            head.append([start + x for x in found if x <= overlap_chars])
-            tail.append([start + x for x in found if x >= chunk_chars])
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(head, pa.list_(pa.int64())), pa.array(tail, pa.list_(pa.int64()))],
-            [*batch.schema.names, "head", "tail"])
-
-
 def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
            chunk_chars: int = 32_768, overlap_chars: int = 2_048) -> DataFrame:
     """One row per document: (id, tokens), the token numbers of its whole text.
