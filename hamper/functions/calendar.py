@@ -68,11 +68,6 @@ def hour_start(c: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def hours_between(later: Column | str, earlier: Column | str) -> Column:
-    """(later - earlier) in hours, exact to the microsecond, as double."""
-    return seconds_between(later, earlier) / F.lit(3600.0)
-
-
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """(later - earlier) in seconds, exact to the microsecond, as double (wall-clock difference)."""
     gap = as_ntz(later) - as_ntz(earlier)

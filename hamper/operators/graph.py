@@ -8,6 +8,7 @@ lost executor recomputes at most one step.
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iterations: int = 1000,
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
               checkpoint_every: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph; edges (src, dst, weight). Returns (node, rank).
 
@@ -65,7 +66,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_it
     rank held by nodes without outgoing edges. Each step is one job: the new ranks
     are cached while the same pass measures D and the largest relative change
     (observed metrics), and every `checkpoint_every` steps the ranks are
-    checkpointed so lineage stays short. Stops when the change is below `tol`.
+    checkpointed so lineage stays short. Stops when the change is below `tol`;
+    each step shrinks it by the damping factor at least.
     """
     e = edges.select("src", "dst", F.col("weight").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -78,7 +80,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_it
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     previous = None
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         # One pass over the ranks (so the plan grows linearly between checkpoints): each
         # node emits its contribution along every out-edge plus one row carrying itself.
         base = (1 - damping) / n + damping * dangling / n

@@ -1,7 +1,7 @@
 """Data-quality checks.
 
 Each check returns its failing rows (or a one-row audit) as a DataFrame, so it
-can be shown, stored or counted; ``raise_if_any`` turns a check into a gate.
+can be shown, stored or counted.
 All checks are aggregations with map-side partial aggregation, so a hot key
 never lands whole in one task.
 """
@@ -15,10 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class QualityCheckError(RuntimeError):
-    """A gate found failing rows."""
-
-
 def unique_failures(df: DataFrame, columns: list[str] | str, count_name: str = "n_records") -> DataFrame:
     """Non-null key values held by more than one row, with their row counts."""
     cols = [columns] if isinstance(columns, str) else list(columns)
@@ -53,20 +49,22 @@ def constraint_audit(df: DataFrame, columns: list[str], key: list[str]) -> DataF
     )
 
 
-def raise_if_any(failures: DataFrame, what: str) -> None:
-    """Raise when a check returned rows (reads at most one row)."""
-    if not failures.isEmpty():
-        raise QualityCheckError(f"check failed: {what}")
-
-
 def duplicate_row_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """row_count, distinct_rows and repeated_rows of one table (null equals null)."""
+    """row_count, distinct_rows and repeated_rows of one table (null equals null).
+
+    Rows are counted by a 64-bit hash first. Only rows whose hash occurs more than once are
+    compared in full, so wide rows are not shuffled just to find that they are unique.
+    """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(
+    hashed = df.withColumn("_hash", F.xxhash64(*cols))
+    per_hash = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    again = hashed.join(per_hash.where(F.col("_n") > 1).select("_hash"), "_hash", "left_semi")
+    parts = per_hash.agg(F.sum("_n").alias("rows"), F.count_if(F.col("_n") == 1).alias("distinct")).unionByName(
+        again.select(*cols).distinct().agg(F.lit(0).cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct")))
+    return parts.agg(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.sum("distinct").cast("bigint").alias("distinct_rows"),
     ).withColumn("repeated_rows", F.col("row_count") - F.col("distinct_rows"))
 
 

@@ -7,12 +7,15 @@ partition, and each row's number is its partition's offset plus its position
 in the partition. Only one count per partition is aggregated across the cluster.
 
 ``exact_quantiles`` returns nearest-rank quantiles per group. A quantile sketch
-brackets each target rank; only the values inside the narrow bracket are
-ranked exactly, so no group is ever collected whole.
+brackets each target rank; only the distinct values inside the narrow bracket are
+ranked exactly, with their counts, so neither a group nor a frequent value is collected whole.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,24 +62,20 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, quantiles: dict
     (same type as `value`). Null values are ignored.
     """
     vals = df.where(F.col(value).isNotNull()).select(*group, F.col(value).alias("_v"))
-    brackets = []
-    for q in quantiles.values():
-        brackets += [max(0.0, q - margin), min(1.0, q + margin)]
+    brackets = [min(1.0, max(0.0, q + by)) for q in quantiles.values() for by in (-margin, margin)]
     stats = vals.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", F.array(*[F.lit(b) for b in brackets]), accuracy).alias("_b"))
-    result = stats.select(*group, "n")
-    for i, (name, q) in enumerate(quantiles.items()):
-        k = F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1)).cast("bigint")
-        bounds = stats.select(*group, k.alias("_k"), F.col("_b")[2 * i].alias("_lo"),
-                              F.col("_b")[2 * i + 1].alias("_hi"))
-        joined = vals.join(bounds, group)
-        below = joined.groupBy(*group).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-        inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        w = Window.partitionBy(*group).orderBy("_v")
-        ranked = (inside.join(below, group)
-                  .withColumn("_r", F.row_number().over(w) + F.col("_below"))
-                  .where(F.col("_r") == F.col("_k"))
-                  .select(*group, F.col("_v").alias(name)))
-        result = result.join(ranked, group, "left")
-    return result
+    targets = stats.select(*[F.col(g).alias(f"_of_{g}") for g in group], "n", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("_name"), F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1)).alias("_k"),
+                 F.col("_b")[2 * i].alias("_lo"), F.col("_b")[2 * i + 1].alias("_hi"))
+        for i, (name, q) in enumerate(quantiles.items())])))
+    same_group = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group])
+    # One count per distinct value inside a bracket, and one (null) for all values below it.
+    counts = (vals.join(targets, same_group).where(F.col("_v") <= F.col("_hi"))
+              .withColumn("_v", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")))
+              .groupBy(*group, "n", "_name", "_k", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    upto = F.sum("_c").over(Window.partitionBy(*group, "_name").orderBy(F.asc_nulls_first("_v")))
+    reached = counts.withColumn("_upto", upto).where(F.col("_upto") >= F.col("_k"))
+    return reached.groupBy(*group, "n").agg(
+        *[F.min(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in quantiles])

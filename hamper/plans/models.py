@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from hamper.functions.calendar import day_of_week_sun0, ntz_literal, seconds_between
 from hamper.functions.money import MONEY_SUM
 from hamper.functions.text import norm_tag
+from hamper.operators.ranking import global_row_number
 from hamper.plans.commerce import RFM_AS_OF
 from hamper.plans.summary import conformed_inputs, monthly_sales_summary
 from hamper.plans.web import session_pageview_stats
 from hamper.sources.tables import read_table
-from hamper.sources.workspace import new_run_dir
+from hamper.sources.workspace import new_run_dir, stored
 
 TRAIN_CUTOFF = dt.datetime(2024, 7, 1)
 
 
-def stored(model: PipelineModel, spark: SparkSession, label: str) -> PipelineModel:
+def saved(model: PipelineModel, spark: SparkSession, label: str) -> PipelineModel:
     """Save a fitted model under a fresh run folder and load it back.
 
     The stored model is what a scheduled scoring job would load; it also drops
@@ -42,13 +43,13 @@ def stored(model: PipelineModel, spark: SparkSession, label: str) -> PipelineMod
 
 
 def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
                         handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features",
                                 handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.01)
-    return Pipeline(stages=[*idx, ohe, assembler, lr])
+    return Pipeline(stages=[idx, ohe, assembler, lr])
 
 
 def landing_page_key(url: F.Column) -> F.Column:
@@ -79,10 +80,10 @@ def session_features(sessions: DataFrame, pageviews: DataFrame, orders: DataFram
 def session_conversion_model(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
                              cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
     """Train on sessions before `cutoff`, return (website_session_id, conversion_probability) after it."""
-    feats = session_features(sessions, pageviews, orders)
+    feats = stored(session_features(sessions, pageviews, orders), "session_features")
     train = feats.where(F.col("created_at") < ntz_literal(cutoff))
     score = feats.where(F.col("created_at") >= ntz_literal(cutoff))
-    model = stored(_classifier(["source", "campaign", "content", "device", "landing", "hour", "weekday"],
+    model = saved(_classifier(["source", "campaign", "content", "device", "landing", "hour", "weekday"],
                                ["repeat", "known_user"], "label").fit(train), sessions.sparkSession, "conversion_model")
     return model.transform(score).select("website_session_id",
                                          vector_to_array("probability")[1].alias("conversion_probability"))
@@ -104,34 +105,39 @@ def customer_behaviour(orders: DataFrame, as_of: dt.datetime = RFM_AS_OF) -> Dat
 
 def customer_segments(orders: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means on standardised log recency, frequency and spend; segment 0..k-1."""
-    feats = customer_behaviour(orders).select(
+    feats = stored(customer_behaviour(orders).select(
         "*", F.log1p("recency_days").alias("_r"), F.log1p("frequency").alias("_f"),
-        F.log1p(F.col("monetary_usd").cast("double")).alias("_m"))
+        F.log1p(F.col("monetary_usd").cast("double")).alias("_m")), "customer_features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed)])
-    model = stored(pipe.fit(feats), orders.sparkSession, "segment_model")
+    model = saved(pipe.fit(feats), orders.sparkSession, "segment_model")
     return model.transform(feats).select("user_id", F.col("segment").cast("int").alias("segment"),
                                          "recency_days", "frequency", "monetary_usd")
 
 
 def product_recommendations(orders: DataFrame, items: DataFrame, products: DataFrame, n: int = 3,
                             seed: int = 7) -> DataFrame:
-    """Top `n` catalogue products per buyer that they have not bought (implicit-feedback ALS)."""
-    bought = (items.select("order_id", "product_id").join(orders.select("order_id", "user_id"), "order_id")
-              .where(F.col("user_id").isNotNull())
-              .join(products.select("product_id").distinct(), "product_id", "left_semi")
-              .groupBy("user_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("purchases")))
-    als = ALS(userCol="user_id", itemCol="product_id", ratingCol="purchases", implicitPrefs=True, rank=8,
+    """Top `n` catalogue products per buyer that they have not bought (implicit-feedback ALS).
+
+    The learner takes 32-bit ids only, so buyers and products are numbered first.
+    """
+    bought = stored(
+        items.select("order_id", "product_id").join(orders.select("order_id", "user_id"), "order_id")
+        .where(F.col("user_id").isNotNull())
+        .join(products.select("product_id").distinct(), "product_id", "left_semi")
+        .groupBy("user_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("purchases")), "purchases")
+    users = global_row_number(bought.select("user_id").distinct(), [F.col("user_id")], "user")
+    catalogue = global_row_number(bought.select("product_id").distinct(), [F.col("product_id")], "product")
+    als = ALS(userCol="user", itemCol="product", ratingCol="purchases", implicitPrefs=True, rank=8,
               maxIter=10, regParam=0.1, seed=seed, coldStartStrategy="drop")
-    model = als.fit(bought.select(F.col("user_id").cast("int").alias("user_id"),
-                                  F.col("product_id").cast("int").alias("product_id"), "purchases"))
-    item_count = products.select("product_id").distinct().count()
-    recs = model.recommendForAllUsers(item_count).select("user_id", F.explode("recommendations").alias("r"))
-    candidates = recs.select(F.col("user_id").cast("bigint").alias("user_id"),
-                             F.col("r.product_id").cast("bigint").alias("product_id"),
-                             F.col("r.rating").cast("double").alias("score"))
+    model = als.fit(bought.join(users, "user_id").join(catalogue, "product_id").select("user", "product", "purchases"))
+    # The best n + (most products anyone bought) always include n that a buyer has not bought, if there are any.
+    most = bought.groupBy("user_id").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    recs = model.recommendForAllUsers(n + most).select("user", F.inline("recommendations"))
+    candidates = (recs.join(users, "user").join(catalogue, "product")
+                  .select("user_id", "product_id", F.col("rating").cast("double").alias("score")))
     fresh = candidates.join(bought.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("product_id"))
     return (fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
@@ -164,9 +170,9 @@ def refund_features(items: DataFrame, refunds: DataFrame, orders: DataFrame, ses
 def refund_risk_scores(items: DataFrame, refunds: DataFrame, orders: DataFrame, sessions: DataFrame,
                        cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
     """Train on lines of orders placed before `cutoff`; score every distinct line."""
-    feats = refund_features(items, refunds, orders, sessions)
+    feats = stored(refund_features(items, refunds, orders, sessions), "refund_features")
     train = feats.where(F.col("order_at") < ntz_literal(cutoff))
-    model = stored(_classifier(["product", "source", "device", "primary"], ["price", "price_ratio", "basket", "repeat"],
+    model = saved(_classifier(["product", "source", "device", "primary"], ["price", "price_ratio", "basket", "repeat"],
                                "label").fit(train), items.sparkSession, "refund_risk_model")
     return model.transform(feats).select("order_item_id",
                                          vector_to_array("probability")[1].alias("refund_risk"))

@@ -157,7 +157,9 @@ class UpsertLog:
         return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
 
     def compact(self, version: int) -> None:
-        """Snapshot the table as of `version`; reads then start from it."""
+        """Snapshot the table as of `version`; reads then start from it. A logged snapshot is never rewritten."""
+        if (base := self._latest_base()) is not None and base >= version:
+            return
         self.read(upto=version).write.mode("overwrite").parquet(f"{self.root}/bases/version={int(version)}")
         self.spark.createDataFrame([(int(version),)], "version bigint").write.mode("append") \
             .parquet(f"{self.root}/base_log")

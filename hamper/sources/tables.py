@@ -28,19 +28,3 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
-
-
-class RawTables:
-    """Lazy accessors for the raw tables of one source folder."""
-
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
-        self.source_dir = source_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            return read_table(self.spark, self.source_dir, name)
-        raise AttributeError(name)
-
-    def get(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)

@@ -95,11 +95,13 @@ def test_a_long_chain_is_one_component(spark):
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 5000])
 def test_exact_quantiles_nearest_rank(spark, n):
     random.seed(n)
-    vals = [(g, random.random() * 100) for g in range(3) for _ in range(n)] + [(9, None)]
+    vals = [(g, random.random() * 100) for g in (0, 1, None) for _ in range(n)] + [(9, None)]
+    vals += [(2, float(i % 3)) for i in range(n)]
     df = spark.createDataFrame(vals, "g int, v double")
     got = {r["g"]: (r["n"], r["q50"], r["q90"]) for r in
            exact_quantiles(df, ["g"], "v", {"q50": 0.5, "q90": 0.9}).collect()}
-    for g in range(3):
+    assert set(got) == {0, 1, 2, None}
+    for g in got:
         xs = sorted(v for gg, v in vals if gg == g)
         want = (len(xs), xs[int(np.ceil(0.5 * len(xs))) - 1], xs[int(np.ceil(0.9 * len(xs))) - 1])
         assert got[g] == want

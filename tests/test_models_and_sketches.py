@@ -82,7 +82,9 @@ def test_refund_risk_scores_every_line_once(spark, data_dir):
 def test_recommendations_exclude_bought_products(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     orders, items, products = (read_table(spark, source, t) for t in ("shop_orders", "order_items", "products"))
+    orders = orders.withColumn("user_id", F.col("user_id") + (1 << 40))  # ids beyond 32 bits
     recs = models.product_recommendations(orders, items, products)
+    assert recs.count() > 0
     bought = items.join(orders, "order_id").select("user_id", "product_id").distinct()
     assert recs.join(bought, ["user_id", "product_id"]).count() == 0
     assert recs.groupBy("user_id").count().where("count > 3").count() == 0
