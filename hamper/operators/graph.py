@@ -67,7 +67,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     are cached while the same pass measures D and the largest relative change
     (observed metrics), and every `checkpoint_every` steps the ranks are
     checkpointed so lineage stays short. Stops when the change is below `tol`;
-    each step shrinks it by the damping factor at least.
+    the total change shrinks by the damping factor each step.
     """
     e = edges.select("src", "dst", F.col("weight").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -77,6 +77,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     nodes = nodes.join(has_out, "node", "left").select(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     previous = None

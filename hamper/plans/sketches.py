@@ -2,8 +2,8 @@
 
 Distinct visitors use HyperLogLog++ registers, order-value quantiles a
 Greenwald-Khanna summary; both merge across partitions without shuffling raw
-values. Top pages count every URL with a partially aggregated count (memory
-bounded per task, spilling if needed) and report those above a share threshold.
+values. Top pages use a frequent-items sketch, so memory does not grow with the
+number of URLs.
 """
 
 from __future__ import annotations
@@ -30,12 +30,16 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> D
                       F.col("_q")[2].alias("p99_usd"))
 
 
-def approx_top_pages(pageviews: DataFrame, min_share: float = 0.0075) -> DataFrame:
-    """URLs holding at least `min_share` of all views (between the 0.5% floor and 1% guarantee)."""
-    total = pageviews.count()
-    counts = pageviews.groupBy("pageview_url").agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.where(F.col("_n") >= F.lit(total * min_share))
-            .select("pageview_url", F.col("_n").cast("double").alias("approx_pageviews")))
+def approx_top_pages(pageviews: DataFrame, min_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
+    """URLs holding at least `min_share` of all views, in one pass over them.
+
+    With 10,000 tracked URLs a count is off by some 0.02% of all views at most, and exact while no more occur.
+    """
+    most = int(1 / min_share) + 1  # no more URLs than this can hold such a share
+    top = pageviews.agg(F.count(F.lit(1)).alias("_total"),
+                        F.expr(f"approx_top_k(pageview_url, {most}, {tracked})").alias("_top"))
+    return (top.select("_total", F.inline("_top")).where(F.col("count") >= F.col("_total") * min_share)
+            .select(F.col("item").alias("pageview_url"), F.col("count").cast("double").alias("approx_pageviews")))
 
 
 def run_approx_distinct_visitors_monthly(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import diff_rows, duckdb_rows, spark_rows
-from hamper.operators.graph import connected_components
+from hamper.operators.graph import connected_components, page_rank
 from hamper.operators.ranking import exact_quantiles, global_row_number
 from hamper.plans.commerce import CUSTOMER_RFM_SCORES_SQL, run_customer_rfm_scores
 from hamper.plans.graphs import customer_identity_resolution, employee_reporting_chain, site_page_rank
@@ -92,6 +92,10 @@ def test_a_long_chain_is_one_component(spark):
     assert got == {**dict.fromkeys(range(1000), 0), 1000: 1000}
 
 
+def test_page_rank_of_no_edges_is_empty(spark):
+    assert page_rank(spark.createDataFrame([], "src string, dst string, weight bigint")).count() == 0
+
+
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 5000])
 def test_exact_quantiles_nearest_rank(spark, n):
     random.seed(n)
