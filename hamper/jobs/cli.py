@@ -61,11 +61,7 @@ def run(argv: list[str]) -> int:
                           if args.jdbc_url else f"{work}/warehouse")
                 report = copy(spark, "shop_source", target)
             else:
-                raw = {"orders": read_table(spark, args.source_dir, "shop_orders"),
-                       "order_items": read_table(spark, args.source_dir, "order_items"),
-                       "products": read_table(spark, args.source_dir, "products"),
-                       "customers": read_table(spark, args.source_dir, "shop_users")}
-                report = build_star_schema(spark, raw, "marts", f"{work}/marts")
+                report = build_star_schema(spark, args.source_dir, "marts", f"{work}/marts")
         report.show(truncate=False)
         return 0
     except Exception as exc:  # any failure becomes a non-zero exit for the scheduler

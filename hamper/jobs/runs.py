@@ -76,11 +76,7 @@ def run_full_elt_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = {"orders": read_table(spark, source_dir, "shop_orders"),
-           "order_items": read_table(spark, source_dir, "order_items"),
-           "products": read_table(spark, source_dir, "products"),
-           "customers": read_table(spark, source_dir, "shop_users")}
-    return build_star_schema(spark, raw, unique_name("marts"), new_run_dir(spark, "marts"))
+    return build_star_schema(spark, source_dir, unique_name("marts"), new_run_dir(spark, "marts"))
 
 
 def run_sql_file_transform(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from hamper.operators.quality import not_null_failures, unique_failures
 from hamper.plans.marts import dim_customers, dim_date, dim_products, fct_order_items
-from hamper.plans.staging import stg_customers, stg_order_items, stg_orders, stg_products
+from hamper.plans.staging import create_staging_views
 from hamper.sources.catalog import create_schema
 
 TEST_SCHEMA = T.StructType([T.StructField("test_name", T.StringType()),
@@ -16,27 +16,20 @@ TEST_SCHEMA = T.StructType([T.StructField("test_name", T.StringType()),
                             T.StructField("status", T.StringType())])
 
 
-def build_star_schema(spark: SparkSession, raw: dict[str, DataFrame], schema: str,
-                      location: str | None = None) -> DataFrame:
+def build_star_schema(spark: SparkSession, source_dir: str, schema: str, location: str | None = None) -> DataFrame:
     """Create the staging views and replace the four mart tables in `schema`; test the fact key.
 
-    `raw` maps 'orders', 'order_items', 'products' and 'customers' to the raw
-    tables. Returns one row per test; a failing test reports, it does not undo the build.
+    The views read the raw tables of `source_dir`. Returns one row per test; a failing test
+    reports, it does not undo the build.
     """
     create_schema(spark, schema, location)
-    views = {
-        "stg_orders": stg_orders(raw["orders"]),
-        "stg_order_items": stg_order_items(raw["order_items"]),
-        "stg_products": stg_products(raw["products"]),
-        "stg_customers": stg_customers(raw["customers"]),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+    create_staging_views(spark, source_dir, schema)
+    staged = lambda name: spark.table(f"{schema}.{name}")
     marts = {
-        "dim_customers": dim_customers(spark.table("stg_customers")),
-        "dim_products": dim_products(spark.table("stg_products")),
+        "dim_customers": dim_customers(staged("stg_customers")),
+        "dim_products": dim_products(staged("stg_products")),
         "dim_date": dim_date(spark),
-        "fct_order_items": fct_order_items(spark.table("stg_order_items"), spark.table("stg_orders")),
+        "fct_order_items": fct_order_items(staged("stg_order_items"), staged("stg_orders")),
     }
     for name, df in marts.items():
         df.write.mode("overwrite").format("parquet").saveAsTable(f"{schema}.{name}")

@@ -7,10 +7,8 @@ so staging costs nothing beyond the columns the consumer actually uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hamper.functions.calendar import as_ntz
-from hamper.sources.tables import read_table
+from hamper.sources.tables import read_table, table_path
 
 # Logical source name -> physical raw table. 'customers' is the users table.
 SOURCES = {
@@ -26,54 +24,48 @@ def source(spark: SparkSession, source_dir: str, logical: str) -> DataFrame:
     return read_table(spark, source_dir, SOURCES[logical])
 
 
+_CREATED_AT = "CAST(created_at AS TIMESTAMP_NTZ) AS created_at"
+_ADDRESS = ("street_address", "city", "state", "postal_code", "country")
+
+# The projection of each view, as SQL, so that it also defines views that last in a catalog.
+STAGING = {
+    "stg_orders": ("orders", [
+        "order_id", _CREATED_AT, "website_session_id", "user_id AS customer_id", "primary_product_id",
+        "items_purchased", "price_usd AS order_total_usd", "cogs_usd AS order_cogs_usd"]),
+    "stg_order_items": ("order_items", [
+        "order_item_id", _CREATED_AT, "order_id", "product_id",
+        "CAST(is_primary_item AS BOOLEAN) AS is_primary_item", "price_usd", "cogs_usd"]),
+    "stg_products": ("products", [
+        "product_id", _CREATED_AT, "product_name", "description AS product_description"]),
+    # The source misspells the column of the shipping street.
+    "stg_customers": ("customers", [
+        "user_id AS customer_id", "first_name", "last_name", "email", *[f"billing_{part}" for part in _ADDRESS],
+        "shipping_street_ddress AS shipping_street_address", *[f"shipping_{part}" for part in _ADDRESS[1:]],
+        _CREATED_AT]),
+}
+
+
 def stg_orders(orders: DataFrame) -> DataFrame:
-    return orders.select(
-        "order_id",
-        as_ntz("created_at").alias("created_at"),
-        "website_session_id",
-        F.col("user_id").alias("customer_id"),
-        "primary_product_id",
-        "items_purchased",
-        F.col("price_usd").alias("order_total_usd"),
-        F.col("cogs_usd").alias("order_cogs_usd"),
-    )
+    return orders.selectExpr(*STAGING["stg_orders"][1])
 
 
 def stg_order_items(items: DataFrame) -> DataFrame:
-    return items.select(
-        "order_item_id",
-        as_ntz("created_at").alias("created_at"),
-        "order_id",
-        "product_id",
-        F.col("is_primary_item").cast("boolean").alias("is_primary_item"),
-        "price_usd",
-        "cogs_usd",
-    )
+    return items.selectExpr(*STAGING["stg_order_items"][1])
 
 
 def stg_products(products: DataFrame) -> DataFrame:
-    return products.select(
-        "product_id",
-        as_ntz("created_at").alias("created_at"),
-        "product_name",
-        F.col("description").alias("product_description"),
-    )
+    return products.selectExpr(*STAGING["stg_products"][1])
 
 
-ADDRESS_PARTS = ("street_address", "city", "state", "postal_code", "country")
+def stg_customers(users: DataFrame) -> DataFrame:
+    return users.selectExpr(*STAGING["stg_customers"][1])
 
 
-def stg_customers(users: DataFrame) -> DataFrame:
-    """Registered customers; repairs the source's misspelt shipping street column."""
-    billing = [f"billing_{p}" for p in ADDRESS_PARTS]
-    shipping_src = {"street_address": "shipping_street_ddress"}
-    shipping = [F.col(shipping_src.get(p, f"shipping_{p}")).alias(f"shipping_{p}") for p in ADDRESS_PARTS]
-    return users.select(
-        F.col("user_id").alias("customer_id"),
-        "first_name", "last_name", "email",
-        *billing, *shipping,
-        as_ntz("created_at").alias("created_at"),
-    )
+def create_staging_views(spark: SparkSession, source_dir: str, schema: str) -> None:
+    """Create or replace the four views in `schema`, over the raw tables of `source_dir`; they outlast the session."""
+    for view, (logical, columns) in STAGING.items():
+        path = table_path(source_dir, SOURCES[logical])
+        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{view} AS SELECT {', '.join(columns)} FROM parquet.`{path}`")
 
 
 def run_stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:

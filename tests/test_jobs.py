@@ -14,12 +14,14 @@ from hamper.jobs.incremental import (load_order_lines, read_order_lines, read_su
 from hamper.jobs.mirror import row_count_reconciliation, schema_mirror, truncate_tables, TruncateError
 from hamper.jobs import sql_transform
 from hamper.jobs.refresh import EltRunError, RefreshCheckError, full_elt_run, refresh_summary
+from hamper.jobs.star import build_star_schema
 from hamper.jobs.sql_transform import SqlTransformError, sql_file_transform
 from hamper.jobs.warehouse import resume_warehouse_copy, verified_warehouse_copy
 from hamper.plans.summary import monthly_sales_summary
 from hamper.sources.catalog import NoTablesError, create_schema, discover_tables
 from hamper.sources.sinks import PartitionVersions, VersionedTable, read_if_written
 from hamper.sources.tables import read_table
+from hamper.sources.workspace import new_run_dir, unique_name
 
 ORDERS = "order_id bigint, customer_id bigint, order_date string, status string"
 ITEMS = "order_item_id bigint, order_id bigint, product_id bigint, quantity int, price_usd decimal(18,2)"
@@ -328,3 +330,12 @@ def test_monthly_run_with_an_edited_statement(spark, data_dir, scratch, tmp_path
     assert failed.value.step == "conformed_ingest"
     assert diff_rows(spark_rows(table.read()), spark_rows(again)) is None
     assert not spark.catalog.tableExists("order_items")
+
+
+def test_staging_views_outlast_the_session(spark, data_dir):
+    source, schema = f"{data_dir}/sf0.001", unique_name("marts")
+    build_star_schema(spark, source, schema, new_run_dir(spark, "marts"))
+    later = spark.newSession()
+    for view, table in {"stg_orders": "shop_orders", "stg_order_items": "order_items",
+                        "stg_products": "products", "stg_customers": "shop_users"}.items():
+        assert later.table(f"{schema}.{view}").count() == read_table(spark, source, table).count()
