@@ -210,8 +210,9 @@ class PartitionVersions:
     def publish(self, df: DataFrame) -> None:
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/data/{version}"
-        df.withColumn("_part", F.col(self.part_col).cast("string")).write.mode("errorifexists") \
-            .partitionBy("_part").parquet(path)
+        # Rebalanced by partition, so each gets few files, and a large one is still written by several tasks.
+        df.withColumn("_part", F.col(self.part_col).cast("string")).hint("rebalance", F.col("_part")) \
+            .write.mode("errorifexists").partitionBy("_part").parquet(path)
         # The written partition folders, from the file listing (no data is read); it gives encoded URIs.
         written = read_if_written(self.spark, path)
         folders = {unquote(f).rsplit("/", 2)[1] for f in written.inputFiles()} if written is not None else set()
