@@ -28,6 +28,11 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, *extra: Column,
                        *extra), blocks
 
 
+def ordered(group: pa.Table) -> pa.Table:
+    """Rows of a block by id and text. They arrive in any order, and passes exchange positions in the block."""
+    return group.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks() if len(group) else group
+
+
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket of each 64-bit hash, from its upper half; the lower half tells hashes of a bucket apart."""
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)

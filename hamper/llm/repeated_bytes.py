@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamper.llm.exchange import ANSWER_SCHEMA, ASK_SCHEMA, answer_repeats, ask_repeats, by_bucket, in_blocks, pack, unpack
+from hamper.llm.exchange import (ANSWER_SCHEMA, ASK_SCHEMA, answer_repeats, ask_repeats, by_bucket, in_blocks, ordered,
+                                 pack, unpack)
 from hamper.llm.words import mix, text_bytes
 from hamper.sources.tables import read_table
 
@@ -86,10 +87,6 @@ def find_segments(column: pa.Array, length: int) -> Segments:
     return Segments(data, offsets, mix(grams[at[begin]]), start, stop, content)
 
 
-def _ordered(group: pa.Table) -> pa.Table:
-    return group.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks() if len(group) else group
-
-
 def _repeated(segments: Segments, answers: pa.Table) -> np.ndarray:
     """Segments whose gram occurs more than once, here or elsewhere."""
     _, back, counts = np.unique(segments.gram, return_inverse=True, return_counts=True)
@@ -132,7 +129,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
         return find_segments(group.column("text").combine_chunks() if len(group) else pa.array([], pa.string()), length)
 
     def ask_grams(group: pa.Table) -> pa.Table:
-        found = segments_of(_ordered(group))
+        found = segments_of(ordered(group))
         return ask_repeats(group.column("block")[0].as_py(), blocks, found.gram, found.gram,
                            np.arange(len(found.gram)), np.uint32)
 
@@ -140,7 +137,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
         return answer_repeats(asks, GRAM, np.uint32)
 
     def ask_segments(group: pa.Table, answers: pa.Table) -> pa.Table:
-        group = _ordered(group)
+        group = ordered(group)
         found = segments_of(group)
         near = _repeated(found, answers) if len(group) else np.zeros(0, np.int64)
         near = near[np.sort(np.unique(found.content[near], return_index=True)[1])]  # the earliest of equal segments
@@ -173,7 +170,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
         return table.filter(np.diff(runs_of) > 0)
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
-        group = _ordered(group)
+        group = ordered(group)
         found = segments_of(group)
         near = _repeated(found, answers)
         own = np.setdiff1d(near, near[np.unique(found.content[near], return_index=True)[1]])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamper.llm.exchange import ANSWER_SCHEMA, ASK_SCHEMA, answer_repeats, ask_repeats, in_blocks, unpack
+from hamper.llm.exchange import ANSWER_SCHEMA, ASK_SCHEMA, answer_repeats, ask_repeats, in_blocks, ordered, unpack
 from hamper.llm.words import Words, find_words, rolling
 from hamper.sources.tables import read_table
 
@@ -75,6 +75,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
     blocked, blocks = in_blocks(docs, id_col, text_col)
 
     def ask_anchors(group: pa.Table) -> pa.Table:
+        group = ordered(group)
         words = find_words(group.column("text").combine_chunks(), lower=False)
         hashes, inside = _runs(words, anchor)
         begin = np.repeat(words.first[:-1], np.diff(words.first))[: len(hashes)]
@@ -87,6 +88,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
     def ask_windows(group: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(group) or not len(answers):
             return ask_repeats(0, blocks, *[np.zeros(0, np.uint64)] * 3, np.uint64)
+        group = ordered(group)
         words = find_words(group.column("text").combine_chunks(), lower=False)
         starts, hashes = _candidates(words, _places(answers, ANCHOR), anchor, width)
         distinct, back, counts = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -97,6 +99,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
         return answer_repeats(asks, WINDOW, np.uint64)
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
+        group = ordered(group)
         words = find_words(group.column("text").combine_chunks(), lower=False) if len(group) else find_words(
             pa.array([], pa.string()), lower=False)
         starts, hashes = _candidates(words, _places(answers, ANCHOR), anchor, width)

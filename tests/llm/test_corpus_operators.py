@@ -98,6 +98,21 @@ def test_repeated_bytes_keep_their_first_occurrence(docs, texts):
     assert got == want
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
+def test_repeats_do_not_depend_on_the_order_of_arrival(spark, docs, remove):
+    def shuffle(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+
+    want = sorted(map(tuple, remove(docs, 20).collect()))
+    spark.conf.set("spark.sql.exchange.reuse", "false")  # each pass reads the rows anew, in another order
+    try:
+        got = remove(docs.coalesce(1).mapInArrow(shuffle, docs.schema), 20).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(map(tuple, got)) == want
+
+
 def test_language_model_counts_and_probabilities(docs, texts, spark):
     held_out = F.col("doc_id") % 3 == 0
     tokens = [[*WORD.findall((t or "").translate(LOWER)), None] for t in texts]
