@@ -3,7 +3,8 @@
 Each window of bytes is filed under the smallest hash of the short grams inside it, which depends on
 its content alone. Neighbouring windows mostly share that gram and travel together as one segment.
 Only segments whose gram occurs more than once are sent on, to where all windows under the same gram
-meet; there every window but the earliest of its kind is marked.
+meet; there every window but the earliest of its kind is marked. A gram of very many segments, such as
+one in a common line, would fill one task, so its windows are sent one by one under their own hash.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamper.llm.exchange import (ANSWER_SCHEMA, ASK_SCHEMA, answer_repeats, ask_repeats, by_bucket, in_blocks, ordered,
-                                 pack, unpack)
+from hamper.llm.exchange import bucket_of, by_bucket, in_blocks, ordered, pack, unpack
 from hamper.llm.words import mix, text_bytes
 from hamper.sources.tables import read_table
 
 _STEP = 0x9E3779B97F4A7C15
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
-GRAM, WINDOW = 0, 1
+GRAM, RUN, WINDOW = 0, 1, 2
+FREQUENT = 1000  # segments under one gram from which on its windows are spread
 BLOCK_BYTES = 2 << 20  # a hash per byte takes several times the memory of a hash per word
 
 
@@ -62,7 +63,8 @@ class Segments:
     gram: np.ndarray
     start: np.ndarray
     stop: np.ndarray
-    content: np.ndarray  # hash of all bytes of the segment
+    window: np.ndarray  # hash of the window that starts at each byte
+    distinct: np.ndarray  # segments that equal no earlier one here
 
 
 def find_segments(column: pa.Array, length: int) -> Segments:
@@ -84,16 +86,33 @@ def find_segments(column: pa.Array, length: int) -> Segments:
     whole = gram_hashes(data, length)
     content = mix(whole[start] * np.uint64(_STEP) + whole[stop] + (stop - start).astype(np.uint64))
     # Chosen grams have small hashes; mixed again, they spread over all buckets.
-    return Segments(data, offsets, mix(grams[at[begin]]), start, stop, content)
+    distinct = np.sort(np.unique(content, return_index=True)[1])
+    return Segments(data, offsets, mix(grams[at[begin]]), start, stop, whole, distinct)
 
 
-def _repeated(segments: Segments, answers: pa.Table) -> np.ndarray:
-    """Segments whose gram occurs more than once, here or elsewhere."""
-    _, back, counts = np.unique(segments.gram, return_inverse=True, return_counts=True)
-    found = counts[back] > 1
+def _grams(segments: Segments, buckets: int) -> tuple[np.ndarray, ...]:
+    """(grams, gram of each distinct segment, segments of each gram, bounds of the buckets)."""
+    grams, back, counts = np.unique(segments.gram[segments.distinct], return_inverse=True, return_counts=True)
+    return grams, back, counts, np.concatenate([[0], np.cumsum(np.bincount(bucket_of(grams, buckets), minlength=buckets))])
+
+
+def _repeated(segments: Segments, buckets: int, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct segments whose gram occurs more than once, here or elsewhere: (of few segments, of very many)."""
+    grams, back, _, bounds = _grams(segments, buckets)
     rows = answers.filter(np.asarray(answers.column("kind")) == GRAM)
-    found[unpack(rows.column("place"), np.uint32)[0]] = True
-    return np.flatnonzero(found)
+    found, ends = unpack(rows.column("place"), np.uint8)
+    level = np.zeros(len(grams), np.uint8)
+    level[np.repeat(bounds[np.asarray(rows.column("bucket"))] - ends[:-1], np.diff(ends)) + np.arange(len(found))] = found
+    return segments.distinct[level[back] == 1], segments.distinct[level[back] == 2]
+
+
+def _first_windows(segments: Segments, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows of the chosen segments start: (the earliest of each kind, all others)."""
+    counts = segments.stop[chosen] - segments.start[chosen] + 1
+    place = np.repeat(segments.start[chosen] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    first = np.zeros(len(place), bool)
+    first[np.unique(segments.window[place], return_index=True)[1]] = True
+    return place[first], place[~first]
 
 
 def _later_windows(data: np.ndarray, bounds: np.ndarray, order: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -123,37 +142,59 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
     empty; rows with a null id come last, and rows that share an id are ordered by their text.
     """
     blocked, blocks = in_blocks(docs, id_col, text_col, block_bytes=BLOCK_BYTES)
-    ask_schema = "bucket int, block int, bytes binary, sizes binary, id binary, offset binary, place binary"
+    gram_schema, answer_schema = "bucket int, block int, gram binary, count binary", "block int, bucket int, kind int, place binary"
+    ask_schema = ("bucket int, block int, bytes binary, sizes binary, id binary, offset binary, place binary, "
+                  "window binary, window_id binary, window_offset binary, window_place binary")
 
     def segments_of(group: pa.Table) -> Segments:
         return find_segments(group.column("text").combine_chunks() if len(group) else pa.array([], pa.string()), length)
 
+    def answer(asks: pa.Table, kind: int, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
+        return pa.table({"block": asks.column("block").combine_chunks(), "bucket": asks.column("bucket").combine_chunks(),
+                         "kind": np.full(len(asks), kind, np.int32), "place": pack(values, bounds)})
+
     def ask_grams(group: pa.Table) -> pa.Table:
-        found = segments_of(ordered(group))
-        return ask_repeats(group.column("block")[0].as_py(), blocks, found.gram, found.gram,
-                           np.arange(len(found.gram)), np.uint32)
+        grams, _, counts, bounds = _grams(segments_of(ordered(group)), blocks)
+        table = pa.table({"bucket": np.arange(blocks, dtype=np.int32),
+                          "block": np.full(blocks, group.column("block")[0].as_py(), np.int32),
+                          "gram": pack(grams.astype(np.uint32), bounds),
+                          "count": pack(np.minimum(counts, FREQUENT).astype(np.uint16), bounds)})
+        return table.filter(np.diff(bounds) > 0)
 
     def answer_grams(asks: pa.Table) -> pa.Table:
-        return answer_repeats(asks, GRAM, np.uint32)
+        grams, bounds = unpack(asks.column("gram"), np.uint32)
+        _, back = np.unique(grams, return_inverse=True)
+        total = np.bincount(back, weights=unpack(asks.column("count"), np.uint16)[0])[back]
+        level = (total > 1).astype(np.uint8) + (total >= FREQUENT)
+        some = np.diff(np.concatenate([[0], np.cumsum(level > 0)])[bounds]) > 0
+        return answer(asks, GRAM, level, bounds).filter(some)
 
     def ask_segments(group: pa.Table, answers: pa.Table) -> pa.Table:
         group = ordered(group)
         found = segments_of(group)
-        near = _repeated(found, answers) if len(group) else np.zeros(0, np.int64)
-        near = near[np.sort(np.unique(found.content[near], return_index=True)[1])]  # the earliest of equal segments
-        text = np.searchsorted(found.offsets, found.start[near], "right") - 1
-        ids = group.column("id").fill_null(np.iinfo(np.int64).max).to_numpy()[text] if len(group) else text
-        bounds, (_, near, ids, offset) = by_bucket(found.gram[near], blocks, near, ids, found.start[near] - found.offsets[text])
+        near, frequent = _repeated(found, blocks, answers)
+        windows, _ = _first_windows(found, frequent)
+        all_ids = group.column("id").fill_null(np.iinfo(np.int64).max).to_numpy()
+
+        def origin(start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            text = np.searchsorted(found.offsets, start, "right") - 1
+            return all_ids[text], start - found.offsets[text]
+
+        bounds, (_, near, ids, offset) = by_bucket(found.gram[near], blocks, near, *origin(found.start[near]))
         sizes = found.stop[near] - found.start[near] + length
         ends = np.concatenate([[0], np.cumsum(sizes)])
         parts = [found.data[a : a + n] for a, n in zip(found.start[near], sizes)]
         data = np.concatenate(parts) if parts else found.data[:0]
+        spread, (hashes, windows, window_ids, window_offset) = by_bucket(found.window[windows], blocks, windows, *origin(windows))
         block = group.column("block")[0].as_py() if len(group) else 0
         table = pa.table({"bucket": np.arange(blocks, dtype=np.int32), "block": np.full(blocks, block, np.int32),
                           "bytes": pack(data, ends[bounds]), "sizes": pack(sizes.astype(np.uint32), bounds),
                           "id": pack(ids, bounds), "offset": pack(offset, bounds),
-                          "place": pack(found.start[near].astype(np.uint32), bounds)})
-        return table.filter(np.diff(bounds) > 0)
+                          "place": pack(found.start[near].astype(np.uint32), bounds),
+                          "window": pack(hashes, spread), "window_id": pack(window_ids, spread),
+                          "window_offset": pack(window_offset.astype(np.uint32), spread),
+                          "window_place": pack(windows.astype(np.uint32), spread)})
+        return table.filter(np.diff(bounds) + np.diff(spread) > 0)
 
     def answer_segments(asks: pa.Table) -> pa.Table:
         data, sizes = unpack(asks.column("bytes"), np.uint8)[0], unpack(asks.column("sizes"), np.uint32)[0]
@@ -165,20 +206,27 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
         order = np.argsort(row, kind="stable")
         runs = np.column_stack([place[segment] + first, number])[order].astype(np.uint32)
         runs_of = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(asks)))])
-        table = pa.table({"block": asks.column("block").combine_chunks(), "kind": np.full(len(asks), WINDOW, np.int32),
-                          "place": pack(runs.ravel(), runs_of * 2)})
-        return table.filter(np.diff(runs_of) > 0)
+
+        hashes, bounds = unpack(asks.column("window"), np.uint64)
+        order = np.lexsort((unpack(asks.column("window_offset"), np.uint32)[0], unpack(asks.column("window_id"), np.int64)[0]))
+        later = np.ones(len(hashes), bool)
+        later[order[np.unique(hashes[order], return_index=True)[1]]] = False
+        later_of = np.concatenate([[0], np.cumsum(later)])[bounds]
+        return pa.concat_tables([
+            answer(asks, RUN, runs.ravel(), runs_of * 2).filter(np.diff(runs_of) > 0),
+            answer(asks, WINDOW, unpack(asks.column("window_place"), np.uint32)[0][later], later_of).filter(np.diff(later_of) > 0)])
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
         group = ordered(group)
         found = segments_of(group)
-        near = _repeated(found, answers)
-        own = np.setdiff1d(near, near[np.unique(found.content[near], return_index=True)[1]])
-        rows = answers.filter(np.asarray(answers.column("kind")) == WINDOW)
-        runs = unpack(rows.column("place"), np.uint32)[0].astype(np.int64).reshape(-1, 2)
+        own = np.setdiff1d(np.arange(len(found.start)), found.distinct)
+        places = lambda kind: unpack(answers.filter(np.asarray(answers.column("kind")) == kind).column("place"),
+                                     np.uint32)[0].astype(np.int64)
+        runs = places(RUN).reshape(-1, 2)
+        windows = np.concatenate([_first_windows(found, _repeated(found, blocks, answers)[1])[1], places(WINDOW)])
         cover = np.zeros(len(found.data) + 1, np.int32)
-        np.add.at(cover, np.concatenate([found.start[own], runs[:, 0]]), 1)
-        np.add.at(cover, np.concatenate([found.stop[own] + length, runs.sum(axis=1) - 1 + length]), -1)
+        np.add.at(cover, np.concatenate([found.start[own], runs[:, 0], windows]), 1)
+        np.add.at(cover, np.concatenate([found.stop[own] + length, runs.sum(axis=1) - 1 + length, windows + length]), -1)
         removed = np.cumsum(cover[:-1]) > 0
         begins = removed.copy()
         begins[1:] &= ~removed[:-1]
@@ -189,10 +237,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
         kept = pack(found.data[~removed], np.concatenate([[0], np.cumsum(sizes - gone)]))
         return pa.table({"id": group.column("id"), "n_bytes": sizes, "n_removed": gone, "n_spans": total(begins), "kept": kept})
 
-    grams = blocked.groupBy("block").applyInArrow(ask_grams, ASK_SCHEMA).groupBy("bucket").applyInArrow(
-        answer_grams, ANSWER_SCHEMA)
+    grams = blocked.groupBy("block").applyInArrow(ask_grams, gram_schema).groupBy("bucket").applyInArrow(
+        answer_grams, answer_schema)
     windows = (blocked.groupBy("block").cogroup(grams.groupBy("block")).applyInArrow(ask_segments, ask_schema)
-               .groupBy("bucket").applyInArrow(answer_segments, ANSWER_SCHEMA))
+               .groupBy("bucket").applyInArrow(answer_segments, answer_schema))
     return (blocked.groupBy("block").cogroup(grams.unionByName(windows).groupBy("block"))
             .applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))

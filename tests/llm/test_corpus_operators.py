@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hamper.llm import byte_bpe, token_counts
+from hamper.llm import byte_bpe, repeated_bytes, token_counts
 from hamper.llm.decontamination import find_benchmark_passages, least_edits
 from hamper.llm.language_model import score_texts
 from hamper.llm.near_duplicates import near_duplicates
@@ -82,20 +82,42 @@ def test_repeated_passages_go_everywhere(docs, texts):
     assert got == want
 
 
-def test_repeated_bytes_keep_their_first_occurrence(docs, texts):
+def without_later_bytes(texts: list[str | None], length: int) -> dict[int, tuple]:
     seen, want = set(), {}
     for doc, text in enumerate(texts):
         data = (text or "").encode()
         gone = bytearray(len(data))
-        for i in range(len(data) - 39):
-            if data[i : i + 40] in seen:
-                gone[i : i + 40] = b"\1" * 40
-            seen.add(data[i : i + 40])
+        for i in range(len(data) - length + 1):
+            if data[i : i + length] in seen:
+                gone[i : i + length] = b"\1" * length
+            seen.add(data[i : i + length])
         spans = len(re.findall(b"\1+", bytes(gone)))
         want[doc] = (len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone) if not g))
+    return want
+
+
+def test_repeated_bytes_keep_their_first_occurrence(docs, texts):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
            for r in remove_repeated_bytes(docs, length=40).collect()}
-    assert got == want
+    assert got == without_later_bytes(texts, 40)
+
+
+def test_a_common_line_does_not_gather_in_one_task(spark, monkeypatch):
+    rng = random.Random(11)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    line, heads = letters(90), [letters(120) for _ in range(900)]  # made up; some heads come back before the line
+    texts = [(rng.choice(heads) if i % 3 == 0 else letters(120)) + line + letters(120) for i in range(3000)]
+    whole = repeated_bytes._later_windows
+
+    def limited(data, *rest):
+        assert len(data) < 150_000, "one task gets the segments of most documents"
+        return whole(data, *rest)
+
+    monkeypatch.setattr(repeated_bytes, "_later_windows", limited)
+    monkeypatch.setattr(repeated_bytes, "BLOCK_BYTES", 50_000)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_bytes(df).collect()}
+    assert got == without_later_bytes(texts, 100)
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
