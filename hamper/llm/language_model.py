@@ -21,6 +21,7 @@ from hamper.sources.tables import read_table
 PRIOR = 3.0  # weight of the root's probabilities against a state's own counts
 _START, _END = mix(np.array([101, 102], np.uint64))
 _KEY = 5  # bytes of a hash that are sent within its bucket
+TOTAL = np.uint64  # a common word passes 32 bits in some 100 GB of text
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,6 +54,18 @@ def _count(asks: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return totals[back], bounds // _KEY, totals
 
 
+def _answer(asks: pa.Table) -> pa.Table:
+    """Totals over all blocks, for each block's own words and pairs."""
+    words, word_bounds, totals = _count(asks, "word")
+    pairs, pair_bounds, _ = _count(asks, "pair")
+    facts = np.zeros((3, len(asks)), np.int64)  # of the bucket, on its first row only
+    facts[:, 0] = totals.sum(), (totals > 0).sum(), (totals == 1).sum()
+    return pa.table({"block": asks.column("block"), "bucket": asks.column("bucket"),
+                     "words": pack(words.astype(TOTAL), word_bounds),
+                     "pairs": pack(pairs.astype(TOTAL), pair_bounds),
+                     "tokens": facts[0], "types": facts[1], "singles": facts[2]})
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score all texts with a model of those that are not `held_out`.
 
@@ -78,22 +91,12 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             columns[f"{name}_counts"] = pack(counts, bounds)
         return pa.table(columns)
 
-    def answer(asks: pa.Table) -> pa.Table:
-        words, word_bounds, totals = _count(asks, "word")
-        pairs, pair_bounds, _ = _count(asks, "pair")
-        facts = np.zeros((3, len(asks)), np.int64)  # of the bucket, on its first row only
-        facts[:, 0] = totals.sum(), (totals > 0).sum(), (totals == 1).sum()
-        return pa.table({"block": asks.column("block"), "bucket": asks.column("bucket"),
-                         "words": pack(words.astype(np.uint32), word_bounds),
-                         "pairs": pack(pairs.astype(np.uint32), pair_bounds),
-                         "tokens": facts[0], "types": facts[1], "singles": facts[2]})
-
     def traverse(group: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
         size, types, singles = (answers.column(f"all_{c}")[0].as_py() for c in ("tokens", "types", "singles"))
         tokens, states, first = _tokens(find_words(group.column("text").combine_chunks(), lower=True))
-        count = unpack(answers.column("words"), np.uint32)[0][np.unique(tokens, return_inverse=True)[1]].astype(float)
-        arc = unpack(answers.column("pairs"), np.uint32)[0][
+        count = unpack(answers.column("words"), TOTAL)[0][np.unique(tokens, return_inverse=True)[1]].astype(float)
+        arc = unpack(answers.column("pairs"), TOTAL)[0][
             np.unique(_pairs(tokens, states), return_inverse=True)[1]].astype(float)
         root = np.where(count > 0, count, singles + 1) / (size + singles + 1)
         begin = np.zeros(len(tokens), bool)
@@ -109,7 +112,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                          "base_score": total(np.log10((count + 1) / (size + types + 1))), "score": total(weight)})
 
     answers = (blocked.groupBy("block").applyInArrow(ask, schema).groupBy("bucket").applyInArrow(
-        answer, "block int, bucket int, words binary, pairs binary, tokens long, types long, singles long"))
+        _answer, "block int, bucket int, words binary, pairs binary, tokens long, types long, singles long"))
     facts = answers.agg(*[F.sum(c).alias(f"all_{c}") for c in ("tokens", "types", "singles")]).join(
         blocked.agg(F.count_if(~F.col("held_out")).alias("all_ends")))
     return (blocked.groupBy("block")

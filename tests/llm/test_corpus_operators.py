@@ -8,12 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hamper.llm import byte_bpe, repeated_bytes, token_counts
+from hamper.llm import byte_bpe, language_model, repeated_bytes, token_counts
 from hamper.llm.decontamination import find_benchmark_passages, least_edits
 from hamper.llm.language_model import score_texts
 from hamper.llm.near_duplicates import near_duplicates
@@ -152,6 +153,15 @@ def test_language_model_counts_and_probabilities(docs, texts, spark):
     assert score[0] > score[1] > score[4]
 
 
+def test_totals_of_common_words_pass_32_bits():
+    one = lambda values: language_model.pack(values, np.array([0, len(values)]))
+    key, count = one(np.array([7, 0, 0, 0, 0], np.uint8)), one(np.array([3_000_000_000], np.uint32))
+    block = lambda i: pa.table({"bucket": [0], "block": [i], "word": key, "word_counts": count, "pair": key, "pair_counts": count})
+    answers = language_model._answer(pa.concat_tables([block(0), block(1)]))
+    for name in ("words", "pairs"):
+        assert [int.from_bytes(total, "little") for total in answers.column(name).to_pylist()] == [6_000_000_000] * 2
+
+
 def test_encoding_agrees_with_the_library_across_chunks(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rng = random.Random(3)
