@@ -8,6 +8,7 @@ column directly, in slices, so memory stays bounded however long a text is.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ SLICE = 1 << 18  # bytes hashed at a time; a longer word is hashed on its own
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
-_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -30,7 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
-_BYTE_LOWER = _BYTE[np.frombuffer(_LOWER, np.uint8)]
+_BYTE_LOWER = _BYTE[np.frombuffer(LOWER, np.uint8)]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -65,6 +66,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def translated(column: pa.Array, table: np.ndarray) -> pa.Array:
+    """The column with every byte replaced by its entry in a table of 256 bytes."""
+    data, offsets = text_bytes(column)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1,
+                                 [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(table[data])])
+
+
+def text_slices(column: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+    """The column in runs of texts of at most `size` bytes together; a longer text comes alone."""
+    _, offsets = text_bytes(column)
+    begin = 0
+    while begin < len(column):
+        end = max(int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1, begin + 1)
+        yield column.slice(begin, end - begin)
+        begin = end
+
+
 def _slices(data: np.ndarray, offsets: np.ndarray):
     """(begin, end) byte ranges of at most SLICE bytes that cut no word, or hold one longer word alone."""
     begin, total = 0, len(data)
@@ -94,7 +112,7 @@ def find_words(column: pa.Array, lower: bool) -> Words:
         part = data[begin:end]
         if len(part) > SLICE:
             raw = part.tobytes()
-            digest = hashlib.blake2b(raw.translate(_LOWER) if lower else raw, digest_size=8).digest()
+            digest = hashlib.blake2b(raw.translate(LOWER) if lower else raw, digest_size=8).digest()
             found.append((np.frombuffer(digest, np.uint64), np.array([begin]), np.array([end])))
             continue
         word = ~_IS_SPACE[part]
