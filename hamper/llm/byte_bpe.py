@@ -29,7 +29,7 @@ _AT_ONCE = 100_000  # characters that the library splits by itself
 _WORDS = regex.compile(SPLIT)
 
 
-class _Encoder:
+class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
@@ -45,8 +45,8 @@ def _ranks(vocabulary: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(1)
-def _encoder(vocabulary: bytes) -> _Encoder:
-    return _Encoder(_ranks(vocabulary))
+def encoder_of(vocabulary: bytes) -> Encoder:
+    return Encoder(_ranks(vocabulary))
 
 
 def _lists(values: list[bytes]) -> pa.Array:
@@ -70,7 +70,7 @@ def encode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_c
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value)
+        encoder = encoder_of(vocabulary.value)
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
