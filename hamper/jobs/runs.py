@@ -11,8 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hamper.jobs.flow import warehouse_flow_run
 from hamper.jobs.ingest import conformed_ingest
 from hamper.jobs.mirror import row_count_reconciliation, schema_mirror, truncate_tables
+from hamper.jobs.quarantine import quarantined_summary_run
 from hamper.jobs.refresh import full_elt_run, refresh_summary
 from hamper.jobs.sql_transform import sql_file_transform
 from hamper.jobs.star import build_star_schema
@@ -75,10 +77,20 @@ def run_full_elt_run(spark: SparkSession, source_dir: str) -> DataFrame:
                         VersionedTable(spark, f"{root}/summary"))
 
 
+def run_quarantined_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "quarantine")
+    tables = [VersionedTable(spark, f"{root}/{name}") for name in ("clean", "quarantine", "summary")]
+    return quarantined_summary_run(spark, _ingest_sources(spark, source_dir), f"{root}/conformed", *tables)
+
+
 def run_star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_star_schema(spark, source_dir, unique_name("marts"), new_run_dir(spark, "marts"))
 
 
+def run_warehouse_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse_flow_run(spark, _source_schema(spark, source_dir), unique_name("shop"), new_run_dir(spark, "warehouse"))
+
+
 def run_sql_file_transform(spark: SparkSession, source_dir: str) -> DataFrame:
     orders, items, products = conformed_inputs(spark, source_dir)
     output = VersionedTable(spark, new_run_dir(spark, "sql_output"))
@@ -118,6 +130,14 @@ SCHEMA_MIRROR_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, COUNT(*) AS
 ROW_COUNT_RECONCILIATION_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS source_rows, COUNT(*) AS target_rows, TRUE AS matches FROM {t}"
     for t in _RAW)
+QUARANTINED_SUMMARY_SQL = """
+WITH lines AS (SELECT DISTINCT order_item_id, order_id, product_id, price_usd FROM order_items)
+SELECT order_item_id, 'unknown_order' AS reason, order_id, product_id, price_usd FROM lines
+WHERE order_id NOT IN (SELECT order_id FROM shop_orders)
+UNION ALL SELECT order_item_id, 'unknown_product', order_id, product_id, price_usd FROM lines
+WHERE product_id NOT IN (SELECT product_id FROM products)
+UNION ALL SELECT order_item_id, 'missing_price', order_id, product_id, price_usd FROM lines WHERE price_usd IS NULL
+"""
 VERIFIED_WAREHOUSE_COPY_SQL = " UNION ALL ".join(
     f"SELECT '{t.upper()}' AS table_name, COUNT(*) AS rows_sent, COUNT(*) AS rows_landed FROM {t}" for t in _RAW)
 STAR_SCHEMA_BUILD_SQL = """
@@ -129,6 +149,15 @@ UNION ALL
 SELECT 'not_null_fct_order_items_order_item_id', COUNT(*), CASE WHEN COUNT(*) = 0 THEN 'pass' ELSE 'fail' END
 FROM order_items i LEFT JOIN shop_orders o ON i.order_id = o.order_id WHERE order_item_id IS NULL
 """
+_FACT_FAILURES = """(SELECT COUNT(*) FROM (SELECT order_item_id FROM order_items i LEFT JOIN shop_orders o ON i.order_id = o.order_id
+   WHERE order_item_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)) + (SELECT COUNT(*) FROM order_items WHERE order_item_id IS NULL)"""
+WAREHOUSE_FLOW_SQL = " UNION ALL ".join([
+    *[f"SELECT 'raw' AS layer, '{t.upper()}' AS object_name, 'table' AS object_type, COUNT(*) AS row_count, 0 AS failures FROM {t}" for t in _RAW],
+    *[f"SELECT 'staging', '{view}', 'view', COUNT(*), 0 FROM {t}" for view, t in (
+        ("stg_orders", "shop_orders"), ("stg_order_items", "order_items"), ("stg_products", "products"), ("stg_customers", "shop_users"))],
+    "SELECT 'marts', 'dim_customers', 'table', COUNT(*), 0 FROM shop_users", "SELECT 'marts', 'dim_products', 'table', COUNT(*), 0 FROM products",
+    "SELECT 'marts', 'dim_date', 'table', 3653, 0",
+    f"SELECT 'marts', 'fct_order_items', 'table', COUNT(*), {_FACT_FAILURES} FROM order_items i LEFT JOIN shop_orders o ON i.order_id = o.order_id"])
 TRUNCATE_TABLES_SQL = """
 SELECT 'order_item_refunds' AS table_name, COUNT(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after
 FROM order_item_refunds

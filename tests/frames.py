@@ -11,6 +11,7 @@ import duckdb
 from hamper.sources.tables import RAW_TABLES
 
 SHARED_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region")
+ALL_TABLES = RAW_TABLES + SHARED_TABLES + ("order_deliveries", "store_purchases")
 
 
 def _norm(v):
@@ -63,6 +64,6 @@ def spark_rows(df):
 def duckdb_rows(sql: str, source_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in RAW_TABLES + SHARED_TABLES:
+    for t in ALL_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con.execute(sql).fetchall()

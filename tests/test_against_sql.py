@@ -4,7 +4,7 @@ import pytest
 
 from frames import diff_rows, duckdb_rows, spark_rows
 from hamper.jobs import runs
-from hamper.plans import checks, commerce, graphs, marts, sketches, staging, summary, web
+from hamper.plans import attribution, checks, commerce, cube, graphs, marts, sketches, staging, summary, web
 from hamper.streaming import runs as streams
 
 CASES = [
@@ -48,6 +48,9 @@ CASES = [
     (commerce.run_customer_rfm_scores, commerce.CUSTOMER_RFM_SCORES_SQL),
     (commerce.run_product_launch_performance, commerce.PRODUCT_LAUNCH_PERFORMANCE_SQL),
     (commerce.run_customer_net_value, commerce.CUSTOMER_NET_VALUE_SQL),
+    (cube.run_sales_cube, cube.SALES_CUBE_SQL),
+    (attribution.run_channel_attribution, attribution.CHANNEL_ATTRIBUTION_SQL),
+    (attribution.run_abandoned_carts, attribution.ABANDONED_CARTS_SQL),
     (sketches.run_approx_top_pages, sketches.APPROX_TOP_PAGES_SQL),
     (graphs.run_customer_identity_resolution, graphs.CUSTOMER_IDENTITY_RESOLUTION_SQL),
     (graphs.run_employee_reporting_chain, graphs.EMPLOYEE_REPORTING_CHAIN_SQL),
@@ -65,6 +68,8 @@ CASES = [
     (runs.run_verified_warehouse_copy, runs.VERIFIED_WAREHOUSE_COPY_SQL),
     (runs.run_star_schema_build, runs.STAR_SCHEMA_BUILD_SQL),
     (runs.run_sql_file_transform, summary.MONTHLY_SALES_SUMMARY_SQL),
+    (runs.run_quarantined_summary, runs.QUARANTINED_SUMMARY_SQL),
+    (runs.run_warehouse_flow, runs.WAREHOUSE_FLOW_SQL),
     (runs.run_truncate_tables, runs.TRUNCATE_TABLES_SQL),
     (streams.run_pageview_stream_hourly_counts, streams.PAGEVIEW_STREAM_HOURLY_COUNTS_SQL),
     (streams.run_pageview_stream_dedup, streams.PAGEVIEW_STREAM_DEDUP_SQL),
