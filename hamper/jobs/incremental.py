@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hamper.functions.calendar import month_start
 from hamper.functions.keys import order_bucket
 from hamper.operators.conform import ORDER_ITEMS_CONTRACT, conform
-from hamper.plans.summary import SUMMARY_DATA_COLUMNS, monthly_sales_summary
-from hamper.sources.sinks import PartitionVersions, merge_by_key
+from hamper.plans.summary import monthly_sales_summary
+from hamper.sources.sinks import PartitionedTable
 
 # Order lines are stored in buckets of consecutive ids, so a key always lives in
 # one bucket and a merge rewrites only the buckets its batch touches.
@@ -20,45 +20,44 @@ def _with_bucket(df: DataFrame, key: str, width: int) -> DataFrame:
     return df.withColumn("key_bucket", F.floor(F.col(key) / F.lit(width)).cast("bigint"))
 
 
-LINE_COLUMNS = ["order_item_id", "created_at", "order_id", "product_id", "is_primary_item", "price_usd",
-                "cogs_usd", "quantity"]
+LINE_SCHEMA = ("order_item_id bigint, created_at timestamp_ntz, order_id bigint, product_id bigint, is_primary_item bigint, "
+               "price_usd decimal(18,2), cogs_usd decimal(18,2), quantity int, key_bucket bigint")
+MONTH_SCHEMA = ("month date, product_name string, total_revenue decimal(38,2), order_count bigint, avg_order_value double, "
+                "total_items_sold bigint")
+
+
+def _lines_table(spark: SparkSession, target_root: str) -> PartitionedTable:
+    return PartitionedTable(spark, target_root, LINE_SCHEMA, "key_bucket")
 
 
 def load_order_lines(spark: SparkSession, df: DataFrame, target_root: str, width: int = LINE_BUCKET_WIDTH) -> None:
     """Initial load of conformed order lines (one row per id) into the bucketed target."""
-    lines = conform(df, ORDER_ITEMS_CONTRACT).dropDuplicates(["order_item_id"]).select(*LINE_COLUMNS)
-    PartitionVersions(spark, target_root, "key_bucket").publish(_with_bucket(lines, "order_item_id", width))
+    lines = conform(df, ORDER_ITEMS_CONTRACT).dropDuplicates(["order_item_id"])
+    _lines_table(spark, target_root).replace(_with_bucket(lines, "order_item_id", width))
 
 
 def upsert_order_lines(spark: SparkSession, batch: DataFrame, target_root: str,
                        width: int = LINE_BUCKET_WIDTH) -> None:
     """Merge a batch of raw lines by order_item_id: insert new ids, replace changed rows.
 
-    Only the buckets the batch touches are read and rewritten, into new files;
-    one log append then switches readers to all of them at once, so a failed
-    merge leaves the target as it was and a repeated batch changes nothing.
+    Only the buckets the batch touches are read and rewritten. A merge that fails before its files are
+    complete leaves the target as it was, and a repeated batch changes nothing.
     """
-    table = PartitionVersions(spark, target_root, "key_bucket")
-    lines = _with_bucket(conform(batch, ORDER_ITEMS_CONTRACT).select(*LINE_COLUMNS), "order_item_id", width)
-    # The batch's bucket numbers: one per id range it touches, a short list.
-    touched = [str(r[0]) for r in lines.select("key_bucket").distinct().collect()]
-    current = table.read(touched)
-    merged = (lines.dropDuplicates(["order_item_id"]) if current is None
-              else merge_by_key(current.select(*LINE_COLUMNS, "key_bucket"), lines, "order_item_id"))
-    table.publish(merged)
+    lines = _with_bucket(conform(batch, ORDER_ITEMS_CONTRACT), "order_item_id", width)
+    _lines_table(spark, target_root).upsert(lines, ["order_item_id"])
 
 
 def read_order_lines(spark: SparkSession, target_root: str) -> DataFrame:
-    return PartitionVersions(spark, target_root, "key_bucket").read().select(*LINE_COLUMNS)
+    return _lines_table(spark, target_root).read().drop("key_bucket")
 
 
 def write_summary_by_month(spark: SparkSession, summary: DataFrame, root: str) -> None:
-    """Publish summary rows month by month; the months present replace their earlier rows in one step."""
-    PartitionVersions(spark, root, "month").publish(summary.select(*SUMMARY_DATA_COLUMNS))
+    """Publish summary rows month by month; the months present replace their earlier rows in one write."""
+    PartitionedTable(spark, root, MONTH_SCHEMA, "month").replace(summary)
 
 
 def read_summary_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return PartitionVersions(spark, root, "month").read().select(*SUMMARY_DATA_COLUMNS)
+    return PartitionedTable(spark, root, MONTH_SCHEMA, "month").read()
 
 
 def _order_month(orders: DataFrame):
@@ -80,8 +79,7 @@ def refresh_summary_months(spark: SparkSession, summary_path: str, orders: DataF
     """Recompute only the months the batch touches and replace those months in one publish.
 
     `orders`, `items` and `products` are the full conformed tables (batch
-    included); other months' files are not rewritten, and readers see either
-    all of the recomputed months or none of them.
+    included); other months' files are not rewritten.
     """
     months = touched_months(orders, batch_orders, batch_items)
     scoped_orders = orders.withColumn("_m", _order_month(orders)) \

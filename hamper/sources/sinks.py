@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -103,66 +102,51 @@ class VersionedTable:
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
 
 
-def merge_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def merge_by_key(current: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of `current` whose key is not in `batch`, plus `batch` once per key.
 
     Batch rows sharing a key are copies, so one is kept. New keys are
     inserted, changed rows take the batch's values, and the rest stay as they were.
     """
-    once = batch.dropDuplicates([key])
-    kept = current.join(once.select(key), key, "left_anti")
+    once = batch.dropDuplicates(keys)
+    kept = current.join(once.select(*keys), keys, "left_anti")
     return kept.unionByName(once)
 
 
-class UpsertLog:
-    """A keyed table maintained by upserts: one folder of changed rows per write, plus snapshots.
+class PartitionedTable:
+    """A Parquet table with one folder per value of its column `part`; a write replaces whole folders.
 
-    ``write(df, version)`` overwrites ``updates/version=<v>``, so repeating a
-    write (a streaming micro-batch run again after a failure) is harmless.
-    ``read()`` keeps, per key, the row of the highest version, an aggregation
-    that combines map-side, so a hot key costs nothing special. ``compact(v)``
-    stores the table as of version v under ``bases/version=<v>``; later reads
-    start from the newest snapshot and skip older update folders by partition
-    pruning, so reads do not slow down as writes accumulate.
+    Spark's dynamic partition overwrite writes all new folders aside and moves them into place when
+    the job is done, so a failed write changes nothing, other folders are never rewritten, and a
+    write that is repeated (a streaming micro-batch run again after a failure) gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/updates/version={int(version)}")
-        # Appending no rows creates the snapshot log on first use and leaves an existing one as it is.
-        self.spark.createDataFrame([], "version bigint").write.mode("append").parquet(f"{self.root}/base_log")
-
-    def _latest_base(self) -> int | None:
-        return self.spark.read.parquet(f"{self.root}/base_log").agg(F.max("version")).first()[0]
-
-    def _rows(self, upto: int | None = None) -> DataFrame:
-        updates = self.spark.read.option("basePath", f"{self.root}/updates").parquet(f"{self.root}/updates")
-        base = self._latest_base()
-        if upto is not None:
-            updates = updates.where(F.col("version") <= upto)
-        if base is None:
-            return updates
-        snapshot = self.spark.read.parquet(f"{self.root}/bases/version={base}").withColumn(
-            "version", F.lit(base).cast(updates.schema["version"].dataType))
-        return snapshot.unionByName(updates.where(F.col("version") > base))
-
-    def read(self, upto: int | None = None) -> DataFrame:
-        log = self._rows(upto)
-        values = [c for c in log.columns if c not in self.keys and c != "version"]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_row"))
-        return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
-
-    def compact(self, version: int) -> None:
-        """Snapshot the table as of `version`; reads then start from it. A logged snapshot is never rewritten."""
-        if (base := self._latest_base()) is not None and base >= version:
-            return
-        self.read(upto=version).write.mode("overwrite").parquet(f"{self.root}/bases/version={int(version)}")
-        self.spark.createDataFrame([(int(version),)], "version bigint").write.mode("append") \
-            .parquet(f"{self.root}/base_log")
+    def __init__(self, spark: SparkSession, root: str, schema: str, part: str):
+        self.spark, self.root, self.part = spark, root.rstrip("/"), part
+        self.schema = StructType.fromDDL(schema)
+
+    def read(self) -> DataFrame:
+        """All rows; none before the first write."""
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.root).select(*self.schema.names)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
+
+    def replace(self, df: DataFrame) -> None:
+        """Make `df` the content of every folder that it has rows for, in few files each."""
+        (df.select(*self.schema.names).hint("rebalance", F.col(self.part)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.part).parquet(self.root))
+
+    def upsert(self, changed: DataFrame, keys: list[str]) -> None:
+        """Insert the rows of `changed`, once per key, and replace those with the same key in the same folder.
+
+        Only folders that `changed` has rows for are read and rewritten. It is read more than once, and
+        its rows need a value of `part`.
+        """
+        touched = self.read().join(changed.select(self.part).distinct(), self.part, "left_semi")
+        self.replace(merge_by_key(touched, changed.select(*self.schema.names), keys))
 
 
 class BatchLanding:
@@ -181,59 +165,14 @@ class BatchLanding:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/batch={int(batch_id)}")
 
-    def read(self, upto_batch: int | None = None) -> DataFrame:
-        """All landed rows; batches without rows leave no file, so the schema is that of the last write."""
+    def read(self, upto_batch: int | None = None, since_batch: int | None = None) -> DataFrame:
+        """The rows landed by a range of batches; those without rows leave no file, so the schema is that of the last write."""
         reader = self.spark.read.option("basePath", self.root)
         if self._schema is not None:
             reader = reader.schema(StructType([*self._schema.fields, StructField("batch", IntegerType())]))
         df = reader.parquet(self.root)
         if upto_batch is not None:
             df = df.where(F.col("batch") <= upto_batch)
+        if since_batch is not None:
+            df = df.where(F.col("batch") >= since_batch)
         return df.drop("batch")
-
-
-class PartitionVersions:
-    """A table of partitions (months, say) where one publish replaces some of them atomically.
-
-    Layout under `root`: ``data/<version>/_part=<value>/`` (the files keep the
-    partition column) and ``log/`` (version, part, path, published_at). A publish
-    writes the new partitions' files, then appends all of their log rows in one
-    file, so readers see every partition of a publish or none of them. Partitions
-    a publish does not contain keep their files; nothing is rewritten for them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, part_col: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.part_col = part_col
-
-    def publish(self, df: DataFrame) -> None:
-        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        path = f"{self.root}/data/{version}"
-        # Rebalanced by partition, so each gets few files, and a large one is still written by several tasks.
-        df.withColumn("_part", F.col(self.part_col).cast("string")).hint("rebalance", F.col("_part")) \
-            .write.mode("errorifexists").partitionBy("_part").parquet(path)
-        # The written partition folders, from the file listing (no data is read); it gives encoded URIs.
-        written = read_if_written(self.spark, path)
-        folders = {unquote(f).rsplit("/", 2)[1] for f in written.inputFiles()} if written is not None else set()
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(version, unquote(f.removeprefix("_part=")), f"{path}/{f}", now) for f in sorted(folders)]
-        entries = self.spark.createDataFrame(rows, "version string, part string, path string, "
-                                                   "published_at timestamp_ntz")
-        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-
-    def current(self) -> DataFrame:
-        """(part, path) of the newest published files of every partition."""
-        log = self.spark.read.parquet(f"{self.root}/log")
-        return log.groupBy("part").agg(F.max_by("path", F.struct("published_at", "version")).alias("path"))
-
-    def read(self, parts: list[str] | None = None) -> DataFrame | None:
-        """The current rows (of `parts` only, when given); None when nothing matches.
-
-        The manifest holds one path per partition, a bounded list read together.
-        """
-        current = self.current()
-        if parts is not None:
-            current = current.where(F.col("part").isin(parts))
-        paths = [r["path"] for r in current.collect()]
-        return self.spark.read.parquet(*paths) if paths else None

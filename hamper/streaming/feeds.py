@@ -6,12 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hamper.sources.sinks import UpsertLog
 from hamper.sources.tables import table_path
 
-# Snapshot an upsert sink every this many micro-batches, so reads stay short.
-COMPACT_EVERY = 50
-
 
 def _local_file(path: str) -> str | None:
     local = path[len("file:"):] if path.startswith("file:") else path
@@ -45,10 +41,3 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def upsert_batch(sink: UpsertLog, df: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
-    """Write one micro-batch's changed rows; snapshot the sink every `compact_every` batches."""
-    sink.write(df, batch_id)
-    if batch_id > 0 and batch_id % compact_every == 0:
-        sink.compact(batch_id)

@@ -2,11 +2,11 @@
 
 Each job reads its feeds as one stream (several feeds are unioned into one
 tagged stream, so one checkpoint orders all their micro-batches). Each
-micro-batch is landed as-is (one idempotent folder per batch id), then only
-the result keys the batch can change are recomputed from everything landed
-and upserted into the result table. Rows that arrive late or out of order
-(a line before its order) are therefore handled exactly: the key is recomputed
-again when the missing side arrives.
+micro-batch is landed in folders by id range or month, one idempotent write per
+batch id, and matched with the landed rows of just those folders. The result
+table is kept by month; a batch replaces the months that it changes. Rows that
+arrive late or out of order (a line before its order) are handled exactly: they
+are matched when the missing side arrives.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from hamper.functions.calendar import month_start
 from hamper.functions.keys import order_bucket
 from hamper.functions.money import MONEY_SUM
 from hamper.functions.text import norm_tag
+from hamper.jobs.incremental import MONTH_SCHEMA
 from hamper.operators.conform import ORDER_ITEMS_CONTRACT, ORDERS_CONTRACT, conform
-from hamper.plans.summary import (SUMMARY_DATA_COLUMNS, SUMMARY_KEY, aggregate_summary,
-                                  monthly_sales_summary, net_revenue, refunds_by_group, summary_lines)
-from hamper.sources.sinks import BatchLanding, UpsertLog
-from hamper.streaming.feeds import run_to_end, upsert_batch
+from hamper.plans.summary import SUMMARY_KEY, aggregate_summary, net_revenue, summary_lines
+from hamper.sources.sinks import BatchLanding, PartitionedTable, read_if_written
+from hamper.streaming.feeds import run_to_end
 
 
 def tagged_union(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -41,48 +41,41 @@ def untag(batch: DataFrame, tag: str, columns: list[str]) -> DataFrame:
 
 # -- monthly summary over streamed orders and lines --------------------------
 
+LINE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "price_usd"]
+
+
+def _summary_table(spark: SparkSession, root: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{root}/summary", MONTH_SCHEMA, "month")
+
+
 def run_order_summary(orders_stream: DataFrame, items_stream: DataFrame, products: DataFrame,
                       root: str, checkpoint: str) -> None:
     """Keep the monthly summary current as order headers and lines stream in.
 
-    Per micro-batch: land the batch, find the (month, product_name) groups it
-    changes (the groups of its lines whose order is known, and of landed lines
-    whose order just arrived), recompute those months from everything landed,
-    and upsert only the changed groups.
+    A micro-batch matches its lines with the orders landed so far, and its orders with the lines
+    landed before, within the id ranges it touches. Matched lines are landed by month of the order,
+    each once, and the summary of just those months is computed anew.
     """
     spark = orders_stream.sparkSession
     order_cols, item_cols = orders_stream.columns, items_stream.columns
-    landed_orders = BatchLanding(spark, f"{root}/landing/orders")
-    landed_items = BatchLanding(spark, f"{root}/landing/order_items")
-    result = UpsertLog(spark, f"{root}/summary", SUMMARY_KEY)
+    landed_orders, landed_items, sold = (BatchLanding(spark, f"{root}/landing/{name}") for name in ("orders", "order_items", "sold"))
+    result = _summary_table(spark, root)
+    names = products.select("product_id", "product_name")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        new_orders = untag(batch, "orders", order_cols).withColumn("order_month", month_start("created_at"))
-        new_items = untag(batch, "order_items", item_cols).withColumn("order_bucket", order_bucket("order_id"))
-        # Orders land in month folders and lines in order-id buckets, so recomputing a
-        # month reads only that month's orders and the buckets of their ids.
-        landed_orders.write(new_orders, batch_id, ["order_month"])
-        landed_items.write(new_items, batch_id, ["order_bucket"])
-        orders = landed_orders.read(batch_id)
-        items = landed_items.read(batch_id)
-        names = products.select("product_id", "product_name")
-        # Groups the batch changes: its lines' groups, and the groups of lines whose order just arrived.
-        new_buckets = new_orders.select(order_bucket("order_id").alias("order_bucket")).distinct()
-        lines_of_new_orders = (items.join(new_buckets, "order_bucket", "left_semi")
-                               .join(new_orders.select("order_id", F.col("order_month").alias("month")), "order_id")
-                               .select("order_id", "product_id", "month"))
-        changed = (new_items.select("order_id", "product_id")
-                   .join(orders.select("order_id", F.col("order_month").alias("month")), "order_id")
-                   .unionByName(lines_of_new_orders)
-                   .join(names, "product_id").select("month", "product_name").distinct())
-        scoped_orders = orders.join(changed.select(F.col("month").alias("order_month")).distinct(),
-                                    "order_month", "left_semi")
-        buckets = scoped_orders.select(order_bucket("order_id").alias("order_bucket")).distinct()
-        scoped_items = items.join(buckets, "order_bucket", "left_semi")
-        summary = monthly_sales_summary(conform(scoped_orders, ORDERS_CONTRACT),
-                                        conform(scoped_items, ORDER_ITEMS_CONTRACT), products)
-        upsert_batch(result, summary.join(changed, SUMMARY_KEY, "left_semi"), batch_id)
+        orders = conform(untag(batch, "orders", order_cols), ORDERS_CONTRACT).select(
+            "order_id", month_start("order_date").alias("month"), order_bucket("order_id").alias("order_bucket"))
+        items = conform(untag(batch, "order_items", item_cols), ORDER_ITEMS_CONTRACT).select(
+            *LINE_COLUMNS, order_bucket("order_id").alias("order_bucket"))
+        landed_orders.write(orders, batch_id, ["order_bucket"])
+        landed_items.write(items, batch_id, ["order_bucket"])
+        key = ["order_bucket", "order_id"]
+        matched = (items.join(landed_orders.read(batch_id), key)
+                   .unionByName(landed_items.read(batch_id - 1).join(orders, key)).join(names, "product_id"))
+        sold.write(matched.drop("order_bucket"), batch_id, ["month"])
+        months = sold.read(batch_id, since_batch=batch_id).select("month").distinct()
+        result.replace(aggregate_summary(sold.read(batch_id).join(months, "month", "left_semi")))
         batch.unpersist()
 
     stream = tagged_union({"orders": orders_stream, "order_items": items_stream})
@@ -90,42 +83,55 @@ def run_order_summary(orders_stream: DataFrame, items_stream: DataFrame, product
 
 
 def read_order_summary(spark: SparkSession, root: str) -> DataFrame:
-    return UpsertLog(spark, f"{root}/summary", SUMMARY_KEY).read().select(*SUMMARY_DATA_COLUMNS)
+    return _summary_table(spark, root).read()
 
 
 # -- net revenue as refunds stream in ----------------------------------------
 
-NET_COLUMNS = ["month", "product_name", "gross_revenue", "refunded_usd", "net_revenue"]
+NET_SCHEMA = ("month date, product_name string, gross_revenue decimal(38,2), refunded_usd decimal(38,2), "
+              "net_revenue decimal(38,2)")
+
+
+def _net_table(spark: SparkSession, root: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{root}/net_revenue", NET_SCHEMA, "month")
 
 
 def run_refund_net_revenue(refunds_stream: DataFrame, orders: DataFrame, items: DataFrame,
                            products: DataFrame, root: str, checkpoint: str) -> None:
-    """Upsert net revenue per (month, product_name) as refunds arrive, over fixed sales tables.
+    """Keep net revenue per (month, product_name) current as refunds arrive, over fixed sales tables.
 
-    The first write (version -1) holds every summary group with nothing
-    refunded; each micro-batch recomputes only the groups its refunds belong to.
+    The first start stores each line's group, by id range, and the table with nothing refunded. A
+    micro-batch looks up its refunds' lines in the id ranges it touches, lands them by month, and
+    computes just those months anew.
     """
     spark = refunds_stream.sparkSession
-    lines = summary_lines(orders, items, products)
-    gross = aggregate_summary(lines)
-    line_groups = lines.select("order_item_id", "month", "product_name").distinct()
+    result, groups_path = _net_table(spark, root), f"{root}/line_groups"
+    bucket = order_bucket("order_item_id").alias("line_bucket")
+    if read_if_written(spark, groups_path) is None:
+        lines = summary_lines(orders, items, products)
+        nothing = spark.createDataFrame([], "month date, product_name string, refunded_usd decimal(38,2)")
+        result.replace(net_revenue(aggregate_summary(lines), nothing))
+        # Written last: once it is there, the table above is complete.
+        lines.select("order_item_id", "month", "product_name", bucket).distinct().hint("rebalance", F.col("line_bucket")) \
+            .write.mode("overwrite").partitionBy("line_bucket").parquet(groups_path)
+    groups = read_if_written(spark, groups_path)
     landed = BatchLanding(spark, f"{root}/landing/refunds")
-    result = UpsertLog(spark, f"{root}/net_revenue", SUMMARY_KEY)
-    result.write(net_revenue(gross, spark.createDataFrame([], "month date, product_name string, "
-                                                               "refunded_usd decimal(38,2)")), -1)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        landed.write(batch, batch_id)
-        groups = batch.select("order_item_id").distinct().join(line_groups, "order_item_id") \
-            .select("month", "product_name").distinct()
-        refunded = refunds_by_group(lines, landed.read(batch_id)).join(groups, SUMMARY_KEY, "left_semi")
-        upsert_batch(result, net_revenue(gross.join(groups, SUMMARY_KEY, "left_semi"), refunded), batch_id)
+        refunds = batch.select("order_item_refund_id", "order_item_id", "refund_amount_usd", bucket)
+        landed.write(refunds.join(groups, ["line_bucket", "order_item_id"]).drop("line_bucket"), batch_id, ["month"])
+        months = landed.read(batch_id, since_batch=batch_id).select("month").distinct()
+        refunded = (landed.read(batch_id).join(months, "month", "left_semi").dropDuplicates(["order_item_refund_id"])
+                    .groupBy(*SUMMARY_KEY).agg(F.sum("refund_amount_usd").alias("refunded_usd")))
+        gross = result.read().join(months, "month", "left_semi").withColumnRenamed("gross_revenue", "total_revenue")
+        result.replace(net_revenue(gross, refunded))
 
-    run_to_end(refunds_stream.writeStream.foreachBatch(on_batch), checkpoint)
+    if groups is not None:
+        run_to_end(refunds_stream.writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def read_refund_net_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return UpsertLog(spark, f"{root}/net_revenue", SUMMARY_KEY).read().select(*NET_COLUMNS)
+    return _net_table(spark, root).read()
 
 
 # -- orders attributed to the traffic source of their session ----------------
@@ -133,8 +139,15 @@ def read_refund_net_revenue(spark: SparkSession, root: str) -> DataFrame:
 ATTRIBUTION_WINDOW_HOURS = 24
 
 
+ATTRIBUTION_SCHEMA = "order_id bigint, traffic_source string, price_usd decimal(18,2), month date"
+
+
+def _attribution_table(spark: SparkSession, root: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{root}/attribution", ATTRIBUTION_SCHEMA, "month")
+
+
 def attribute(orders: DataFrame, sessions: DataFrame, hours: int = ATTRIBUTION_WINDOW_HOURS) -> DataFrame:
-    """Per order: the traffic source of its session when placed within `hours` of the session start."""
+    """Per order, with its month: the traffic source of its session when placed within `hours` of the session start."""
     s = sessions.select("website_session_id", F.col("created_at").alias("_s_at"),
                         norm_tag("utm_source", "direct").alias("_source"))
     o = orders.select("order_id", "website_session_id", "created_at", "price_usd")
@@ -142,33 +155,32 @@ def attribute(orders: DataFrame, sessions: DataFrame, hours: int = ATTRIBUTION_W
                  & (F.col("created_at") < F.col("_s_at") + F.expr(f"INTERVAL {hours} HOURS")))
     joined = o.join(s, "website_session_id", "left")
     matched = F.when(in_window, F.col("_source"))
-    return (joined.groupBy("order_id").agg(F.first("price_usd").alias("price_usd"),
-                                           F.max(matched).alias("_source"))
-            .select("order_id", F.coalesce("_source", F.lit("unattributed")).alias("traffic_source"),
-                    "price_usd"))
+    return (joined.groupBy("order_id").agg(F.first("price_usd").alias("price_usd"), F.max(matched).alias("_source"),
+                                           month_start(F.first("created_at")).alias("month"))
+            .select("order_id", F.coalesce("_source", F.lit("unattributed")).alias("traffic_source"), "price_usd", "month"))
 
 
 def run_order_attribution(sessions_stream: DataFrame, orders_stream: DataFrame, root: str,
                           checkpoint: str) -> None:
+    """Keep every order's traffic source current; a micro-batch reads and replaces only the months in its reach."""
     spark = sessions_stream.sparkSession
     s_cols, o_cols = sessions_stream.columns, orders_stream.columns
     landed_sessions = BatchLanding(spark, f"{root}/landing/sessions")
     landed_orders = BatchLanding(spark, f"{root}/landing/orders")
-    result = UpsertLog(spark, f"{root}/attribution", ["order_id"])
+    result, reach = _attribution_table(spark, root), -(-ATTRIBUTION_WINDOW_HOURS // 24)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        new_sessions = untag(batch, "sessions", s_cols)
-        new_orders = untag(batch, "orders", o_cols)
-        landed_sessions.write(new_sessions, batch_id)
-        landed_orders.write(new_orders, batch_id)
-        orders = landed_orders.read(batch_id)
-        affected = (new_orders.select("order_id")
-                    .unionByName(orders.join(new_sessions.select("website_session_id"), "website_session_id",
-                                             "left_semi").select("order_id"))
-                    .distinct())
-        scoped = orders.join(affected, "order_id", "left_semi")
-        upsert_batch(result, attribute(scoped, landed_sessions.read(batch_id)), batch_id)
+        sessions = untag(batch, "sessions", s_cols).withColumn("month", month_start("created_at"))
+        orders = untag(batch, "orders", o_cols).withColumn("month", month_start("created_at"))
+        landed_sessions.write(sessions, batch_id, ["month"])
+        landed_orders.write(orders, batch_id, ["month"])
+        # An order's session may have started in the month before, and a session's orders may come in the next.
+        until = month_start(F.date_add(F.to_date("created_at"), reach))
+        changed = sessions.select(F.explode(F.array("month", until)).alias("month")).unionByName(orders.select("month")).distinct()
+        before = changed.select(F.explode(F.array("month", month_start(F.date_sub("month", reach)))).alias("month")).distinct()
+        result.replace(attribute(landed_orders.read(batch_id).join(changed, "month", "left_semi"),
+                                 landed_sessions.read(batch_id).join(before, "month", "left_semi")))
         batch.unpersist()
 
     stream = tagged_union({"sessions": sessions_stream, "orders": orders_stream})
@@ -182,4 +194,4 @@ def attribution_by_source(attributed: DataFrame) -> DataFrame:
 
 
 def read_order_attribution(spark: SparkSession, root: str) -> DataFrame:
-    return attribution_by_source(UpsertLog(spark, f"{root}/attribution", ["order_id"]).read())
+    return attribution_by_source(_attribution_table(spark, root).read())

@@ -2,7 +2,7 @@
 
 State lives in Spark's state store under each job's checkpoint, so a stopped
 job restarted from its checkpoint neither loses nor double-counts rows; sinks
-are written per micro-batch id, so a replayed batch overwrites itself.
+hold one row per key and are updated by key, so a replayed batch changes nothing.
 No watermark is set where the result must include arbitrarily late rows; the
 state then grows with the number of keys (hours x URLs, or sessions), which
 the RocksDB state store provider holds on local disk at scale.
@@ -13,12 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hamper.functions.calendar import hour_start, seconds_between
-from hamper.sources.sinks import UpsertLog
-from hamper.streaming.feeds import run_to_end, upsert_batch
+from hamper.functions.calendar import hour_start, month_start, seconds_between
+from hamper.sources.sinks import PartitionedTable
+from hamper.streaming.feeds import run_to_end
 
-HOURLY_KEYS = ["window_start", "pageview_url"]
-SESSION_KEYS = ["website_session_id"]
+SESSIONS_PER_FOLDER = 1_000_000  # ids follow time, so new page views touch few folders
+
+
+def _hourly_table(spark: SparkSession, root: str) -> PartitionedTable:
+    return PartitionedTable(spark, root, "window_start timestamp_ntz, pageview_url string, pageviews bigint, month date", "month")
+
+
+def _session_table(spark: SparkSession, root: str) -> PartitionedTable:
+    return PartitionedTable(spark, root, "website_session_id bigint, pageviews bigint, first_view_at timestamp_ntz, "
+                                         "last_view_at timestamp_ntz, id_range bigint", "id_range")
+
+
+def _run_upserts(changes: DataFrame, table: PartitionedTable, keys: list[str], checkpoint: str) -> None:
+    """Bring each micro-batch's changed rows into the table."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        table.upsert(batch, keys)
+        batch.unpersist()
+
+    run_to_end(changes.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
@@ -27,15 +45,13 @@ def hourly_counts(stream: DataFrame) -> DataFrame:
 
 
 def run_hourly_counts(stream: DataFrame, sink_root: str, checkpoint: str) -> None:
-    """Count page views per (hour, URL), upserting changed counts into the sink each micro-batch."""
-    sink = UpsertLog(stream.sparkSession, sink_root, HOURLY_KEYS)
-    writer = hourly_counts(stream).writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: upsert_batch(sink, df, batch_id))
-    run_to_end(writer, checkpoint)
+    """Count page views per (hour, URL); each micro-batch rewrites the months whose counts it changes."""
+    counts = hourly_counts(stream).withColumn("month", month_start("window_start"))
+    _run_upserts(counts, _hourly_table(stream.sparkSession, sink_root), ["window_start", "pageview_url"], checkpoint)
 
 
 def read_hourly_counts(spark: SparkSession, sink_root: str) -> DataFrame:
-    return UpsertLog(spark, sink_root, HOURLY_KEYS).read().select("window_start", "pageview_url", "pageviews")
+    return _hourly_table(spark, sink_root).read().drop("month")
 
 
 def run_dedup(stream: DataFrame, sink_path: str, checkpoint: str) -> None:
@@ -53,15 +69,13 @@ def session_activity(stream: DataFrame) -> DataFrame:
 
 
 def run_session_activity(stream: DataFrame, sink_root: str, checkpoint: str) -> None:
-    sink = UpsertLog(stream.sparkSession, sink_root, SESSION_KEYS)
-    writer = session_activity(stream).writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: upsert_batch(sink, df, batch_id))
-    run_to_end(writer, checkpoint)
+    """Keep one row per session; each micro-batch rewrites the id ranges of the sessions it changes."""
+    activity = session_activity(stream).withColumn("id_range", F.floor(F.col("website_session_id") / SESSIONS_PER_FOLDER))
+    _run_upserts(activity, _session_table(stream.sparkSession, sink_root), ["website_session_id"], checkpoint)
 
 
 def read_session_activity(spark: SparkSession, sink_root: str) -> DataFrame:
-    return UpsertLog(spark, sink_root, SESSION_KEYS).read().select(
-        "website_session_id", "pageviews", "first_view_at", "last_view_at")
+    return _session_table(spark, sink_root).read().drop("id_range")
 
 
 def late_rows(pageviews: DataFrame, lateness: str = "1 hour", chunk_rows: int = 1_000_000) -> DataFrame:

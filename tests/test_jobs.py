@@ -19,7 +19,7 @@ from hamper.jobs.sql_transform import SqlTransformError, sql_file_transform
 from hamper.jobs.warehouse import resume_warehouse_copy, verified_warehouse_copy
 from hamper.plans.summary import monthly_sales_summary
 from hamper.sources.catalog import NoTablesError, create_schema, discover_tables
-from hamper.sources.sinks import PartitionVersions, VersionedTable, read_if_written
+from hamper.sources.sinks import PartitionedTable, VersionedTable, read_if_written
 from hamper.sources.tables import read_table
 from hamper.sources.workspace import new_run_dir, unique_name
 
@@ -152,10 +152,8 @@ def test_month_scoped_refresh_leaves_other_months(spark, scratch):
     path = f"{_fresh(scratch, 'bymonth')}/summary"
     write_summary_by_month(spark, monthly_sales_summary(orders.where("order_id = 1"), items.where("order_id = 1"),
                                                         products), path)
-    from hamper.sources.sinks import PartitionVersions
-    versions = PartitionVersions(spark, path, "month")
-    jan_path = dict(spark_rows(versions.current()))["2024-01-01"]
-    jan_files = sorted(os.listdir(jan_path.removeprefix("file:")))
+    january = lambda: [f for f in sorted(read_summary_by_month(spark, path).inputFiles()) if "month=2024-01-01" in f]
+    jan_files = january()
     new_orders = spark.createDataFrame([(3, 103, "2024-02-21", "c")], ORDERS)
     new_items = spark.createDataFrame([(3, 3, 2, 1, Decimal("10.00"))], ITEMS)
     all_orders, all_items = orders.unionByName(new_orders), items.unionByName(new_items)
@@ -163,8 +161,7 @@ def test_month_scoped_refresh_leaves_other_months(spark, scratch):
                                  orders.where("order_id = 2").unionByName(new_orders),
                                  items.where("order_id = 2").unionByName(new_items))
     assert diff_rows(spark_rows(out), spark_rows(monthly_sales_summary(all_orders, all_items, products))) is None
-    assert dict(spark_rows(versions.current()))["2024-01-01"] == jan_path
-    assert sorted(os.listdir(jan_path.removeprefix("file:"))) == jan_files
+    assert january() == jan_files
     assert diff_rows(spark_rows(read_summary_by_month(spark, path)), spark_rows(out)) is None
 
 
@@ -199,19 +196,18 @@ def test_refresh_repoints_a_catalog_view(spark, scratch):
     assert {r["loaded_at"] for r in spark.table(view).collect()} == {dt.datetime(2024, 3, 1)}
 
 
-def test_upsert_log_latest_row_per_key_across_snapshots(spark, scratch):
-    from hamper.sources.sinks import UpsertLog
-    log = UpsertLog(spark, _fresh(scratch, "log"), ["k"])
-    schema = "k string, v bigint"
-    log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    log.write(spark.createDataFrame([("a", 2)], schema), 1)
-    log.write(spark.createDataFrame([("a", 2)], schema), 1)        # a replayed write
-    log.compact(1)
-    log.write(spark.createDataFrame([("b", 3), ("c", 3)], schema), 2)
-    assert sorted(spark_rows(log.read())) == [("a", 2), ("b", 3), ("c", 3)]
-    log.compact(2)
-    log.write(spark.createDataFrame([("c", 4)], schema), 3)
-    assert sorted(spark_rows(log.read())) == [("a", 2), ("b", 3), ("c", 4)]
+def test_partitioned_table_replaces_only_what_changed(spark, scratch):
+    table = PartitionedTable(spark, f"{scratch}/a b%20é", "k string, v bigint, part string", "part")
+    rows = lambda *own: spark.createDataFrame(list(own), "k string, v bigint, part string")
+    assert table.read().count() == 0
+    table.replace(rows(("a", 1, "x y"), ("b", 1, "x y"), ("c", 1, None)))
+    without_part = lambda: [f for f in sorted(table.read().inputFiles()) if "part=__HIVE" in f]
+    other = without_part()
+    for _ in range(2):  # a repeated write changes nothing
+        table.upsert(rows(("a", 2, "x y"), ("a", 2, "x y"), ("d", 2, "z")), ["k"])
+        assert sorted(spark_rows(table.read()), key=str) == [("a", 2, "x y"), ("b", 1, "x y"), ("c", 1, None), ("d", 2, "z")]
+    table.upsert(rows(), ["k"])
+    assert table.read().count() == 4 and without_part() == other
 
 
 def test_command_line_exit_codes(spark, data_dir, scratch, capsys):
@@ -292,14 +288,6 @@ def test_partitioned_ingest_append_and_month_refresh(spark, data_dir, scratch):
     assert diff_rows(spark_rows(out.select(*SUMMARY_DATA_COLUMNS)), spark_rows(full)) is None
 
 
-def test_partition_versions_in_a_folder_with_odd_characters(spark, scratch):
-    table = PartitionVersions(spark, f"{scratch}/a b%20é", "part")
-    table.publish(spark.createDataFrame([(1, "x y"), (2, "z")], "id int, part string"))
-    table.publish(spark.createDataFrame([(3, "x y")], "id int, part string"))
-    assert sorted(r["id"] for r in table.read().collect()) == [2, 3]
-    assert [r["id"] for r in table.read(["x y"]).collect()] == [3]
-
-
 def test_only_missing_tables_count_as_unwritten(spark, scratch):
     assert read_if_written(spark, f"{scratch}/nowhere") is None
     os.makedirs(f"{scratch}/damaged")
