@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hamper.llm.exchange import ANSWER_SCHEMA, ASK_SCHEMA, answer_repeats, ask_repeats, in_blocks, ordered, unpack
 from hamper.llm.words import Words, find_words, rolling
@@ -62,17 +63,22 @@ def _kept_text(words: Words, removed: np.ndarray, texts: int) -> pa.Array:
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
-    """One row per document: (id, n_words, n_removed, kept_text).
+                             text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
+    """One row per document: (id, n_words, n_removed, kept_text), and with `carry` also (text, carried).
 
     Every word covered by a run of `width` words that also starts elsewhere, in any document or
     further on in the same one, is removed; kept_text has the other words joined by one space.
     Words are compared as they are. Repeats are judged on the input, so all copies of a passage go.
     Null, empty and blank texts have no words and give an empty kept_text. Rows are judged one by
-    one: a repeated row counts as a copy, and a null id is passed through.
+    one: a repeated row counts as a copy, and a null id is passed through. `carry` names columns whose values
+    stay with their row as the struct `carried`, beside its text as it was (empty for null).
     """
     anchor = (width + 1) // 2
-    blocked, blocks = in_blocks(docs, id_col, text_col)
+    extra = [F.struct(*[F.col(c) for c in carry]).alias("carried")] if carry else []
+    blocked, blocks = in_blocks(docs, id_col, text_col, *extra)
+    schema = StructType.fromDDL("id long, n_words long, n_removed long, kept_text string")
+    if carry:
+        schema = schema.add("text", "string").add(blocked.schema["carried"])
 
     def ask_anchors(group: pa.Table) -> pa.Table:
         group = ordered(group)
@@ -110,15 +116,16 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
         np.add.at(cover, starts + width, -1)
         removed = np.cumsum(cover[:-1]) > 0
         gone = np.concatenate([[0], np.cumsum(removed)])[words.first]
+        own = {name: group.column(name) for name in ("text", "carried") if carry}
         return pa.table({"id": group.column("id"), "n_words": np.diff(words.first), "n_removed": np.diff(gone),
-                         "kept_text": _kept_text(words, removed, len(group))})
+                         "kept_text": _kept_text(words, removed, len(group)), **own})
 
     anchors = blocked.groupBy("block").applyInArrow(ask_anchors, ASK_SCHEMA).groupBy("bucket").applyInArrow(
         answer_anchors, ANSWER_SCHEMA)
     windows = (blocked.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(ask_windows, ASK_SCHEMA)
                .groupBy("bucket").applyInArrow(answer_windows, ANSWER_SCHEMA))
     return (blocked.groupBy("block").cogroup(anchors.unionByName(windows).groupBy("block"))
-            .applyInArrow(cut, "id long, n_words long, n_removed long, kept_text string")
+            .applyInArrow(cut, schema)
             .withColumnRenamed("id", id_col))
 
 
