@@ -79,12 +79,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.raise_error(F.concat(F.lit("damaged payload "), F.col("payload_key"))))
     payloads = spark.read.parquet(f"{path}/payloads").select(key.alias("payload_key"), "payload")
     joined = spark.read.parquet(f"{path}/records").join(payloads, "payload_key")
-    header = lambda name, value: F.regexp_extract("warc_header", f"(?m)^{name}: {value}$", 1)
+    # Only a line feed ends a header line; a URL may hold other characters that end lines elsewhere.
+    header = lambda name, value: F.regexp_extract("warc_header", f"(?md)^{name}: {value}\\r$", 1)
     kind = header("WARC-Type", "(\\w+)")
     body = F.when(kind == "response", F.col("payload")).otherwise(F.lit(b""))
     return joined.select(
         "record_id", kind.alias("record_type"),
-        F.expr("try_cast(regexp_extract(warc_header, '(?m)^WARC-Refers-To: <urn:page:(-?[0-9]+)>', 1) as long)").alias("refers_to"),
+        F.expr("try_cast(regexp_extract(warc_header, '(?md)^WARC-Refers-To: <urn:page:(-?[0-9]+)>', 1) as long)").alias("refers_to"),
         "payload", F.concat(F.encode("warc_header", "UTF-8"), F.encode("http_header", "UTF-8"), body,
                             F.lit(_END.encode() * 2)).alias("record"))
 

@@ -203,6 +203,15 @@ def test_archive_gives_back_every_record(spark):
     assert rows[2].sha1 == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"  # of no bytes
 
 
+def test_a_url_cannot_add_header_lines(spark):
+    # Made-up addresses with every character that some readers take for the end of a line.
+    ends = ["\u2028", "\u2029", "\x85", "\x0b", "\x0c", "\r", "\n", "\r\n"]
+    pages = [(i, f"http://x/{end}WARC-Refers-To: <urn:page:99>{end}WARC-Type: revisit{end}", f"page {i}") for i, end in enumerate(ends)]
+    path = new_run_dir(spark, "archive-test")
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    assert {(r.record_type, r.refers_to) for r in read_archive(spark, path).collect()} == {("response", None)}
+
+
 def test_nearest_vectors_find_the_true_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in rng.standard_normal(24)]) for i in range(600)]
