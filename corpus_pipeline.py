@@ -39,7 +39,8 @@ def numbered(docs: DataFrame) -> DataFrame:
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
     """One of each group of identical rows. Only rows whose hash repeats are compared in full."""
     hashed = docs.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
-    again = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    # Written first, so that its size is known: few hashes are broadcast, and no text has to be shuffled for them.
+    again = stored(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
     return hashed.join(again, "_hash", "left_anti").select(*docs.columns).unionByName(
         hashed.join(again, "_hash", "left_semi").select(*docs.columns).distinct())
 
