@@ -61,8 +61,9 @@ def _counted(texts: pa.Array, lang: str, size: int, known: np.ndarray | None) ->
     at = np.flatnonzero(whole)
     distinct, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
     at = at[first]
-    raw = words.data.tobytes()
-    parts = [pa.array([raw[a:b] for a, b in zip(words.start[at + i], words.end[at + i])], pa.binary()) for i in range(size)]
+    _, sample, code = np.unique(words.hash, return_index=True, return_inverse=True)
+    spelt = pa.array([words.data[words.start[i] : words.end[i]].tobytes() for i in sample], pa.binary())
+    parts = [spelt.take(pa.array(code[at + i])) for i in range(size)]
     phrase = parts[0] if size == 1 else pc.binary_join_element_wise(*parts, b" ")
     return pa.RecordBatch.from_arrays(
         [pa.array([lang] * len(at), pa.string()), phrase.cast(pa.string()), pa.array(_bits(distinct)), pa.array(counts)],

@@ -73,7 +73,7 @@ def translated(column: pa.Array, table: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(table[data])])
 
 
-def text_slices(column: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+def text_slices(column: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     """The column in runs of texts of at most `size` bytes together; a longer text comes alone."""
     _, offsets = text_bytes(column)
     begin = 0
