@@ -70,6 +70,12 @@ def _counted(texts: pa.Array, lang: str, size: int, known: np.ndarray | None) ->
         ["lang", "phrase", "bit", "f"])
 
 
+def _counted_by_language(batch: pa.RecordBatch, size: int, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    for lang in pc.unique(batch.column("lang")).to_pylist():
+        for part in text_slices(batch.filter(pc.equal(batch.column("lang"), lang)).column("text")):
+            yield _counted(part, lang, size, known)
+
+
 def frequent_phrases(docs: DataFrame, longest: int, least: int, text_col: str = "text",
                      lang_col: str = "lang") -> DataFrame:
     """(lang, phrase, size, f): every phrase of up to `longest` words with at least `least` occurrences, and all words."""
@@ -82,10 +88,9 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, text_col: str =
         def count(batches: Iterator[pa.RecordBatch], size=size, shared=shared) -> Iterator[pa.RecordBatch]:
             passed = None if shared is None else shared.value
             for batch in batches:
-                for lang in pc.unique(batch.column("lang")).to_pylist():
-                    own = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-                    for part in text_slices(own):
-                        yield _counted(part, lang, size, passed)
+                yield from _counted_by_language(batch, size, passed)
+                del batch  # or it stays in memory beside the next one
+                pa.default_memory_pool().release_unused()
 
         counts = (texts.mapInArrow(count, "lang string, phrase string, bit long, f long")
                   .groupBy("lang", "phrase").agg(F.first("bit").alias("bit"), F.sum("f").alias("f")))
