@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hamper.functions.calendar import month_start
@@ -26,8 +27,9 @@ LAYOUT = {
 def _write(df: DataFrame, table: str, path: str, mode: str, partitioned: bool) -> int:
     if partitioned and table in LAYOUT:
         col, expr = LAYOUT[table]
+        # Rebalanced by folder, or every task would write a small file into every folder.
         return counted_write(df.withColumn(col, expr()), table,
-                             lambda d: d.write.mode(mode).partitionBy(col).parquet(path))
+                             lambda d: d.hint("rebalance", F.col(col)).write.mode(mode).partitionBy(col).parquet(path))
     return counted_write(df, table, lambda d: d.write.mode(mode).parquet(path))
 
 
