@@ -1,31 +1,98 @@
 """Packed hash exchange: blocks of documents ask about hashes, buckets of hashes answer.
 
 Looking up every window of a corpus row by row would shuffle many times its size. Here the
-documents are grouped into blocks of some megabytes; a block sends each bucket one row with all
-its hashes of that bucket as a byte array, and a bucket sends each block one row of answers.
+documents are grouped into blocks of some megabytes; a block sends each bucket one packet with all
+its hashes of that bucket as a byte array, and a bucket sends each block one packet of answers.
+
+There are as many buckets as blocks, so one row per packet would grow with the square of the corpus.
+Packets therefore travel together: every hop sets one digit of the address, and a block or bucket sends
+one row per value of that digit, whatever the number of packets inside. A larger corpus takes more hops.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 BLOCK_BYTES = 8 << 20  # text per block of documents
+FAN_OUT = 512  # rows that a block or bucket sends at most in one hop
 ASK_SCHEMA = "bucket int, block int, once binary, more binary, asked binary, place binary"
 ANSWER_SCHEMA = "block int, kind int, place binary"
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way between blocks and buckets, both numbered from 0: `hops` digits of the given base."""
+
+    hops: int
+    base: int
+
+    @staticmethod
+    def between(places: int, fan_out: int) -> Route:
+        hops = base = 1
+        while fan_out**hops < places:
+            hops += 1
+        while base**hops < places:
+            base += 1
+        return Route(hops, base)
+
+    def send(self, packets: pa.Table, to: str, at: int, hop: int = 0) -> pa.Table:
+        """One row per next stop with its packets as lists; column `to` holds their destinations."""
+        unit = self.base**hop
+        stop = at + (np.asarray(packets.column(to), np.int64) // unit % self.base - at // unit % self.base) * unit
+        if (np.diff(stop) < 0).any():
+            order = np.argsort(stop, kind="stable")
+            packets, stop = packets.take(order), stop[order]
+        first = np.flatnonzero(np.diff(stop, prepend=-1))
+        offsets = pa.array(np.append(first, len(stop)).astype(np.int32))
+        return pa.table({"stop": stop[first].astype(np.int32)} | {
+            name: pa.ListArray.from_arrays(offsets, packets.column(name).combine_chunks()) for name in packets.column_names})
+
+    def deliver(self, rows: DataFrame, to: str) -> DataFrame:
+        """Rows of `send` after their last hop: `stop` is where their packets are to go."""
+        def forward(hop: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda group: self.send(received(group), to, group.column("stop")[0].as_py(), hop)
+
+        for hop in range(1, self.hops):
+            rows = rows.groupBy("stop").applyInArrow(forward(hop), rows.schema)
+        return rows
+
+    def ask(self, asks: DataFrame, answer: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Take the blocks' rows to their buckets; rows of `answer`, whose packets have the given schema, go back."""
+        def reply(group: pa.Table) -> pa.Table:
+            return self.send(answer(received(group)), "block", group.column("stop")[0].as_py())
+
+        return self.deliver(self.deliver(asks, "bucket").groupBy("stop").applyInArrow(reply, sent(schema)), "block")
+
+
+def sent(schema: str) -> StructType:
+    """Schema of the rows that carry packets of the given schema."""
+    out = StructType().add("stop", "integer")
+    for field in StructType.fromDDL(schema):
+        out = out.add(field.name, ArrayType(field.dataType))
+    return out
+
+
+def received(rows: pa.Table) -> pa.Table:
+    """The packets in the rows that arrived at one place."""
+    return pa.table({name: rows.column(name).combine_chunks().flatten() for name in rows.column_names if name != "stop"})
+
+
 def in_blocks(docs: DataFrame, id_col: str, text_col: str, *extra: Column,
-              block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """(rows of id, text, block and `extra` columns, number of blocks); a null text is empty."""
+              block_bytes: int) -> tuple[DataFrame, int, Route]:
+    """(rows of id, text, block and `extra` columns, number of blocks, their route); a null text is empty."""
     text = F.coalesce(text_col, F.lit(""))
     size = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // block_bytes + 1
     spread = F.pmod(F.xxhash64(id_col, F.octet_length(text)), F.lit(blocks)).cast("int")
     return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), spread.alias("block"),
-                       *extra), blocks
+                       *extra), blocks, Route.between(blocks, FAN_OUT)
 
 
 def ordered(group: pa.Table) -> pa.Table:
@@ -40,6 +107,8 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Binary array whose row i holds values[bounds[i]:bounds[i+1]]."""
+    if bounds[-1] * values.itemsize > np.iinfo(np.int32).max:
+        raise OverflowError("a block or bucket sends over 2 GiB at once; use smaller blocks")
     offsets = (bounds * values.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1,
                                  [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
@@ -68,7 +137,7 @@ def by_bucket(hashes: np.ndarray, buckets: int, *payloads: np.ndarray) -> tuple[
 
 def ask_repeats(block: int, buckets: int, hashes: np.ndarray, asked: np.ndarray, place: np.ndarray,
          dtype: type) -> pa.Table:
-    """One row per bucket: the distinct hashes, apart by whether they repeat here, and those to answer."""
+    """One packet per bucket: the distinct hashes, apart by whether they repeat here, and those to answer."""
     distinct, counts = np.unique(hashes, return_counts=True)
     columns, rows = {}, np.arange(buckets)
     for name, values in (("once", distinct[counts == 1]), ("more", distinct[counts > 1])):

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hamper.llm.exchange import bucket_of, in_blocks, pack, unpack
+from hamper.llm.exchange import BLOCK_BYTES, bucket_of, in_blocks, pack, received, sent, unpack
 from hamper.llm.words import Words, find_words, mix
 from hamper.sources.tables import read_table
 
@@ -54,16 +55,14 @@ def _count(asks: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return totals[back], bounds // _KEY, totals
 
 
-def _answer(asks: pa.Table) -> pa.Table:
-    """Totals over all blocks, for each block's own words and pairs."""
+def _answer(asks: pa.Table) -> tuple[pa.Table, dict[str, int]]:
+    """(totals over all blocks for each block's own words and pairs, facts of the bucket)."""
     words, word_bounds, totals = _count(asks, "word")
     pairs, pair_bounds, _ = _count(asks, "pair")
-    facts = np.zeros((3, len(asks)), np.int64)  # of the bucket, on its first row only
-    facts[:, 0] = totals.sum(), (totals > 0).sum(), (totals == 1).sum()
+    facts = {"tokens": totals.sum(), "types": (totals > 0).sum(), "singles": (totals == 1).sum()}
     return pa.table({"block": asks.column("block"), "bucket": asks.column("bucket"),
                      "words": pack(words.astype(TOTAL), word_bounds),
-                     "pairs": pack(pairs.astype(TOTAL), pair_bounds),
-                     "tokens": facts[0], "types": facts[1], "singles": facts[2]})
+                     "pairs": pack(pairs.astype(TOTAL), pair_bounds)}), facts
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -75,25 +74,35 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     automaton. Both spread probability over the training words and one class of unknown words.
     A null or blank text is only an end. Without training texts every word is unknown.
     """
-    blocked, blocks = in_blocks(docs, id_col, text_col, F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    blocked, blocks, route = in_blocks(docs, id_col, text_col, F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                                       block_bytes=BLOCK_BYTES)
     schema = "bucket int, block int, word binary, word_counts binary, pair binary, pair_counts binary"
+    reply_schema = sent("block int, bucket int, words binary, pairs binary")
 
     def ask(group: pa.Table) -> pa.Table:
         tokens, states, first = _tokens(find_words(group.column("text").combine_chunks(), lower=True))
         train = np.repeat(~np.asarray(group.column("held_out")), np.diff(first))
-        columns = {"bucket": np.arange(blocks, dtype=np.int32),
-                   "block": np.full(blocks, group.column("block")[0].as_py(), np.int32)}
+        block = group.column("block")[0].as_py()
+        columns = {"bucket": np.arange(blocks, dtype=np.int32), "block": np.full(blocks, block, np.int32)}
         for name, hashes in (("word", tokens), ("pair", _pairs(tokens, states))):
             distinct, back = np.unique(hashes, return_inverse=True)
             counts = np.bincount(back, weights=train).astype(np.uint32)
             bounds = np.concatenate([[0], np.cumsum(np.bincount(bucket_of(distinct, blocks), minlength=blocks))])
             columns[name] = pack(_keys(distinct).ravel(), bounds * _KEY)
             columns[f"{name}_counts"] = pack(counts, bounds)
-        return pa.table(columns)
-
-    def traverse(group: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket")
-        size, types, singles = (answers.column(f"all_{c}")[0].as_py() for c in ("tokens", "types", "singles"))
+        return route.send(pa.table(columns), "bucket", block)
+
+    def answer(group: pa.Table) -> pa.Table:
+        packets, facts = _answer(received(group))
+        rows = route.send(packets, "block", group.column("stop")[0].as_py())
+        first = np.arange(len(rows)) == 0  # the facts are added up over all rows
+        for name, value in facts.items():
+            rows = rows.append_column(name, pa.array(first * value, pa.int64()))
+        return rows
+
+    def traverse(group: pa.Table, rows: pa.Table) -> pa.Table:
+        size, types, singles, ends = (rows.column(f"all_{c}")[0].as_py() for c in ("tokens", "types", "singles", "ends"))
+        answers = received(rows.select(reply_schema.names)).sort_by("bucket")
         tokens, states, first = _tokens(find_words(group.column("text").combine_chunks(), lower=True))
         count = unpack(answers.column("words"), TOTAL)[0][np.unique(tokens, return_inverse=True)[1]].astype(float)
         arc = unpack(answers.column("pairs"), TOTAL)[0][
@@ -101,7 +110,6 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         root = np.where(count > 0, count, singles + 1) / (size + singles + 1)
         begin = np.zeros(len(tokens), bool)
         begin[first[:-1]] = True
-        ends = answers.column("all_ends")[0].as_py()
         visits = np.where(begin, ends, np.concatenate([[0], count[:-1]])[: len(tokens)])
         fail = PRIOR / (visits + PRIOR)
         weight = np.log10(arc / (visits + PRIOR) + fail * root)
@@ -111,12 +119,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                          "n_known": total(count > 0).astype(np.int64), "train_tokens": np.full(len(group), size),
                          "base_score": total(np.log10((count + 1) / (size + types + 1))), "score": total(weight)})
 
-    answers = (blocked.groupBy("block").applyInArrow(ask, schema).groupBy("bucket").applyInArrow(
-        _answer, "block int, bucket int, words binary, pairs binary, tokens long, types long, singles long"))
-    facts = answers.agg(*[F.sum(c).alias(f"all_{c}") for c in ("tokens", "types", "singles")]).join(
+    facts_schema = StructType.fromDDL("tokens long, types long, singles long")
+    asks = route.deliver(blocked.groupBy("block").applyInArrow(ask, sent(schema)), "bucket")
+    replies = asks.groupBy("stop").applyInArrow(answer, StructType(reply_schema.fields + facts_schema.fields))
+    facts = replies.agg(*[F.sum(c).alias(f"all_{c}") for c in facts_schema.names]).join(
         blocked.agg(F.count_if(~F.col("held_out")).alias("all_ends")))
-    return (blocked.groupBy("block")
-            .cogroup(answers.drop("tokens", "types", "singles").join(F.broadcast(facts)).groupBy("block"))
+    answers = route.deliver(replies.select(reply_schema.names), "block").join(F.broadcast(facts))
+    return (blocked.groupBy("block").cogroup(answers.groupBy("stop"))
             .applyInArrow(traverse, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                     "base_score double, score double").withColumnRenamed("id", id_col))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hamper.llm.exchange import bucket_of, by_bucket, in_blocks, ordered, pack, unpack
+from hamper.llm.exchange import bucket_of, by_bucket, in_blocks, ordered, pack, received, sent, unpack
 from hamper.llm.words import mix, text_bytes
 from hamper.sources.tables import read_table
 
@@ -141,7 +141,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
     judged on the input. n_spans counts the runs removed and kept has the other bytes. A null text is
     empty; rows with a null id come last, and rows that share an id are ordered by their text.
     """
-    blocked, blocks = in_blocks(docs, id_col, text_col, block_bytes=BLOCK_BYTES)
+    blocked, blocks, route = in_blocks(docs, id_col, text_col, block_bytes=BLOCK_BYTES)
     gram_schema, answer_schema = "bucket int, block int, gram binary, count binary", "block int, bucket int, kind int, place binary"
     ask_schema = ("bucket int, block int, bytes binary, sizes binary, id binary, offset binary, place binary, "
                   "window binary, window_id binary, window_offset binary, window_place binary")
@@ -155,11 +155,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
 
     def ask_grams(group: pa.Table) -> pa.Table:
         grams, _, counts, bounds = _grams(segments_of(ordered(group)), blocks)
-        table = pa.table({"bucket": np.arange(blocks, dtype=np.int32),
-                          "block": np.full(blocks, group.column("block")[0].as_py(), np.int32),
+        block = group.column("block")[0].as_py()
+        table = pa.table({"bucket": np.arange(blocks, dtype=np.int32), "block": np.full(blocks, block, np.int32),
                           "gram": pack(grams.astype(np.uint32), bounds),
                           "count": pack(np.minimum(counts, FREQUENT).astype(np.uint16), bounds)})
-        return table.filter(np.diff(bounds) > 0)
+        return route.send(table.filter(np.diff(bounds) > 0), "bucket", block)
 
     def answer_grams(asks: pa.Table) -> pa.Table:
         grams, bounds = unpack(asks.column("gram"), np.uint32)
@@ -170,7 +170,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
         return answer(asks, GRAM, level, bounds).filter(some)
 
     def ask_segments(group: pa.Table, answers: pa.Table) -> pa.Table:
-        group = ordered(group)
+        group, answers = ordered(group), received(answers)
         found = segments_of(group)
         near, frequent = _repeated(found, blocks, answers)
         windows, _ = _first_windows(found, frequent)
@@ -194,7 +194,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
                           "window": pack(hashes, spread), "window_id": pack(window_ids, spread),
                           "window_offset": pack(window_offset.astype(np.uint32), spread),
                           "window_place": pack(windows.astype(np.uint32), spread)})
-        return table.filter(np.diff(bounds) + np.diff(spread) > 0)
+        return route.send(table.filter(np.diff(bounds) + np.diff(spread) > 0), "bucket", block)
 
     def answer_segments(asks: pa.Table) -> pa.Table:
         data, sizes = unpack(asks.column("bytes"), np.uint8)[0], unpack(asks.column("sizes"), np.uint32)[0]
@@ -217,7 +217,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
             answer(asks, WINDOW, unpack(asks.column("window_place"), np.uint32)[0][later], later_of).filter(np.diff(later_of) > 0)])
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
-        group = ordered(group)
+        group, answers = ordered(group), received(answers)
         found = segments_of(group)
         own = np.setdiff1d(np.arange(len(found.start)), found.distinct)
         places = lambda kind: unpack(answers.filter(np.asarray(answers.column("kind")) == kind).column("place"),
@@ -237,11 +237,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc
         kept = pack(found.data[~removed], np.concatenate([[0], np.cumsum(sizes - gone)]))
         return pa.table({"id": group.column("id"), "n_bytes": sizes, "n_removed": gone, "n_spans": total(begins), "kept": kept})
 
-    grams = blocked.groupBy("block").applyInArrow(ask_grams, gram_schema).groupBy("bucket").applyInArrow(
-        answer_grams, answer_schema)
-    windows = (blocked.groupBy("block").cogroup(grams.groupBy("block")).applyInArrow(ask_segments, ask_schema)
-               .groupBy("bucket").applyInArrow(answer_segments, answer_schema))
-    return (blocked.groupBy("block").cogroup(grams.unionByName(windows).groupBy("block"))
+    grams = route.ask(blocked.groupBy("block").applyInArrow(ask_grams, sent(gram_schema)), answer_grams, answer_schema)
+    windows = route.ask(blocked.groupBy("block").cogroup(grams.groupBy("stop")).applyInArrow(
+        ask_segments, sent(ask_schema)), answer_segments, answer_schema)
+    return (blocked.groupBy("block").cogroup(grams.unionByName(windows).groupBy("stop"))
             .applyInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hamper.llm.exchange import ANSWER_SCHEMA, ASK_SCHEMA, answer_repeats, ask_repeats, in_blocks, ordered, unpack
+from hamper.llm.exchange import (ANSWER_SCHEMA, ASK_SCHEMA, BLOCK_BYTES, answer_repeats, ask_repeats, in_blocks, ordered,
+                                 received, sent, unpack)
 from hamper.llm.words import Words, find_words, rolling
 from hamper.sources.tables import read_table
 
@@ -75,7 +76,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
     """
     anchor = (width + 1) // 2
     extra = [F.struct(*[F.col(c) for c in carry]).alias("carried")] if carry else []
-    blocked, blocks = in_blocks(docs, id_col, text_col, *extra)
+    blocked, blocks, route = in_blocks(docs, id_col, text_col, *extra, block_bytes=BLOCK_BYTES)
     schema = StructType.fromDDL("id long, n_words long, n_removed long, kept_text string")
     if carry:
         schema = schema.add("text", "string").add(blocked.schema["carried"])
@@ -86,26 +87,28 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
         hashes, inside = _runs(words, anchor)
         begin = np.repeat(words.first[:-1], np.diff(words.first))[: len(hashes)]
         fixed = np.flatnonzero(inside & ((np.arange(len(hashes)) - begin) % anchor == 0))
-        return ask_repeats(group.column("block")[0].as_py(), blocks, hashes[inside], hashes[fixed], fixed, np.uint32)
+        block = group.column("block")[0].as_py()
+        return route.send(ask_repeats(block, blocks, hashes[inside], hashes[fixed], fixed, np.uint32), "bucket", block)
 
     def answer_anchors(asks: pa.Table) -> pa.Table:
         return answer_repeats(asks, ANCHOR, np.uint32)
 
     def ask_windows(group: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(group) or not len(answers):
-            return ask_repeats(0, blocks, *[np.zeros(0, np.uint64)] * 3, np.uint64)
+            return route.send(ask_repeats(0, blocks, *[np.zeros(0, np.uint64)] * 3, np.uint64), "bucket", 0)
         group = ordered(group)
         words = find_words(group.column("text").combine_chunks(), lower=False)
-        starts, hashes = _candidates(words, _places(answers, ANCHOR), anchor, width)
+        starts, hashes = _candidates(words, _places(received(answers), ANCHOR), anchor, width)
         distinct, back, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         single = counts[back] == 1
-        return ask_repeats(group.column("block")[0].as_py(), blocks, hashes, hashes[single], starts[single], np.uint64)
+        block = group.column("block")[0].as_py()
+        return route.send(ask_repeats(block, blocks, hashes, hashes[single], starts[single], np.uint64), "bucket", block)
 
     def answer_windows(asks: pa.Table) -> pa.Table:
         return answer_repeats(asks, WINDOW, np.uint64)
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
-        group = ordered(group)
+        group, answers = ordered(group), received(answers)
         words = find_words(group.column("text").combine_chunks(), lower=False) if len(group) else find_words(
             pa.array([], pa.string()), lower=False)
         starts, hashes = _candidates(words, _places(answers, ANCHOR), anchor, width)
@@ -120,11 +123,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_col: str = "do
         return pa.table({"id": group.column("id"), "n_words": np.diff(words.first), "n_removed": np.diff(gone),
                          "kept_text": _kept_text(words, removed, len(group)), **own})
 
-    anchors = blocked.groupBy("block").applyInArrow(ask_anchors, ASK_SCHEMA).groupBy("bucket").applyInArrow(
-        answer_anchors, ANSWER_SCHEMA)
-    windows = (blocked.groupBy("block").cogroup(anchors.groupBy("block")).applyInArrow(ask_windows, ASK_SCHEMA)
-               .groupBy("bucket").applyInArrow(answer_windows, ANSWER_SCHEMA))
-    return (blocked.groupBy("block").cogroup(anchors.unionByName(windows).groupBy("block"))
+    anchors = route.ask(blocked.groupBy("block").applyInArrow(ask_anchors, sent(ASK_SCHEMA)), answer_anchors, ANSWER_SCHEMA)
+    windows = route.ask(blocked.groupBy("block").cogroup(anchors.groupBy("stop")).applyInArrow(
+        ask_windows, sent(ASK_SCHEMA)), answer_windows, ANSWER_SCHEMA)
+    return (blocked.groupBy("block").cogroup(anchors.unionByName(windows).groupBy("stop"))
             .applyInArrow(cut, schema)
             .withColumnRenamed("id", id_col))
 
