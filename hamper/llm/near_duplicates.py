@@ -1,9 +1,10 @@
 """Near-duplicate documents: sketches, banding and exact confirmation on whole shingle sets.
 
 Documents with equal shingle sets are grouped first, so thousands of copies count as one.
-Each distinct set is sketched (see ``similarity``) and its sketch cut into bands; sets that
-share a band are candidates and form groups. Inside a group the whole sets are compared, and
-groups too large for one task are compared as pairs of blocks, so no link is lost to skew.
+Each distinct set is sketched (see ``similarity``) and its sketch cut into bands. All sets of a
+band meet in the group named by the band's smallest id, where the whole sets are compared; groups too
+large for one task are compared as pairs of blocks, so no link is lost to skew. Components are
+built from confirmed links alone: unrelated sets that share a band by chance never chain groups.
 """
 
 from __future__ import annotations
@@ -115,8 +116,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
               .where(F.col("to") < F.col("last")).select("band", "to"))
     candidates = stored(banded.join(shared, "band").where(F.col("id") != F.col("to"))
                         .select(F.col("id").alias("src"), F.col("to").alias("dst")).distinct())
-    near = candidates.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    groups = connected_components(near, candidates).withColumnRenamed("component", "group")
+    groups = candidates.select(F.col("src").alias("id"), F.col("dst").alias("group")).unionByName(
+        candidates.select(F.col("dst").alias("id"), F.col("dst").alias("group")).distinct())
     groups = groups.join(distinct.select(F.col("first_id").alias("id"), "n_shingles"), "id")
     blocks = groups.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -126,11 +127,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     links = (texts.join(placed, "id")
              .groupBy("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
              .applyInArrow(link, "src long, dst long"))
-    components = connected_components(near, links)
+    components = connected_components(groups, links)
 
-    first = known.join(distinct.select("set_key", "first_id"), "set_key").select("id", "first_id")
-    found = first.join(components.withColumnRenamed("id", "first_id"), "first_id", "left").select(
-        "id", F.coalesce("component", "first_id").alias("component_id"))
+    of_set = distinct.join(components.withColumnRenamed("id", "first_id"), "first_id", "left").select(
+        "set_key", F.coalesce("component", "first_id").alias("component_id"))
+    found = known.select("id", "set_key").join(of_set, "set_key")
     found = found.groupBy("id").agg(F.min("component_id").alias("component_id"))
     return (sets.select("id", "n_shingles").join(found, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hamper.llm import byte_bpe, language_model, repeated_bytes, token_counts
+from hamper.llm import near_duplicates as near_duplicates_module
 from hamper.llm.decontamination import find_benchmark_passages, least_edits
 from hamper.llm.language_model import score_texts
 from hamper.llm.near_duplicates import near_duplicates
@@ -72,6 +74,32 @@ def test_near_duplicates_are_the_exact_components(docs, texts):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_chance_candidates_do_not_chain_groups(spark, monkeypatch, tmp_path):
+    """Texts that each share a band with the next one only are compared with their neighbours alone."""
+    links = 12
+    texts = [" ".join(f"w{i}x{n}" for n in range(20)) for i in range(links)]
+
+    def chained(batches, width):
+        for batch in batches:
+            ids = batch.column(0).to_pylist()
+            yield pa.RecordBatch.from_pydict({"id": ids, "n_shingles": [19] * len(ids), "set_key": [b"%d" % i for i in ids],
+                                              "bands": [[i, i + 1] for i in ids]})
+
+    def noted(shingles, offsets, percent):
+        (tmp_path / f"{shingles.sum()}").write_text(str(len(offsets) - 1))
+        return np.arange(len(offsets) - 1)
+
+    monkeypatch.setattr(near_duplicates_module, "_sketch", chained)
+    monkeypatch.setattr(near_duplicates_module, "linked_sets", noted)
+    cloudpickle.register_pickle_by_value(near_duplicates_module)
+    try:
+        found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2).collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(near_duplicates_module)
+    assert all(r.component_id == r.doc_id for r in found)
+    assert [f.read_text() for f in tmp_path.iterdir()] == ["2"] * (links - 1)
+
+
 def test_repeated_passages_go_everywhere(docs, texts):
     words = [WORD.findall(t or "") for t in texts]
     seen = Counter(tuple(w[i : i + 9]) for w in words for i in range(len(w) - 8))
