@@ -185,7 +185,7 @@ def test_totals_of_common_words_pass_32_bits():
     one = lambda values: language_model.pack(values, np.array([0, len(values)]))
     key, count = one(np.array([7, 0, 0, 0, 0], np.uint8)), one(np.array([3_000_000_000], np.uint32))
     block = lambda i: pa.table({"bucket": [0], "block": [i], "word": key, "word_counts": count, "pair": key, "pair_counts": count})
-    answers = language_model._answer(pa.concat_tables([block(0), block(1)]))
+    answers, _ = language_model._answer(pa.concat_tables([block(0), block(1)]))
     for name in ("words", "pairs"):
         assert [int.from_bytes(total, "little") for total in answers.column(name).to_pylist()] == [6_000_000_000] * 2
 
