@@ -1,10 +1,10 @@
-"""Word-pair language model of a corpus as a weighted backoff automaton.
+"""Language model of a corpus as a weighted backoff automaton over runs of words.
 
-Every training word is a state, reached after reading that word, and every training word pair is
-an arc between two states with its smoothed log-probability. A state also has one failure arc to
-the root, which has an arc for each training word and one for all unknown words. Scoring reads a
-text once from left to right, carries the state and adds up the weights it passes. Counts cover
-all training documents; a block of documents fetches only the arcs that its own texts can take.
+Every run of up to `order` - 1 training words is a state, reached after reading those words. A run that is
+one word longer is an arc from it with a smoothed log-probability; any other word takes the failure arc to
+the state that is one word shorter, down to the root, which has an arc for each training word and one for all
+unknown words. A text is read once; each word adds the weight of the failure arcs and of the arc it takes.
+Counts cover all training documents; a block of documents fetches only the arcs that its own texts can take.
 """
 
 from __future__ import annotations
@@ -19,81 +19,101 @@ from hamper.llm.exchange import BLOCK_BYTES, bucket_of, in_blocks, pack, receive
 from hamper.llm.words import Words, find_words, mix
 from hamper.sources.tables import read_table
 
-PRIOR = 3.0  # weight of the root's probabilities against a state's own counts
+ORDER = 3  # words in the longest run that is counted
+PRIOR = 3.0  # weight of a shorter state's probabilities against a state's own counts
 _START, _END = mix(np.array([101, 102], np.uint64))
-_KEY = 5  # bytes of a hash that are sent within its bucket
-TOTAL = np.uint64  # a common word passes 32 bits in some 100 GB of text
+_FULL = 255  # counts from here on are sent apart, in 64 bits
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(tokens, states, first): each text's words and its end, the state before each, and where texts begin."""
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """(tokens, first): each text's words and its end, and where texts begin."""
     texts = len(words.first) - 1
     first = words.first + np.arange(texts + 1)
     tokens = np.full(first[-1], _END)
     tokens[np.arange(len(words.hash)) + np.repeat(np.arange(texts), np.diff(words.first))] = words.hash
-    states = np.concatenate([[_START], tokens[:-1]]).astype(np.uint64)[: len(tokens)]
-    states[first[:-1]] = _START
-    return tokens, states, first
+    return tokens, first
 
 
-def _pairs(tokens: np.ndarray, states: np.ndarray) -> np.ndarray:
-    return mix(states * np.uint64(0x9E3779B97F4A7C15) + tokens)
+def _runs(tokens: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]:
+    """Hashes of the runs of 1 to `order` tokens up to each token; a text's start counts as a token."""
+    runs = [tokens]
+    while len(runs) < order:
+        before = np.roll(runs[-1], 1)
+        before[first[:-1]] = _START
+        runs.append(mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens))
+    return runs
 
 
-def _keys(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.uint8).reshape(-1, 8)[:, :_KEY]
+def _key_bytes(run: int) -> int:
+    """Bytes of a hash that are sent within its bucket.
+
+    A bucket holds some million hashes, whatever the size of the corpus: two words share five bytes with a
+    chance of one in a million, and one in some thousand unseen longer runs shares four with a seen one.
+    """
+    return 4 if run else 5
+
+
+def _send_counts(name: str, counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    large = counts >= _FULL
+    return {name: pack(np.minimum(counts, _FULL).astype(np.uint8), bounds),
+            f"{name}_large": pack(counts[large].astype(np.uint64), np.concatenate([[0], np.cumsum(large)])[bounds])}
 
 
-def _count(asks: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(total of each asked hash, bounds of the asking rows, totals of the distinct hashes)."""
-    raw, bounds = unpack(asks.column(name), np.uint8)
-    keys = np.zeros((len(raw) // _KEY, 8), np.uint8)
-    keys[:, :_KEY] = raw.reshape(-1, _KEY)
-    counts = unpack(asks.column(f"{name}_counts"), np.uint32)[0]
-    distinct, back = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-    totals = np.bincount(back, weights=counts, minlength=len(distinct)).astype(np.int64)
-    return totals[back], bounds // _KEY, totals
+def _read_counts(packets: pa.Table, name: str) -> np.ndarray:
+    counts = unpack(packets.column(name), np.uint8)[0].astype(np.int64)
+    counts[counts == _FULL] = unpack(packets.column(f"{name}_large"), np.uint64)[0]
+    return counts
 
 
-def _answer(asks: pa.Table) -> tuple[pa.Table, dict[str, int]]:
-    """(totals over all blocks for each block's own words and pairs, facts of the bucket)."""
-    words, word_bounds, totals = _count(asks, "word")
-    pairs, pair_bounds, _ = _count(asks, "pair")
-    facts = {"tokens": totals.sum(), "types": (totals > 0).sum(), "singles": (totals == 1).sum()}
-    return pa.table({"block": asks.column("block"), "bucket": asks.column("bucket"),
-                     "words": pack(words.astype(TOTAL), word_bounds),
-                     "pairs": pack(pairs.astype(TOTAL), pair_bounds)}), facts
+def _answer(asks: pa.Table, order: int) -> tuple[pa.Table, dict[str, int]]:
+    """(totals over all blocks for each block's own runs, facts of the bucket)."""
+    columns = {"block": asks.column("block"), "bucket": asks.column("bucket")}
+    facts = {}
+    for run in range(order):
+        width = _key_bytes(run)
+        raw, bounds = unpack(asks.column(f"run{run}"), np.uint8)
+        keys = np.zeros((len(raw) // width, 8), np.uint8)
+        keys[:, :width] = raw.reshape(-1, width)
+        distinct, back = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+        totals = np.bincount(back, _read_counts(asks, f"count{run}"), len(distinct)).astype(np.int64)
+        columns |= _send_counts(f"total{run}", totals[back], bounds // width)
+        facts = facts or {"tokens": totals.sum(), "types": (totals > 0).sum(), "singles": (totals == 1).sum()}
+    return pa.table(columns), facts
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
+                order: int = ORDER) -> DataFrame:
     """Score all texts with a model of those that are not `held_out`.
 
     One row per document: (id, held_out, n_tokens, n_known, train_tokens, base_score, score), where
     tokens are lower-cased (A to Z) words and one end, n_known counts those seen in training, and the
     scores are log10 probabilities of the text: base_score by add-one word counts alone, score by the
     automaton. Both spread probability over the training words and one class of unknown words.
-    A null or blank text is only an end. Without training texts every word is unknown.
+    A null or blank text is only an end. Without training texts every word is unknown. Rows that share an id,
+    or have none, are scored each on its own, and repeated rows count as often as they occur.
     """
     blocked, blocks, route = in_blocks(docs, id_col, text_col, F.coalesce(held_out, F.lit(False)).alias("held_out"),
                                        block_bytes=BLOCK_BYTES)
-    schema = "bucket int, block int, word binary, word_counts binary, pair binary, pair_counts binary"
-    reply_schema = sent("block int, bucket int, words binary, pairs binary")
+    schema = "bucket int, block int" + "".join(
+        f", run{run} binary, count{run} binary, count{run}_large binary" for run in range(order))
+    reply_schema = sent("block int, bucket int" + "".join(
+        f", total{run} binary, total{run}_large binary" for run in range(order)))
 
     def ask(group: pa.Table) -> pa.Table:
-        tokens, states, first = _tokens(find_words(group.column("text").combine_chunks(), lower=True))
+        tokens, first = _tokens(find_words(group.column("text").combine_chunks(), lower=True))
         train = np.repeat(~np.asarray(group.column("held_out")), np.diff(first))
         block = group.column("block")[0].as_py()
         columns = {"bucket": np.arange(blocks, dtype=np.int32), "block": np.full(blocks, block, np.int32)}
-        for name, hashes in (("word", tokens), ("pair", _pairs(tokens, states))):
+        for run, hashes in enumerate(_runs(tokens, first, order)):
             distinct, back = np.unique(hashes, return_inverse=True)
-            counts = np.bincount(back, weights=train).astype(np.uint32)
             bounds = np.concatenate([[0], np.cumsum(np.bincount(bucket_of(distinct, blocks), minlength=blocks))])
-            columns[name] = pack(_keys(distinct).ravel(), bounds * _KEY)
-            columns[f"{name}_counts"] = pack(counts, bounds)
+            width = _key_bytes(run)
+            columns[f"run{run}"] = pack(distinct.view(np.uint8).reshape(-1, 8)[:, :width].ravel(), bounds * width)
+            columns |= _send_counts(f"count{run}", np.bincount(back, train).astype(np.int64), bounds)
         return route.send(pa.table(columns), "bucket", block)
 
     def answer(group: pa.Table) -> pa.Table:
-        packets, facts = _answer(received(group))
+        packets, facts = _answer(received(group), order)
         rows = route.send(packets, "block", group.column("stop")[0].as_py())
         first = np.arange(len(rows)) == 0  # the facts are added up over all rows
         for name, value in facts.items():
@@ -103,16 +123,18 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def traverse(group: pa.Table, rows: pa.Table) -> pa.Table:
         size, types, singles, ends = (rows.column(f"all_{c}")[0].as_py() for c in ("tokens", "types", "singles", "ends"))
         answers = received(rows.select(reply_schema.names)).sort_by("bucket")
-        tokens, states, first = _tokens(find_words(group.column("text").combine_chunks(), lower=True))
-        count = unpack(answers.column("words"), TOTAL)[0][np.unique(tokens, return_inverse=True)[1]].astype(float)
-        arc = unpack(answers.column("pairs"), TOTAL)[0][
-            np.unique(_pairs(tokens, states), return_inverse=True)[1]].astype(float)
-        root = np.where(count > 0, count, singles + 1) / (size + singles + 1)
-        begin = np.zeros(len(tokens), bool)
-        begin[first[:-1]] = True
-        visits = np.where(begin, ends, np.concatenate([[0], count[:-1]])[: len(tokens)])
-        fail = PRIOR / (visits + PRIOR)
-        weight = np.log10(arc / (visits + PRIOR) + fail * root)
+        tokens, first = _tokens(find_words(group.column("text").combine_chunks(), lower=True))
+        totals = [_read_counts(answers, f"total{run}")[np.unique(hashes, return_inverse=True)[1]].astype(float)
+                  for run, hashes in enumerate(_runs(tokens, first, order))]
+        count = totals[0]
+        place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+        chance = np.where(count > 0, count, singles + 1) / (size + singles + 1)
+        # From the root up to the state reached before each word. Where a state has no arc for the word, only its
+        # failure arc's weight is added; a state that training never reached has no counts and changes nothing.
+        for length, (state, arc) in enumerate(zip(totals, totals[1:])):
+            visits = np.where(place == 0, ends, np.roll(state, 1))
+            chance = np.where(place >= length, (arc + PRIOR * chance) / (visits + PRIOR), chance)
+        weight = np.log10(chance)
         text = np.repeat(np.arange(len(group)), np.diff(first))
         total = lambda x: np.bincount(text, weights=x, minlength=len(group))
         return pa.table({"id": group.column("id"), "held_out": group.column("held_out"), "n_tokens": np.diff(first),

@@ -174,20 +174,47 @@ def test_language_model_counts_and_probabilities(docs, texts, spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), size)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (size + types + 1)) for w in own))
         assert r.score < 0
-    # After "a" the model must spread exactly 1 over b, c, the end and unknown words.
     tiny = spark.createDataFrame([(0, "a b"), (1, "a c"), (2, "a b"), (3, "a a"), (4, "a zz"), (5, "a"), (6, "")],
                                  "doc_id long, text string")
     score = {r.doc_id: r.score for r in score_texts(tiny, F.col("doc_id") > 2).collect()}
     assert score[0] > score[1] > score[4]
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_follows_failure_arcs_and_spreads_exactly_one(spark, order):
+    rng = random.Random(order)
+    texts = [" ".join(rng.choices("abcd", k=rng.randint(0, 9))) for _ in range(40)] + ["a a zz b", "a b c a b c a b c"]
+    train = [["<", *t.split(), ">"] for t in texts[:30]]
+    arcs = {}  # state: counts of the words after it
+    for words in train:
+        for i in range(1, len(words)):
+            for length in range(min(order, i + 1)):
+                arcs.setdefault(tuple(words[i - length : i]), Counter())[words[i]] += 1
+    root = arcs[()]
+    singles = sum(n == 1 for n in root.values())
+
+    def chance(state, word):
+        if not state:
+            return (root[word] or singles + 1) / (root.total() + singles + 1)
+        seen = arcs.get(state, Counter())
+        return (seen[word] + language_model.PRIOR * chance(state[1:], word)) / (seen.total() + language_model.PRIOR)
+
+    for state in arcs:
+        assert sum(chance(state, word) for word in [*root, "unknown"]) == pytest.approx(1)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in score_texts(df, F.col("doc_id") >= 30, order=order).collect():
+        words = ["<", *texts[r.doc_id].split(), ">"]
+        own = [chance(tuple(words[max(0, i - order + 1) : i]), words[i]) for i in range(1, len(words))]
+        assert r.score == pytest.approx(sum(map(math.log10, own)))
+
+
 def test_totals_of_common_words_pass_32_bits():
     one = lambda values: language_model.pack(values, np.array([0, len(values)]))
-    key, count = one(np.array([7, 0, 0, 0, 0], np.uint8)), one(np.array([3_000_000_000], np.uint32))
-    block = lambda i: pa.table({"bucket": [0], "block": [i], "word": key, "word_counts": count, "pair": key, "pair_counts": count})
-    answers, _ = language_model._answer(pa.concat_tables([block(0), block(1)]))
-    for name in ("words", "pairs"):
-        assert [int.from_bytes(total, "little") for total in answers.column(name).to_pylist()] == [6_000_000_000] * 2
+    count = language_model._send_counts("count0", np.array([3_000_000_000]), np.array([0, 1]))
+    block = lambda i: pa.table({"bucket": [0], "block": [i], "run0": one(np.array([7, 0, 0, 0, 0], np.uint8))} | count)
+    answers, facts = language_model._answer(pa.concat_tables([block(0), block(1)]), 1)
+    assert list(language_model._read_counts(answers, "total0")) == [6_000_000_000] * 2
+    assert facts == {"tokens": 6_000_000_000, "types": 1, "singles": 0}
 
 
 def test_encoding_agrees_with_the_library_across_chunks(spark, texts):
