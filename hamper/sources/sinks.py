@@ -132,7 +132,8 @@ class PartitionedTable:
         except AnalysisException as exc:
             if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], self.schema)
+            # The limit tells the optimiser that there is nothing to join with.
+            return self.spark.createDataFrame([], self.schema).limit(0)
 
     def replace(self, df: DataFrame) -> None:
         """Make `df` the content of every folder that it has rows for, in few files each."""

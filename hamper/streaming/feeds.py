@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hamper.sources.tables import table_path
 
 
-def _local_file(path: str) -> str | None:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return local if "://" not in path and os.path.isfile(local) else None
-
-
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder read as a stream with the schema of what is there now.
 
-    A single local file is streamed as its folder filtered to that file name,
+    A single file, in any store that Spark reads, is streamed as its folder filtered to that file name,
     since a file stream watches folders.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = _local_file(path)
-    if single:
-        folder, name = os.path.split(single)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(place):
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
     return reader.parquet(path)
 
 

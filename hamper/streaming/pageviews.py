@@ -1,11 +1,13 @@
 """Streaming jobs over the page-view feed.
 
-State lives in Spark's state store under each job's checkpoint, so a stopped
-job restarted from its checkpoint neither loses nor double-counts rows; sinks
-hold one row per key and are updated by key, so a replayed batch changes nothing.
-No watermark is set where the result must include arbitrarily late rows; the
-state then grows with the number of keys (hours x URLs, or sessions), which
-the RocksDB state store provider holds on local disk at scale.
+What a job has seen lives under its checkpoint, so a stopped job restarted from
+there neither loses nor double-counts rows; sinks hold one row per key and are
+updated by key, so a replayed batch changes nothing. Hourly counts and the
+de-duplicated table use Spark's state store. No watermark is set where the result
+must include arbitrarily late rows; the state then grows with the number of keys,
+which the RocksDB state store provider holds on local disk at scale. Session
+activity keeps its page views in Parquet folders by id range instead, and reads
+only those that a batch touches.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hamper.functions.calendar import hour_start, month_start, seconds_between
-from hamper.sources.sinks import PartitionedTable
+from hamper.sources.sinks import BatchLanding, PartitionedTable
 from hamper.streaming.feeds import run_to_end
 
-SESSIONS_PER_FOLDER = 1_000_000  # ids follow time, so new page views touch few folders
+# Ids follow time, so new page views touch few folders.
+SESSIONS_PER_FOLDER = 1_000_000
+VIEWS_PER_FOLDER = 1_000_000
 
 
 def _hourly_table(spark: SparkSession, root: str) -> PartitionedTable:
@@ -61,17 +65,46 @@ def run_dedup(stream: DataFrame, sink_path: str, checkpoint: str) -> None:
     run_to_end(writer, checkpoint)
 
 
-def session_activity(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["website_pageview_id"]).groupBy("website_session_id").agg(
-        F.count(F.lit(1)).alias("pageviews"),
-        F.min("created_at").alias("first_view_at"),
-        F.max("created_at").alias("last_view_at"))
+def _id_range(column: str, width: int):
+    return F.coalesce(F.floor(F.col(column) / width), F.lit(-1))
 
 
 def run_session_activity(stream: DataFrame, sink_root: str, checkpoint: str) -> None:
-    """Keep one row per session; each micro-batch rewrites the id ranges of the sessions it changes."""
-    activity = session_activity(stream).withColumn("id_range", F.floor(F.col("website_session_id") / SESSIONS_PER_FOLDER))
-    _run_upserts(activity, _session_table(stream.sparkSession, sink_root), ["website_session_id"], checkpoint)
+    """Keep one row per session; each micro-batch rewrites the id ranges of the sessions it changes.
+
+    Next to the offsets, the checkpoint folder holds the page views of every batch by id range, and what
+    each batch added to its sessions. A batch drops the views that an earlier one brought, adds up its
+    sessions' shares and upserts the sums, so a batch that is run again gives the same rows.
+    """
+    spark = stream.sparkSession
+    seen, shares = (BatchLanding(spark, f"{checkpoint}/landing/{name}") for name in ("pageviews", "sessions"))
+    result = _session_table(spark, sink_root)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Dealt out by id range, copies meet in one task, which also writes the range as one file.
+        views = batch.select("website_pageview_id", "website_session_id", "created_at",
+                             _id_range("website_pageview_id", VIEWS_PER_FOLDER).alias("view_range"))
+        seen.write(views.repartition("view_range").dropDuplicates(["view_range", "website_pageview_id"]), batch_id, ["view_range"])
+        new = seen.read(batch_id, since_batch=batch_id)
+        if batch_id > 0:
+            before = seen.read(batch_id - 1).join(new.select("view_range").distinct(), "view_range", "left_semi").select(
+                F.col("view_range").alias("_range"), F.col("website_pageview_id").alias("_id"))
+            new = new.join(before, F.expr("view_range = _range AND website_pageview_id <=> _id"), "left_anti")
+        share = new.groupBy("website_session_id").agg(
+            F.count(F.lit(1)).alias("pageviews"), F.min("created_at").alias("first_view_at"), F.max("created_at").alias("last_view_at"))
+        shares.write(share.withColumn("session_range", _id_range("website_session_id", SESSIONS_PER_FOLDER))
+                     .hint("rebalance", F.col("session_range")), batch_id, ["session_range"])
+        changed = shares.read(batch_id, since_batch=batch_id)
+        if batch_id > 0:
+            ranges = changed.select("session_range").distinct()
+            changed = shares.read(batch_id).join(ranges, "session_range", "left_semi").groupBy("website_session_id").agg(
+                F.sum("pageviews").alias("pageviews"), F.min("first_view_at").alias("first_view_at"),
+                F.max("last_view_at").alias("last_view_at")).persist()
+        result.upsert(changed.withColumn("id_range", F.floor(F.col("website_session_id") / SESSIONS_PER_FOLDER)),
+                      ["website_session_id"])
+        changed.unpersist()
+
+    run_to_end(stream.writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def read_session_activity(spark: SparkSession, sink_root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs give the whole-table answer across many micro-batches and a restart."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -10,6 +11,7 @@ import pytest
 from frames import diff_rows, duckdb_rows, spark_rows
 from hamper.operators.conform import ORDER_ITEMS_CONTRACT, ORDERS_CONTRACT, PRODUCTS_CONTRACT, conform
 from hamper.plans.summary import MONTHLY_SALES_SUMMARY_SQL, NET_MONTHLY_REVENUE_SQL
+from hamper.sources.sinks import PartitionedTable
 from hamper.sources.tables import read_table, table_path
 from hamper.streaming import orders as order_streams
 from hamper.streaming import pageviews as pv
@@ -79,6 +81,45 @@ def test_session_activity(spark, scratch, source):
     assert diff_rows(got, duckdb_rows(PAGEVIEW_STREAM_SESSION_ACTIVITY_SQL, source)) is None
 
 
+def test_session_activity_without_state_store_when_a_batch_runs_again(spark, monkeypatch, scratch):
+    root = f"{scratch}/activity-{uuid.uuid4().hex[:8]}"
+    at = [dt.datetime(2024, 1, 1, hour) for hour in range(6)]
+
+    def arrive(*views):
+        spark.createDataFrame(views, "website_pageview_id bigint, website_session_id bigint, created_at timestamp_ntz") \
+            .coalesce(1).write.mode("append").parquet(f"{root}/live")
+
+    def run():
+        pv.run_session_activity(stream_table(spark, f"{root}/live", 1), f"{root}/sink", f"{root}/cp")
+
+    arrive((1, 10, at[1]), (2, 10, at[2]), (2, 10, at[2]), (3, 11, at[3]), (None, 12, at[3]), (4, None, at[4]))
+    run()
+    # The second batch brings copies, an earlier view, and a session in another id range.
+    arrive((2, 10, at[2]), (5, 10, at[0]), (None, 12, at[3]), (6, None, at[5]), (7_000_000, 2_000_000, at[5]))
+    upsert = PartitionedTable.upsert
+
+    def stopped(*args):
+        upsert(*args)
+        raise RuntimeError("stopped after writing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "upsert", stopped)
+        with pytest.raises(Exception, match="stopped after writing"):
+            run()
+    run()
+    want = [(10, 3, at[0], at[2]), (11, 1, at[3], at[3]), (12, 1, at[3], at[3]), (None, 2, at[4], at[5]), (2_000_000, 1, at[5], at[5])]
+    assert diff_rows(spark_rows(pv.read_session_activity(spark, f"{root}/sink")), want) is None
+    assert not os.path.exists(f"{root}/cp/state")  # one entry per page view ever seen would outgrow the executors' memory
+
+
+def test_single_file_is_streamed_by_its_address(spark, data_dir, scratch):
+    path = table_path(f"{data_dir}/sf0.001", "website_pageviews")
+    for i, address in enumerate((path, f"file://{path}")):
+        root = f"{scratch}/by-address-{i}"
+        pv.run_dedup(stream_table(spark, address), f"{root}/sink", f"{root}/cp")
+        assert spark.read.parquet(f"{root}/sink").count() == len(set(pq.read_table(path)["website_pageview_id"].to_pylist()))
+
+
 def test_order_summary_lines_before_orders(spark, scratch, source):
     root = f"{scratch}/orders-{uuid.uuid4().hex[:8]}"
     order_parts = _split(source, "shop_orders", f"{root}/orders_parts")
